@@ -444,19 +444,20 @@ def evolve_member_schema(spark, source_dir):
     return maintenance.rewrite_table(warehouse_for(spark, source_dir), "members", new_rows)
 
 
-# Constraints of the customer account table.
-ACCOUNT_CONSTRAINTS = [
-    Constraint("primary_key_customer_id", "primary_key", "customer_id"),
-    Constraint("not_null_account_number", "not_null", "account_number"),
-    Constraint("check_territory_id_between_1_and_12", "check", predicate=F.col("territory_id").between(1, 12)),
-]
+def account_constraints() -> list[Constraint]:
+    """Constraints of the customer account table."""
+    return [
+        Constraint("primary_key_customer_id", "primary_key", "customer_id"),
+        Constraint("not_null_account_number", "not_null", "account_number"),
+        Constraint("check_territory_id_between_1_and_12", "check", predicate=F.col("territory_id").between(1, 12)),
+    ]
 
 
 def enforce_constraints(spark, source_dir):
     """Append the account rows to an empty constrained table; the write is refused on any violation."""
     wh = warehouse_for(spark, source_dir)
     target = f"constrained_accounts_{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    return maintenance.write_with_constraints(wh, target, _src(spark, source_dir).customer_accounts, ACCOUNT_CONSTRAINTS)
+    return maintenance.write_with_constraints(wh, target, _src(spark, source_dir).customer_accounts, account_constraints())
 
 
 # ---------------------------------------------------------------- checks
