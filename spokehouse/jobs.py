@@ -234,6 +234,10 @@ def customer_tiers(spark, source_dir):
     return analytics.customer_tiers(s.customer_accounts, s.order_headers, s.order_lines)
 
 
+def product_line_summary(spark, source_dir):
+    return analytics.product_line_summary(_src(spark, source_dir).order_lines)
+
+
 def cohort_retention(spark, source_dir):
     return analytics.cohort_retention(_src(spark, source_dir).order_headers, 12)
 

@@ -229,6 +229,14 @@ def category_monthly_revenue(order_lines, order_headers, products, subcategories
     return lines.groupBy(month_start("order_day").alias("month_start"), "category_name").agg(F.sum("line_total").alias("revenue"))
 
 
+def product_line_summary(order_lines: DataFrame) -> DataFrame:
+    """Per product: line count, total and mean line revenue over current lines (a plain grouped aggregate)."""
+    per = current_lines(order_lines).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("line_total").alias("revenue")
+    )
+    return per.select("product_id", "line_count", "revenue", ratio(F.col("revenue"), F.col("line_count"), 2).alias("avg_line_revenue"))
+
+
 # ---------------------------------------------------------------- territories and customers
 
 

@@ -9,7 +9,8 @@ re-running a load gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
@@ -89,22 +90,36 @@ class Check:
     blocking: bool = True
 
 
-def run_checks(warehouse: Warehouse, tables: dict[str, DataFrame], checks: list[Check], layer: str = "quality") -> list[tuple[str, int, str]]:
-    """Run checks, save each one's failing rows under its name, return (name, failures, status)."""
+def run_checks(
+    warehouse: Warehouse, tables: dict[str, DataFrame], checks: list[Check], table_name: str, layer: str = "quality"
+) -> list[tuple[str, int, str]]:
+    """Run checks and save their failing rows; return (name, failures, status) per check.
+
+    All checks of one call write together: each failing row is kept whole as a
+    JSON object beside its check's name, and the rows land in one table, so a
+    list of checks costs one write job, not one per check. Failure counts are
+    read back from that table; a filter on check_name selects one check's rows.
+    """
     names = [c.check_name for c in checks]
     if len(set(names)) != len(names):
         raise ValueError("check names must be unique")
-    results = []
+    if not checks:
+        return []
+    parts = []
     for c in checks:
         failing = failing_rows(c.kind, tables, c.table, list(c.columns), c.argument)
-        saved = warehouse.write(failing, c.check_name, layer)
-        n = saved.count()
-        results.append((c.check_name, n, "pass" if n == 0 else "fail"))
-    return results
+        parts.append(failing.select(F.lit(c.check_name).alias("check_name"), F.to_json(F.struct(*failing.columns)).alias("failing_row")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    saved = warehouse.write(union, table_name, layer)
+    found = dict(saved.groupBy("check_name").count().collect())
+    return [(n, int(found.get(n, 0)), "pass" if found.get(n, 0) == 0 else "fail") for n in names]
 
 
 def quality_report(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Check], warehouse: Warehouse) -> DataFrame:
-    rows = run_checks(warehouse, tables, checks)
+    """Failures per listed check; failing rows are saved in ``quality.check_failures`` under each check's name."""
+    rows = run_checks(warehouse, tables, checks, "check_failures")
     return spark.createDataFrame(rows, "check_name string, failures bigint, status string")
 
 
@@ -150,27 +165,35 @@ GOLD_CHECKS = {
 }
 
 
-@dataclass
-class BuildResult:
-    counts: list[tuple[str, int]] = field(default_factory=list)
-    failed_checks: list[str] = field(default_factory=list)
-    blocked: bool = False
+def _count_all(frames: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """Row counts of several frames in a single job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("relation"), "n") for name, df in frames.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = dict(union.collect())
+    return [(name, int(found[name])) for name in frames]
 
 
-def warehouse_build(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
+def warehouse_build(spark: SparkSession, source_dir: str, warehouse: Warehouse, parallelism: int = 6) -> DataFrame:
     """Staging views, then the six gold tables, each tested after it is built.
 
-    Staging views are registered under their names and stay lazy. Gold tables are
-    written and published; their tests run on the published copy and save their
-    failing rows. A failed blocking test marks the build blocked, which stops
-    the dashboard refresh that depends on it.
+    Staging views are registered under their names and stay lazy; their row
+    counts come from one job. The gold tables do not depend on each other (keys
+    are hashed), so they are built as concurrent Spark jobs, which keeps a
+    cluster busy while the small dimensions finish early. Each table's tests
+    run on its published copy and save their failing rows; the fact's key
+    tests, which look up the dimensions, run once those exist. A failed
+    blocking test marks the build blocked, which makes the dashboard refresh
+    rebuild before reading the star.
     """
     src = Sources(spark, source_dir)
-    result = BuildResult()
+    views = {}
     for view, (table, build) in staging.SALES_STAGING.items():
         df = build(src.table(table))
         df.createOrReplaceTempView(view)
-        result.counts.append((view, df.count()))
+        views[view] = df
+    counts = _count_all(views)
     gold = {
         "dim_date": lambda: marts.dim_date(spark),
         "dim_customer": lambda: marts.dim_customer(src.customer_accounts, src.people),
@@ -179,21 +202,34 @@ def warehouse_build(spark: SparkSession, source_dir: str, warehouse: Warehouse)
         "dim_sales_person": lambda: marts.dim_sales_person(src.sales_reps, src.people),
         "fact_sales": lambda: marts.fact_sales(src.order_lines, src.order_headers),
     }
+
+    def build_one(name: str) -> tuple[str, DataFrame, int]:
+        table = warehouse.write(gold[name](), name, "gold")
+        return name, table, table.count()
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        built = list(pool.map(build_one, gold))
     written: dict[str, DataFrame] = {"order_headers": src.order_headers}
-    for name, build in gold.items():
-        table = warehouse.write(build(), name, "gold")
+    for name, table, n in built:
         written[name] = table
-        result.counts.append((name, table.count()))
-        for check_name, failures, status in run_checks(warehouse, written, GOLD_CHECKS.get(name, [])):
-            check = next(c for c in GOLD_CHECKS[name] if c.check_name == check_name)
-            if status == "fail":
-                result.failed_checks.append(check_name)
-                result.blocked = result.blocked or check.blocking
-    status = spark.createDataFrame(
-        [("blocked" if result.blocked else "ok", ",".join(result.failed_checks))], "status string, failed_checks string"
-    )
+        counts.append((name, n))
+
+    def test_one(name: str) -> list[tuple[Check, str]]:
+        declared = GOLD_CHECKS.get(name, [])
+        results = run_checks(warehouse, written, declared, f"{name}_test_failures")
+        by_name = {c.check_name: c for c in declared}
+        return [(by_name[check_name], status) for check_name, _, status in results]
+
+    failed, blocked = [], False
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for results in pool.map(test_one, gold):
+            for check, status in results:
+                if status == "fail":
+                    failed.append(check.check_name)
+                    blocked = blocked or check.blocking
+    status = spark.createDataFrame([("blocked" if blocked else "ok", ",".join(sorted(failed)))], "status string, failed_checks string")
     warehouse.write(status, "build_status", "quality")
-    return spark.createDataFrame(result.counts, "relation string, row_count bigint")
+    return spark.createDataFrame(counts, "relation string, row_count bigint")
 
 
 def build_is_blocked(warehouse: Warehouse) -> bool:

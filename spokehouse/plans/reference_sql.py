@@ -585,6 +585,12 @@ UNION ALL SELECT 'primary_key_customer_id', coalesce(sum(n) FILTER (WHERE custom
           FROM (SELECT customer_id, count(*) AS n FROM customer_accounts GROUP BY 1)
 """
 
+PRODUCT_LINE_SUMMARY = f"""
+SELECT product_id, CAST(count(*) AS BIGINT) AS line_count, CAST(sum(line_total) AS DECIMAL(38,6)) AS revenue,
+       {R('sum(line_total)', 'count(*)', 2)} AS avg_line_revenue
+FROM {LINES} GROUP BY 1
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "kpi_summary": KPI_SUMMARY,
@@ -660,4 +666,5 @@ REFERENCE_SQL: dict[str, str] = {
     "stg_sales_order_header": STG_SALES_ORDER_HEADER,
     "stg_loans": STG_LOANS,
     "enforce_constraints": ENFORCE_CONSTRAINTS,
+    "product_line_summary": PRODUCT_LINE_SUMMARY,
 }

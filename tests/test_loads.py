@@ -168,7 +168,9 @@ def test_quality_report_saves_failing_rows(spark, src, scratch):
     ]
     report = {r.check_name: (r.failures, r.status) for r in loads.quality_report(spark, tables, listed, scratch).collect()}
     assert report["people_key"] == (0, "pass")
-    assert report["terr_groups"][1] == "fail" and scratch.read("terr_groups", "quality").count() == report["terr_groups"][0]
+    saved = scratch.read("check_failures", "quality").filter("check_name = 'terr_groups'")
+    assert report["terr_groups"][1] == "fail" and saved.count() == report["terr_groups"][0]
+    assert "group_name" in saved.first().failing_row
 
 
 def test_freshness_status_by_age(spark):
