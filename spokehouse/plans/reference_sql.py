@@ -591,6 +591,178 @@ SELECT product_id, CAST(count(*) AS BIGINT) AS line_count, CAST(sum(line_total)
 FROM {LINES} GROUP BY 1
 """
 
+
+# ---------------------------------------------------------------- relational building blocks
+
+SCAN_VALUES = f"""
+WITH labels AS (SELECT * FROM (VALUES (1, 'in process'), (2, 'approved'), (3, 'backordered'), (4, 'rejected'), (5, 'shipped'), (6, 'cancelled')) v(status, status_label)),
+per AS (SELECT status, count(*) AS n, sum(total_due) AS revenue FROM {ORDERS} GROUP BY 1)
+SELECT per.status, coalesce(labels.status_label, 'unknown') AS status_label, CAST(per.n AS BIGINT) AS order_count,
+       CAST(per.revenue AS DECIMAL(29,4)) AS revenue
+FROM per LEFT JOIN labels ON labels.status = per.status
+"""
+
+SCAN_RANGE = f"""
+WITH o AS (SELECT CAST(order_date AS DATE) AS day FROM {ORDERS}),
+days AS (SELECT CAST(d AS DATE) AS day FROM range((SELECT min(day) FROM o), (SELECT max(day) FROM o) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+SELECT days.day, CAST(count(o.day) AS BIGINT) AS order_count FROM days LEFT JOIN o ON o.day = days.day GROUP BY 1
+"""
+
+PROJECT = f"""
+SELECT sales_order_id, CAST(order_date AS DATE) AS order_date, total_due,
+       CAST(total_due - tax_amt - freight AS DECIMAL(21,4)) AS goods_amount, {R('100 * tax_amt', 'sub_total', 2)} AS tax_pct
+FROM {ORDERS}
+"""
+
+PROJECT_EXCLUDE = "SELECT * EXCLUDE (credit_card_id, credit_card_approval_code, comment) FROM order_headers"
+
+PROJECT_REPLACE = "SELECT * REPLACE (trim(name, ' ') AS name, trim(style, ' ') AS style, trim(class, ' ') AS class) FROM products"
+
+PROJECT_COLUMNS = """
+SELECT min(order_date) AS min_order_date, min(due_date) AS min_due_date, min(ship_date) AS min_ship_date, min(modified_date) AS min_modified_date,
+       max(order_date) AS max_order_date, max(due_date) AS max_due_date, max(ship_date) AS max_ship_date, max(modified_date) AS max_modified_date
+FROM order_headers
+"""
+
+FILTER_COMPARE = f"""
+SELECT sales_order_id, CAST(order_date AS DATE) AS order_day, CAST(ship_date AS DATE) AS ship_day, status FROM {ORDERS}
+WHERE CAST(ship_date AS DATE) - CAST(order_date AS DATE) > 7 AND status NOT IN (4, 6)
+"""
+
+FILTER_BETWEEN = f"SELECT sales_order_id, customer_id, total_due FROM {ORDERS} WHERE total_due BETWEEN 1000 AND 5000"
+
+FILTER_IN = f"SELECT sales_order_id, status, {STATUS_NAME.format(s='status')} AS status_name FROM {ORDERS} WHERE status IN (3, 4, 6)"
+
+FILTER_LIKE = "SELECT product_id, product_number, name FROM products WHERE product_number LIKE 'FI-%'"
+
+FILTER_NULL = f"""
+SELECT sales_order_id, ship_date IS NULL AS unshipped, territory_id IS NULL AS no_territory FROM {ORDERS}
+WHERE ship_date IS NULL OR territory_id IS NULL
+"""
+
+CASE_WHEN = f"""
+SELECT sales_order_id, CASE status WHEN 5 THEN 'done' WHEN 1 THEN 'open' WHEN 2 THEN 'open' WHEN 3 THEN 'open' END AS stage,
+       CASE WHEN total_due >= 10000 THEN 'large' WHEN total_due >= 1000 THEN 'medium' ELSE 'small' END AS size
+FROM {ORDERS}
+"""
+
+JOIN_INNER = f"""
+SELECT l.sales_order_detail_id, l.product_id, p.name AS product_name, p.list_price, l.unit_price
+FROM {LINES} l JOIN products p ON p.product_id = l.product_id
+"""
+
+JOIN_LEFT = """
+SELECT p.product_id, p.product_subcategory_id, s.name AS subcategory_name
+FROM products p LEFT JOIN subcategories s ON s.product_subcategory_id = p.product_subcategory_id
+"""
+
+JOIN_RIGHT = """
+SELECT s.product_subcategory_id, s.name AS subcategory_name, s.product_category_id, c.name AS category_name
+FROM categories c RIGHT JOIN subcategories s ON s.product_category_id = c.product_category_id
+"""
+
+JOIN_SEMI_IN = f"""
+SELECT sales_order_id, customer_id, total_due FROM {ORDERS}
+WHERE customer_id IN (SELECT customer_id FROM {ACCOUNTS} WHERE store_id IS NOT NULL)
+"""
+
+JOIN_SEMI_EXISTS = "SELECT product_id, name FROM products p WHERE EXISTS (SELECT 1 FROM order_lines l WHERE l.product_id = p.product_id)"
+
+AGG_HAVING = f"""
+SELECT customer_id, CAST(count(*) AS BIGINT) AS order_count, CAST(sum(total_due) AS DECIMAL(29,4)) AS spend
+FROM {ORDERS} GROUP BY 1 HAVING count(*) > 5
+"""
+
+SELECT_DISTINCT = f"SELECT DISTINCT territory_id, online_order_flag FROM {ORDERS}"
+
+AGG_CONDITIONAL = f"""
+SELECT territory_id, CAST(count(CASE WHEN online_order_flag THEN 1 END) AS BIGINT) AS online_orders,
+       CAST(count(CASE WHEN NOT online_order_flag THEN 1 END) AS BIGINT) AS offline_orders,
+       CAST(sum(CASE WHEN status = 6 THEN total_due ELSE 0 END) AS DECIMAL(29,4)) AS cancelled_value
+FROM {ORDERS} GROUP BY 1
+"""
+
+UNPIVOT = """
+SELECT territory_id, measure, amount FROM (UNPIVOT territories ON sales_ytd, sales_last_year, cost_ytd, cost_last_year INTO NAME measure VALUE amount)
+"""
+
+WINDOW_RANK = """
+SELECT product_id, product_subcategory_id, list_price,
+       CAST(rank() OVER w AS INTEGER) AS price_rank, CAST(dense_rank() OVER w AS INTEGER) AS price_dense_rank
+FROM products WHERE product_subcategory_id IS NOT NULL
+WINDOW w AS (PARTITION BY product_subcategory_id ORDER BY list_price DESC)
+"""
+
+WINDOW_WHOLE_TABLE = f"""
+WITH o AS (SELECT sales_order_id, total_due FROM {ORDERS}),
+t AS (SELECT sum(total_due) AS s, count(*) AS n FROM o)
+SELECT o.sales_order_id, o.total_due, {R('t.s', 't.n', 2)} AS avg_total,
+       CAST(o.total_due - {R('t.s', 't.n', 2)} AS DECIMAL(38,4)) AS diff_from_avg, {R('100 * o.total_due', 't.s', 4)} AS pct_of_revenue
+FROM o CROSS JOIN t
+"""
+
+WINDOW_OVER_AGGREGATE = f"""
+WITH m AS (SELECT CAST(date_trunc('month', CAST(order_date AS DATE)) AS DATE) AS month_start, sum(total_due) AS revenue FROM {ORDERS} GROUP BY 1)
+SELECT month_start, CAST(revenue AS DECIMAL(29,4)) AS revenue,
+       CAST(sum(revenue) OVER (ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,4)) AS running_revenue,
+       CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS revenue_rank
+FROM m
+"""
+
+SORT = f"""
+SELECT sales_order_id, CAST(ship_date AS DATE) AS ship_day, total_due,
+       CAST(row_number() OVER (ORDER BY CAST(ship_date AS DATE) ASC NULLS LAST, total_due DESC, sales_order_id) AS BIGINT) AS position
+FROM {ORDERS}
+"""
+
+UNION_DISTINCT = "SELECT customer_id FROM order_headers UNION SELECT customer_id FROM customer_accounts"
+
+UNION_ALL = f"""
+WITH e AS (SELECT 'ordered' AS event, CAST(order_date AS DATE) AS day FROM {ORDERS}
+           UNION ALL SELECT 'shipped', CAST(ship_date AS DATE) FROM {ORDERS} WHERE ship_date IS NOT NULL)
+SELECT event, CAST(date_trunc('month', day) AS DATE) AS month_start, CAST(count(*) AS BIGINT) AS events FROM e GROUP BY 1, 2
+"""
+
+FN_CASE_LENGTH = "SELECT product_id, upper(name) AS upper_name, lower(name) AS lower_name, CAST(length(name) AS INTEGER) AS name_length FROM products"
+
+FN_CONCAT = """
+SELECT product_id, product_number || ' ' || color AS strict_label, concat(product_number, ' ', color) AS label,
+       concat_ws(' / ', name, color, size) AS description
+FROM products
+"""
+
+FN_SUBSTRING = "SELECT product_id, substring(product_number, 1, 2) AS family, substring(name, 1, 10) AS short_name FROM products"
+
+FN_TRIM = """
+SELECT business_entity_id, trim(last_name, ' ') AS last_trim, ltrim(first_name, ' ') AS first_ltrim, rtrim(first_name, ' ') AS first_rtrim
+FROM people
+"""
+
+FN_REPLACE = """
+SELECT sales_order_detail_id, replace(carrier_tracking_number, '-', '') AS tracking_compact
+FROM order_lines WHERE carrier_tracking_number IS NOT NULL
+"""
+
+FN_TEMPORAL_INTERVAL = f"""
+SELECT sales_order_id, CAST(order_date AS DATE) AS order_day, CAST(CAST(order_date AS DATE) + INTERVAL 30 DAY AS DATE) AS pay_by,
+       CAST(date_trunc('month', CAST(order_date AS DATE)) + INTERVAL 1 MONTH AS DATE) AS next_month_start,
+       last_day(CAST(order_date AS DATE)) AS month_end, order_date + INTERVAL 36 HOUR AS order_plus_36h
+FROM {ORDERS}
+"""
+
+FN_MATH = f"""
+SELECT sales_order_id, CAST(total_due - (sub_total + tax_amt + freight) AS DECIMAL(22,4)) AS total_gap,
+       CAST(abs(total_due - (sub_total + tax_amt + freight)) AS DECIMAL(22,4)) AS abs_gap,
+       CASE WHEN total_due = 0 THEN NULL ELSE CAST(ROUND(freight / CAST(total_due AS DECIMAL(38,10)), 3) AS DECIMAL(23,3)) END AS freight_share
+FROM {ORDERS}
+"""
+
+FN_NULL_HANDLING = "SELECT business_entity_id, nullif(trim(middle_name, ' '), '') AS middle_name, coalesce(title, '') AS title FROM people"
+
+FN_CAST = """
+SELECT product_id, size, TRY_CAST(size AS INTEGER) AS size_number, CAST(ROUND(weight, 0) AS INTEGER) AS weight_units FROM products
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "kpi_summary": KPI_SUMMARY,
@@ -667,4 +839,40 @@ REFERENCE_SQL: dict[str, str] = {
     "stg_loans": STG_LOANS,
     "enforce_constraints": ENFORCE_CONSTRAINTS,
     "product_line_summary": PRODUCT_LINE_SUMMARY,
+    "scan_values": SCAN_VALUES,
+    "scan_range": SCAN_RANGE,
+    "project": PROJECT,
+    "project_exclude": PROJECT_EXCLUDE,
+    "project_replace": PROJECT_REPLACE,
+    "project_columns": PROJECT_COLUMNS,
+    "filter_compare": FILTER_COMPARE,
+    "filter_between": FILTER_BETWEEN,
+    "filter_in": FILTER_IN,
+    "filter_like": FILTER_LIKE,
+    "filter_null": FILTER_NULL,
+    "case_when": CASE_WHEN,
+    "join_inner": JOIN_INNER,
+    "join_left": JOIN_LEFT,
+    "join_right": JOIN_RIGHT,
+    "join_semi_in": JOIN_SEMI_IN,
+    "join_semi_exists": JOIN_SEMI_EXISTS,
+    "agg_having": AGG_HAVING,
+    "select_distinct": SELECT_DISTINCT,
+    "agg_conditional": AGG_CONDITIONAL,
+    "unpivot": UNPIVOT,
+    "window_rank": WINDOW_RANK,
+    "window_whole_table": WINDOW_WHOLE_TABLE,
+    "window_over_aggregate": WINDOW_OVER_AGGREGATE,
+    "sort": SORT,
+    "union_distinct": UNION_DISTINCT,
+    "union_all": UNION_ALL,
+    "fn_case_length": FN_CASE_LENGTH,
+    "fn_concat": FN_CONCAT,
+    "fn_substring": FN_SUBSTRING,
+    "fn_trim": FN_TRIM,
+    "fn_replace": FN_REPLACE,
+    "fn_temporal_interval": FN_TEMPORAL_INTERVAL,
+    "fn_math": FN_MATH,
+    "fn_null_handling": FN_NULL_HANDLING,
+    "fn_cast": FN_CAST,
 }

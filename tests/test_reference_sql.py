@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from spokehouse import jobs
+from spokehouse.plans import operations
 from spokehouse.plans.reference_sql import REFERENCE_SQL
 
 
@@ -37,7 +38,8 @@ def tables(request, data_root):
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, tables, name):
     folder, con = tables
-    got = getattr(jobs, name)(spark, folder)
+    job = getattr(jobs, name, None) or getattr(operations, name)
+    got = job(spark, folder)
     expected = con.execute(REFERENCE_SQL[name])
     assert got.columns == [c[0] for c in expected.description]
     assert _sorted(got.collect()) == _sorted(expected.fetchall())
