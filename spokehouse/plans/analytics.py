@@ -347,7 +347,8 @@ def cohort_retention(order_headers: DataFrame, max_months: int = 12) -> DataFram
         "months_since_first", months_between_boundaries("cohort_month", "_month")
     )
     kept = joined.filter((F.col("months_since_first") >= 0) & (F.col("months_since_first") <= max_months))
-    return kept.groupBy("cohort_month", "months_since_first").agg(F.count_distinct("customer_id").alias("customer_count"))
+    # (customer, month) rows are distinct, so each customer appears once per cell and a row count suffices
+    return kept.groupBy("cohort_month", "months_since_first").agg(F.count(F.lit(1)).alias("customer_count"))
 
 
 # RFM segment names by the lowest total score that earns them, from the top.

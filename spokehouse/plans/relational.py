@@ -193,10 +193,15 @@ def customer_order_history(
     date_from: dt.date = dt.date(2024, 1, 1),
     date_to: dt.date = dt.date(2025, 1, 1),
 ) -> DataFrame:
+    # Only orders that have some version for this customer can qualify. Finding
+    # their ids is a scan with the customer filter pushed into Parquet; only
+    # those orders' versions are then compared, instead of every order's.
+    candidates = order_headers.filter(F.col("customer_id") == customer_id).select("sales_order_id").distinct()
+    versions = order_headers.join(broadcast_if_small(candidates), "sales_order_id", "left_semi")
     rows = spark.sql(
         CUSTOMER_ORDER_HISTORY_SQL,
         args={"customer_id": customer_id, "date_from": date_from, "date_to": date_to},
-        orders=_orders(order_headers),
+        orders=_orders(versions),
     )
     return rows.select("sales_order_id", "order_date", status_name("status").alias("status_name"), "total_due")
 
