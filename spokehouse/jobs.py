@@ -457,6 +457,35 @@ def account_constraints() -> list[Constraint]:
     ]
 
 
+# Member roster: tier and activity have defaults, so an insert may leave them out.
+ROSTER_SCHEMA = "member_id bigint, member_name string, membership_tier string, is_active boolean"
+ROSTER_DEFAULTS = {"membership_tier": "standard", "is_active": True}
+
+
+def insert_rows(spark, source_dir):
+    """Create the roster with column defaults and insert every member without tier or activity."""
+    wh = warehouse_for(spark, source_dir)
+    name = f"member_roster_{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
+    maintenance.create_table(wh, name, ROSTER_SCHEMA)
+    members = _src(spark, source_dir).members.select("member_id", F.col("full_name").alias("member_name"))
+    return maintenance.insert_rows(wh, name, members, ROSTER_DEFAULTS)
+
+
+def truncate_drop(spark, source_dir):
+    """Copy the books into a table, truncate it, drop it; report rows and existence after each step."""
+    wh = warehouse_for(spark, source_dir)
+    name = f"book_copy_{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
+    steps = [("created", wh.write(_src(spark, source_dir).books, name, "raw").count(), True)]
+    steps.append(("truncated", maintenance.truncate_table(wh, name).count(), wh.exists(name, "raw")))
+    wh.drop(name, "raw")
+    steps.append(("dropped", 0, wh.exists(name, "raw")))
+    return spark.createDataFrame(steps, "step string, row_count bigint, table_exists boolean")
+
+
+def bi_region_category(spark, source_dir):
+    return star.bi_region_category(_star(spark, source_dir))
+
+
 def enforce_constraints(spark, source_dir):
     """Append the account rows to an empty constrained table; the write is refused on any violation."""
     wh = warehouse_for(spark, source_dir)

@@ -58,6 +58,37 @@ def evolve_member_schema(members: DataFrame) -> DataFrame:
     )
 
 
+def create_table(warehouse: Warehouse, name: str, schema: str, layer: str = "raw") -> DataFrame:
+    """CREATE TABLE: publish an empty first version with the given DDL schema."""
+    spark = warehouse.spark
+    return warehouse.write(spark.createDataFrame([], schema), name, layer)
+
+
+def insert_rows(warehouse: Warehouse, name: str, rows: DataFrame, defaults: dict[str, object], layer: str = "raw") -> DataFrame:
+    """INSERT INTO name (columns of ``rows``): omitted columns take their default, all are cast to the table's types.
+
+    The table's rows plus the new ones are published as the next version.
+    """
+    table = warehouse.read(name, layer)
+    missing = [f for f in table.schema.fields if f.name not in rows.columns]
+    unknown = [f for f in missing if f.name not in defaults and not f.nullable]
+    if unknown:
+        raise ValueError(f"no value or default for {[f.name for f in unknown]}")
+    filled = rows.select(
+        *[
+            (F.col(f.name) if f.name in rows.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+            for f in table.schema.fields
+        ]
+    )
+    return warehouse.write(table.unionByName(filled), name, layer)
+
+
+def truncate_table(warehouse: Warehouse, name: str, layer: str = "raw") -> DataFrame:
+    """TRUNCATE: publish an empty version with the same schema."""
+    table = warehouse.read(name, layer)
+    return warehouse.write(table.limit(0), name, layer)
+
+
 def rewrite_table(warehouse: Warehouse, name: str, new_rows: DataFrame, layer: str = "raw") -> DataFrame:
     """Publish ``new_rows`` as the next version of ``layer.name`` and return the published table."""
     return warehouse.write(new_rows, name, layer)

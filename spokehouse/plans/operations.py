@@ -29,7 +29,7 @@ def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scan_glob(spark: SparkSession, source_dir: str, pattern: str = "order_*.parquet") -> DataFrame:
-    """Row counts of every Parquet file in the folder matching ``pattern``, read by one glob scan per schema.
+    """Row counts of every Parquet file in the folder whose name matches a glob, from one scan.
 
     Files matched by the glob may differ in schema, so only their file names
     (from the scan's metadata column) are read.

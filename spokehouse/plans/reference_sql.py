@@ -369,6 +369,17 @@ JOIN categories c ON c.product_category_id = s.product_category_id
 WHERE t.group_name = 'Europe' AND c.name = 'Cycles'
 """
 
+BI_REGION_CATEGORY = f"""
+SELECT t.group_name AS region_group, c.name AS category_name, CAST(sum(f.line_total) AS DECIMAL(38,6)) AS net_amount,
+       CAST(count(*) AS BIGINT) AS line_count
+FROM {FACT} f LEFT JOIN territories t ON t.territory_id = f.territory_id
+LEFT JOIN products p ON p.product_id = f.product_id LEFT JOIN subcategories s ON s.product_subcategory_id = p.product_subcategory_id
+LEFT JOIN categories c ON c.product_category_id = s.product_category_id
+GROUP BY 1, 2
+"""
+
+INSERT_ROWS = "SELECT member_id, full_name AS member_name, 'standard' AS membership_tier, true AS is_active FROM members"
+
 # ---------------------------------------------------------------- lookups and pages
 
 ACCOUNT_VERSION_AT_ORDER = f"""
@@ -804,6 +815,8 @@ REFERENCE_SQL: dict[str, str] = {
     "bi_region_quarter": BI_REGION_QUARTER,
     "bi_sales_leaderboard": BI_SALES_LEADERBOARD,
     "bi_drill_through": BI_DRILL_THROUGH,
+    "bi_region_category": BI_REGION_CATEGORY,
+    "insert_rows": INSERT_ROWS,
     "fact_sales": FACT_SALES,
     "account_version_at_order": ACCOUNT_VERSION_AT_ORDER,
     "catalog_hierarchy_walk": CATALOG_HIERARCHY_WALK,

@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_FOLDER = "spokehouse-warehouse"
 
+# Version name of the commit marker that drops a table.
+DROPPED = "dropped"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
@@ -87,11 +90,13 @@ class Warehouse:
         return sorted(names)
 
     def current_path(self, name: str, layer: str = "gold") -> str | None:
-        """Folder of the published version, or None when the table was never published."""
+        """Folder of the published version, or None when the table was never published or was dropped."""
         commits = self._commits(name, layer)
         if not commits:
             return None
         version = commits[-1].split("-", 1)[1]
+        if version == DROPPED:
+            return None
         return f"{self.table_dir(name, layer)}/{version}"
 
     def exists(self, name: str, layer: str = "gold") -> bool:
@@ -122,6 +127,10 @@ class Warehouse:
             if self._fs.create_new(f"{commit_dir}/{seq:012d}-{version}"):
                 return
 
+    def drop(self, name: str, layer: str = "gold") -> None:
+        """DROP TABLE: publish a tombstone, so the table reads as absent; its folders stay as history."""
+        self.publish(name, DROPPED, layer)
+
     def discard(self, name: str, version: str, layer: str = "gold") -> None:
         """Remove a version folder this process staged but did not publish."""
         self._fs.delete(f"{self.table_dir(name, layer)}/{version}")
