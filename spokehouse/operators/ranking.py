@@ -59,8 +59,10 @@ def with_rank(df: DataFrame, value: str, name: str = "rank", descending: bool =
     ordered = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     positioned = with_position(counts, [ordered], name="_value_pos")
     # rank of a value = 1 + rows in all better values = running count before it + 1
-    running = _running_count(positioned)
-    return df.join(running.select(value, F.col("_first").cast("int").alias(name)), value, "left")
+    running = _running_count(positioned).select(F.col(value).alias("_rank_value"), F.col("_first").cast("int").alias(name))
+    # NULL-safe, so rows with a NULL value get the rank of the NULL group (ranked last)
+    joined = df.join(running, df[value].eqNullSafe(running["_rank_value"]), "left")
+    return joined.drop("_rank_value")
 
 
 def _running_count(positioned: DataFrame) -> DataFrame:
@@ -103,12 +105,21 @@ def with_ntile(df: DataFrame, order: list[Column], tiles: int, name: str) -> Dat
     )
 
 
+# Reports up to this many rows use per-partition heaps; longer ones a distributed sort.
+TOP_K_HEAP_ROWS = 100_000
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``order`` numbered 1..k; ``order`` should end in a unique tie-break.
 
     Spark plans ``orderBy().limit()`` as a per-partition top-k followed by a merge
-    of k rows per partition, so no task sees more than its own rows plus k per partition.
+    of k rows per partition, so no task sees more than its own rows plus k per
+    partition. A heap is sized by k, so a long report is numbered by
+    ``with_position`` instead.
     """
+    if k > TOP_K_HEAP_ROWS:
+        numbered = with_position(df, order, name="_top_pos")
+        return numbered.filter(F.col("_top_pos") <= k).withColumn(rank_name, F.col("_top_pos").cast("int")).drop("_top_pos")
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 

@@ -457,9 +457,11 @@ def product_affinity(order_lines: DataFrame, products: DataFrame, min_count: int
     names of an order only once and keeps the multiplicity as a product.
     """
     names = broadcast_if_small(products.select("product_id", F.col("name").alias("_name")))
-    per_order = current_lines(order_lines).select("sales_order_id", "product_id").join(names, "product_id").groupBy(
-        "sales_order_id", "_name"
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    # One hash partitioning by order serves both the per-(order, name) count and
+    # the self-join on the order, so the counts are never shuffled again. Orders
+    # are small baskets, so no order concentrates in one task.
+    lines = current_lines(order_lines).select("sales_order_id", "product_id").repartition("sales_order_id")
+    per_order = lines.join(names, "product_id").groupBy("sales_order_id", "_name").agg(F.count(F.lit(1)).alias("_n"))
     a = per_order.select("sales_order_id", F.col("_name").alias("product_1"), F.col("_n").alias("_n1"))
     b = per_order.select("sales_order_id", F.col("_name").alias("product_2"), F.col("_n").alias("_n2"))
     pairs = a.join(b, "sales_order_id").filter(F.col("product_1") < F.col("product_2"))

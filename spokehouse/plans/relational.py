@@ -101,14 +101,25 @@ def _hash_unit(seed: int, key: Column) -> Column:
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
 
 
+# Samples up to this size are taken with per-partition heaps; larger ones by a distributed sort.
+_HEAP_SAMPLE_ROWS = 100_000
+
+
 def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) distinct rows, the same for the same seed and input.
 
-    Each row draws a hash of (seed, key); the n smallest draws are kept, which is
-    a distributed top-n (per-partition heaps merged), not a global sort.
+    Each row draws a hash of (seed, key) and the n smallest draws are kept. A
+    small n is a distributed top-n (per-partition heaps of n rows, merged); a
+    large n numbers the draws by a distributed sort instead, since a heap is
+    sized by n. When n reaches the row count every row is returned.
     """
     drawn = df.withColumn("_draw", _hash_unit(seed, F.col(key)))
-    return drawn.orderBy("_draw", key).limit(n).drop("_draw")
+    if n <= _HEAP_SAMPLE_ROWS:
+        return drawn.orderBy("_draw", key).limit(n).drop("_draw")
+    if df.count() <= n:
+        return df
+    positioned = with_position(drawn, [F.col("_draw").asc(), F.col(key).asc()], name="_draw_pos")
+    return positioned.filter(F.col("_draw_pos") <= n).drop("_draw", "_draw_pos")
 
 
 def sample_fraction(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

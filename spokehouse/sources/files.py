@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import io
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -115,13 +117,21 @@ def sink_json(df: DataFrame, path: str) -> None:
 def sink_json_array(df: DataFrame, path: str, files: int = 1) -> None:
     """JSON array files: each output file holds one array of the rows of its partition.
 
-    Rows are spread over ``files`` partitions and each partition becomes one
-    array, so no task holds more than its share.
+    Rows are spread over ``files`` partitions and serialized by Spark's
+    ``to_json``; each partition's objects are joined into one array, written as
+    the single line of that partition's file (no shuffle follows, so no file
+    receives two arrays). A task holds one partition's text, never the whole table.
     """
-    cols = df.columns
-    spread = df.repartition(files)
-    arrays = spread.groupBy(F.spark_partition_id().alias("_p")).agg(F.to_json(F.collect_list(F.struct(*cols))).alias("value"))
-    arrays.select("value").write.mode("errorifexists").text(path)
+    rows = df.repartition(files).select(F.to_json(F.struct(*df.columns)).alias("value"))
+
+    def one_array(batches):
+        parts: list[str] = []
+        for batch in batches:
+            parts.extend(batch["value"].tolist())
+        if parts:
+            yield pd.DataFrame({"value": ["[" + ",".join(parts) + "]"]})
+
+    rows.mapInPandas(one_array, "value string").write.mode("errorifexists").text(path)
 
 
 def _same_bag(a: DataFrame, b: DataFrame) -> bool:

@@ -29,8 +29,9 @@ def test_position_equals_plain_row_number(spark, skewed, partitions):
 
 
 def test_rank_shares_ties_and_leaves_gaps(spark, skewed):
-    got = with_rank(skewed, "v", name="r").select("id", "r")
-    want = skewed.select("id", F.rank().over(Window.orderBy(F.col("v").desc())).alias("r"))
+    with_nulls = skewed.withColumn("v", F.when(F.col("id") % 97 == 1, None).otherwise(F.col("v")))
+    got = with_rank(with_nulls, "v", name="r").select("id", "r")
+    want = with_nulls.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("r"))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
