@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spokehouse.operators.ranking import with_neighbors
+
 # Largest row count a side may have to be broadcast by ``broadcast_if_small``.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -25,10 +26,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def validity_ranges(versions: DataFrame, keys: list[str], time_col: str) -> DataFrame:
     """Add ``_valid_to``: the next version's time for the same keys, NULL for the newest.
 
-    Versions sharing keys and time are taken to be copies and kept once.
+    Versions sharing keys and time are taken to be copies and kept once. The
+    next version is found by ``with_neighbors``, so a key with a very large
+    number of versions is spread over many tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(time_col)
-    return versions.dropDuplicates([*keys, time_col]).withColumn("_valid_to", F.lead(time_col).over(w))
+    unique = versions.dropDuplicates([*keys, time_col])
+    return with_neighbors(unique, keys, time_col, []).select(
+        *unique.columns, F.col(f"_next.{time_col}").alias("_valid_to")
+    )
 
 
 def asof_join(

@@ -177,3 +177,50 @@ def exact_quantiles(
     interpolated = valued.withColumn("_qv", F.col("_lo_v") + F.col("_frac") * (F.col("_hi_v") - F.col("_lo_v")))
     wide = interpolated.groupBy(*groups).pivot("_q", list(range(len(probabilities)))).agg(F.first("_qv"))
     return wide.select(*groups, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probabilities))])
+
+
+def with_neighbors(
+    df: DataFrame, keys: list[str], order_col: str, columns: list[str], partitions: int | None = None
+) -> DataFrame:
+    """Add ``_prev`` and ``_next``: the previous and next row of the same keys in ``order_col`` order.
+
+    Each is a struct of ``order_col`` and ``columns``, NULL when there is no
+    such row. This is LAG/LEAD over PARTITION BY keys, computed so that a key
+    holding a large share of the rows is spread over many tasks: rows are
+    range-partitioned on (keys, order) - range boundaries may fall inside one
+    key - and neighbours are taken inside each partition. A row at a partition's
+    edge takes its neighbour from the adjacent non-empty partition when that
+    one continues the same key, read from a table with one row per partition.
+    Rows should be unique on (keys, order).
+    """
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order_col).asc_nulls_first()]
+    payload = [order_col, *[c for c in columns if c != order_col]]
+    tagged = (
+        df.repartitionByRange(_partitions(df, partitions), *order)
+        .select("*", F.spark_partition_id().alias("_part"))
+        .checkpoint(eager=True)
+    )
+    row = F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *[F.col(c) for c in payload])
+    edges = tagged.groupBy("_part").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    by_part = Window.orderBy("_part")
+    # one row per non-empty partition: bounded by the partition count
+    edges = edges.select(
+        "_part", F.lag("_last").over(by_part).alias("_before"), F.lead("_first").over(by_part).alias("_after")
+    )
+    w = Window.partitionBy("_part", *keys).orderBy(F.col(order_col).asc_nulls_first())
+    inner = F.struct(*[F.col(c) for c in payload])
+    local = tagged.select("*", F.lag(inner).over(w).alias("_lprev"), F.lead(inner).over(w).alias("_lnext"))
+    joined = local.join(F.broadcast(edges), "_part")
+
+    def same_key(edge: str) -> Column:
+        cond = F.col(edge).isNotNull()
+        for i, k in enumerate(keys):
+            cond = cond & F.col(f"{edge}._k{i}").eqNullSafe(F.col(k))
+        return cond
+
+    def edge_struct(edge: str) -> Column:
+        return F.struct(*[F.col(f"{edge}.{c}").alias(c) for c in payload])
+
+    prev = F.coalesce(F.col("_lprev"), F.when(same_key("_before"), edge_struct("_before")))
+    nxt = F.coalesce(F.col("_lnext"), F.when(same_key("_after"), edge_struct("_after")))
+    return joined.select(*df.columns, prev.alias("_prev"), nxt.alias("_next"))

@@ -13,11 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.codes import REGION_GROUPS
 from spokehouse.operators.checks import failing_rows
+from spokehouse.operators.ranking import with_neighbors
 from spokehouse.operators.versions import current_headers, current_lines
 from spokehouse.plans import marts, staging
 from spokehouse.sources.raw import LIBRARY_SCHEMAS, SALES_KEYS, SALES_SCHEMAS, Sources, declared_columns
@@ -292,17 +292,24 @@ def incremental_fact_load(spark: SparkSession, order_lines: DataFrame, order_hea
 
 
 def territory_versions(accounts: DataFrame) -> DataFrame:
-    """Type-2 versions of each account's territory from its rows in modified_date order."""
-    rows = accounts.select("customer_id", "territory_id", "modified_date").dropDuplicates(["customer_id", "modified_date", "territory_id"])
-    w = Window.partitionBy("customer_id").orderBy("modified_date")
-    prev = F.lag("territory_id").over(w)
-    first = F.row_number().over(w) == 1
-    starts = rows.withColumn("_start", first | ~F.coalesce(prev.eqNullSafe(F.col("territory_id")), F.lit(False))).filter("_start")
-    return starts.select(
+    """Type-2 versions of each account's territory from its rows in modified_date order.
+
+    A version starts at a customer's first row and wherever the territory differs
+    from the previous row's (NULL-safe). Previous and next rows come from
+    ``with_neighbors``, so one customer with a very long history is spread over
+    many tasks rather than sorted in one.
+    """
+    rows = accounts.select("customer_id", "territory_id", "modified_date").dropDuplicates(["customer_id", "modified_date"])
+    linked = with_neighbors(rows, ["customer_id"], "modified_date", ["territory_id"])
+    starts = linked.filter(
+        F.col("_prev").isNull() | ~F.col("_prev.territory_id").eqNullSafe(F.col("territory_id"))
+    ).select("customer_id", "territory_id", "modified_date")
+    versions = with_neighbors(starts, ["customer_id"], "modified_date", [])
+    return versions.select(
         "customer_id",
         "territory_id",
         F.col("modified_date").alias("valid_from"),
-        F.lead("modified_date").over(w).alias("valid_to"),
+        F.col("_next.modified_date").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -99,3 +99,18 @@ def test_walk_tree_levels_paths_and_unreachable(spark):
         ("mid", 1, 2, "R > M"),
         ("root", 1, 1, "R"),
     ]
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+def test_neighbors_equal_lag_lead_with_a_hot_key(spark, partitions):
+    from spokehouse.operators.ranking import with_neighbors
+
+    # key 1 holds half the rows, so it spans several range partitions
+    rows = [(1 if i % 2 == 0 else i % 7, i, i % 3) for i in range(400)]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    got = with_neighbors(df, ["k"], "t", ["v"], partitions=partitions).select(
+        "k", "t", F.col("_prev.t").alias("pt"), F.col("_prev.v").alias("pv"), F.col("_next.t").alias("nt")
+    )
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.lag("t").over(w).alias("pt"), F.lag("v").over(w).alias("pv"), F.lead("t").over(w).alias("nt"))
+    assert sorted(got.collect()) == sorted(want.collect())
