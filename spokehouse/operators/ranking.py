@@ -130,47 +130,103 @@ def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: in
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).filter(F.col(rank_name) <= k)
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probabilities: list[float],
-    groups: list[str] | None = None,
-    tie_break: str | None = None,
-) -> DataFrame:
+def _quantile_targets(sizes: DataFrame, groups: list[str], probabilities: list[float]) -> DataFrame:
+    """Per group and quantile: the two 1-based ranks to interpolate between and the weight of the upper one."""
+    wanted = []
+    for i, p in enumerate(probabilities):
+        h = F.lit(p) * (F.col("_n") - 1)
+        wanted.append(F.struct(F.lit(i).alias("_q"), (F.floor(h) + 1).alias("_lo_rank"), (F.ceil(h) + 1).alias("_hi_rank"), (h - F.floor(h)).alias("_frac")))
+    return sizes.filter(F.col("_n") > 0).select(*groups, F.explode(F.array(*wanted)).alias("_t")).select(*groups, "_t.*")
+
+
+# Rank accuracy of the sketch that brackets each order statistic: its rank error is at most n / accuracy.
+_SKETCH_ACCURACY = 10_000
+# Bracket half-widths, as fractions of a group's rows, tried from narrow to wide; the last spans every value.
+_BRACKET_WIDTHS = (2 / _SKETCH_ACCURACY, 20 / _SKETCH_ACCURACY, 200 / _SKETCH_ACCURACY, 2000 / _SKETCH_ACCURACY, 1.0)
+
+
+def _bracketed_values(df: DataFrame, value: str, groups: list[str], probabilities: list[float], targets: DataFrame) -> DataFrame:
+    """Values at the target ranks, each found inside a bracket of values that provably holds it.
+
+    A mergeable percentile sketch gives, per group, values at p - w and p + w for
+    a ladder of widths w. One pass counts the rows below each lower value and up
+    to each upper value; per group and quantile the narrowest bracket whose
+    counts enclose the wanted ranks is kept (the widest, from the minimum to the
+    maximum, always does). Rows inside it are reduced to distinct values with
+    counts and accumulated in value order, so no task sorts more than one
+    bracket's distinct values, and a value held by many rows is one row.
+    """
+    probes = sorted({min(1.0, max(0.0, p + sign * w)) for p in probabilities for w in _BRACKET_WIDTHS for sign in (-1, 1)})
+    at = {v: i for i, v in enumerate(probes)}
+    grouped = df.groupBy(*groups) if groups else df.groupBy()
+    sketch = grouped.agg(F.percentile_approx(value, probes, _SKETCH_ACCURACY).alias("_probe"))
+    per_q = []
+    for q, p in enumerate(probabilities):
+        levels = [
+            F.struct(
+                F.lit(level).alias("_level"),
+                F.col("_probe")[at[min(1.0, max(0.0, p - w))]].alias("_lo"),
+                F.col("_probe")[at[min(1.0, max(0.0, p + w))]].alias("_hi"),
+            )
+            for level, w in enumerate(_BRACKET_WIDTHS)
+        ]
+        per_q.append(F.struct(F.lit(q).alias("_q"), F.array(*levels).alias("_levels")))
+    # one row per group and quantile, holding every bracket level
+    bounds = sketch.select(*groups, F.explode(F.array(*per_q)).alias("_b")).select(*groups, "_b.*")
+    rows = df.select(*groups, value)
+    j = rows.join(F.broadcast(bounds), groups) if groups else rows.crossJoin(F.broadcast(bounds))
+    v = F.col(value)
+    counts = j.groupBy(*groups, "_q").agg(
+        F.first("_levels").alias("_levels"),
+        *[F.count_if(v < F.col("_levels")[i]["_lo"]).alias(f"_below{i}") for i in range(len(_BRACKET_WIDTHS))],
+        *[F.count_if(v <= F.col("_levels")[i]["_hi"]).alias(f"_upto{i}") for i in range(len(_BRACKET_WIDTHS))],
+    )
+    chosen = counts.join(targets, [*groups, "_q"])
+    pick = None
+    for i in reversed(range(len(_BRACKET_WIDTHS))):
+        ok = (F.col(f"_below{i}") < F.col("_lo_rank")) & (F.col(f"_upto{i}") >= F.col("_hi_rank"))
+        here = F.struct(F.col("_levels")[i]["_lo"].alias("_lo"), F.col("_levels")[i]["_hi"].alias("_hi"), F.col(f"_below{i}").alias("_below"))
+        pick = here if pick is None else F.when(ok, here).otherwise(pick)
+    brackets = chosen.select(*groups, "_q", "_frac", "_lo_rank", "_hi_rank", pick.alias("_pick")).select(
+        *groups, "_q", "_frac", "_lo_rank", "_hi_rank", "_pick.*"
+    )
+    inside = (rows.join(F.broadcast(brackets), groups) if groups else rows.crossJoin(F.broadcast(brackets))).filter(
+        (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    )
+    distinct = inside.groupBy(*groups, "_q", "_frac", "_lo_rank", "_hi_rank", "_below", value).agg(F.count(F.lit(1)).alias("_c"))
+    run = Window.partitionBy(*groups, "_q").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = distinct.withColumn("_upto", F.col("_below") + F.sum("_c").over(run))
+    sides = cumulative.select(
+        "*", F.explode(F.array(F.struct(F.lit("lo").alias("_side"), F.col("_lo_rank").alias("_rank")), F.struct(F.lit("hi").alias("_side"), F.col("_hi_rank").alias("_rank")))).alias("_s")
+    ).select("*", "_s._side", "_s._rank")
+    first = Window.partitionBy(*groups, "_q", "_side").orderBy(value)
+    reached = sides.filter(F.col("_upto") >= F.col("_rank")).withColumn("_r", F.row_number().over(first)).filter("_r = 1")
+    return reached.select(*groups, "_q", "_frac", "_side", F.col(value).alias("_v"))
+
+
+def order_statistics(df: DataFrame, value: str, probabilities: list[float], groups: list[str] | None = None) -> DataFrame:
+    """The two order statistics around each quantile, exact and in the value's own type.
+
+    Rows: groups, ``_q`` (quantile index), ``_frac`` (interpolation weight of the
+    upper value), ``_side`` ('lo' or 'hi') and ``_v``.
+    """
+    groups = groups or []
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")) if groups else df.agg(F.count(F.lit(1)).alias("_n"))
+    return _bracketed_values(df, value, groups, probabilities, _quantile_targets(sizes, groups, probabilities))
+
+
+def exact_quantiles(df: DataFrame, value: str, probabilities: list[float], groups: list[str] | None = None) -> DataFrame:
     """Quantiles by linear interpolation between order statistics, per group.
 
     For n values sorted ascending (0-based), quantile p lies at h = p x (n - 1)
-    between the values at floor(h) and ceil(h). Values are positioned globally,
-    the two order statistics of each quantile are picked out by position, and
-    interpolated. Returns one row per group with columns ``q0``, ``q1``, ... as doubles.
-    Meant for few groups (weekdays, months); for many small groups a
-    per-group window is the better plan.
+    between the values at floor(h) and ceil(h). Those order statistics are found
+    inside brackets from an approximate-percentile sketch (``_bracketed_values``),
+    so the work is a few aggregations over the data, never a global sort.
+    Returns one row per group with columns ``q0``, ``q1``, ... as doubles.
     """
     groups = groups or []
-    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc()]
-    if tie_break:
-        order.append(F.col(tie_break).asc())
-    positioned = with_position(df.select(*groups, value, *([tie_break] if tie_break else [])), order, name="_pos")
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")) if groups else df.agg(F.count(F.lit(1)).alias("_n"))
-    if groups:
-        gorder = [F.col(g).asc_nulls_first() for g in groups]
-        before = Window.orderBy(*gorder).rowsBetween(Window.unboundedPreceding, -1)
-        sizes = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    else:
-        sizes = sizes.withColumn("_start", F.lit(0).cast("long"))
-    wanted = []
-    for i, p in enumerate(probabilities):
-        h = F.lit(p) * (F.col("_n") - 1)
-        wanted.append(F.struct(F.lit(i).alias("_q"), F.floor(h).alias("_lo"), F.ceil(h).alias("_hi"), (h - F.floor(h)).alias("_frac")))
-    targets = sizes.filter(F.col("_n") > 0).select(*groups, "_start", F.explode(F.array(*wanted)).alias("_t")).select(
-        *groups, "_start", "_t.*"
-    )
-    picks = targets.select(*groups, "_start", "_q", "_frac", F.col("_lo").alias("_idx"), F.lit("lo").alias("_side")).unionByName(
-        targets.select(*groups, "_start", "_q", "_frac", F.col("_hi").alias("_idx"), F.lit("hi").alias("_side"))
-    ).withColumn("_pos", F.col("_start") + F.col("_idx") + 1)
-    # picks has at most 2 x quantiles rows per group, so it is broadcast into the big side
-    hits = positioned.select("_pos", F.col(value).alias("_v")).join(F.broadcast(picks), "_pos")
-    valued = hits.groupBy(*groups, "_q", "_frac").agg(
+    values = order_statistics(df, value, probabilities, groups)
+    valued = values.groupBy(*groups, "_q", "_frac").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_v").cast("double"))).alias("_lo_v"),
         F.max(F.when(F.col("_side") == "hi", F.col("_v").cast("double"))).alias("_hi_v"),
     )

@@ -20,7 +20,7 @@ from spokehouse.functions import month_start, months_between_boundaries, ratio,
 from spokehouse.functions.codes import band, customer_type
 from spokehouse.functions.numeric import dec, percent_change
 from spokehouse.operators.joins import broadcast_if_small
-from spokehouse.operators.ranking import exact_quantiles, ntile_of, top_k, with_position, with_rank
+from spokehouse.operators.ranking import exact_quantiles, ntile_of, order_statistics, top_k, with_position, with_rank
 from spokehouse.operators.versions import current_accounts, current_headers, current_lines
 
 
@@ -425,19 +425,23 @@ def order_frequency(order_headers: DataFrame, bands=ORDER_BANDS, last: str = "10
 
 
 def basket_stats(order_headers: DataFrame) -> DataFrame:
-    """Mean, exact median (mean of the middle pair for an even count), min and max order value."""
-    o = _orders(order_headers).select("sales_order_id", "total_due")
+    """Mean, exact median (mean of the middle pair for an even count), min and max order value.
+
+    The one or two middle values are order statistics found inside a sketch
+    bracket (``order_statistics``), so the median costs a few aggregations, not a
+    sort of every order; they stay exact decimals.
+    """
+    o = _orders(order_headers).select("total_due")
     agg = o.agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total_due").alias("_sum"), F.min("total_due").alias("_min"), F.max("total_due").alias("_max")
     )
-    positioned = with_position(o, [F.col("total_due").asc(), F.col("sales_order_id").asc()], name="_pos")
-    middle = positioned.crossJoin(F.broadcast(agg.select("_n"))).filter(
-        (F.col("_pos") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_pos") == F.floor(F.col("_n") / 2) + 1)
+    middle = order_statistics(o, "total_due", [0.5])
+    med = middle.agg(
+        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_mlo"), F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_mhi")
     )
-    med = middle.agg(F.sum("total_due").alias("_msum"), F.count(F.lit(1)).alias("_mn"))
     return agg.crossJoin(med).select(
         ratio(F.col("_sum"), F.col("_n"), 2).alias("avg_basket"),
-        ratio(F.col("_msum"), F.col("_mn"), 2).alias("median_basket"),
+        ratio(F.col("_mlo") + F.col("_mhi"), F.lit(2), 2).alias("median_basket"),
         round_money(F.col("_min"), 2).alias("min_basket"),
         round_money(F.col("_max"), 2).alias("max_basket"),
     )
@@ -528,7 +532,7 @@ def weekday_box_stats(order_headers: DataFrame, cutoff: float = 5000) -> DataFra
         F.concat((dow + 1).cast("string"), F.lit("-"), F.date_format("order_day", "EEEE")).alias("weekday"),
         F.col("total_due").cast("double").alias("v"),
     )
-    q = exact_quantiles(labelled, "v", [0.25, 0.5, 0.75], groups=["weekday"], tie_break="sales_order_id")
+    q = exact_quantiles(labelled, "v", [0.25, 0.5, 0.75], groups=["weekday"])
     q = q.select("weekday", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     fences = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumn("_lo_f", F.col("q1") - 1.5 * F.col("iqr")).withColumn(
         "_hi_f", F.col("q3") + 1.5 * F.col("iqr")

@@ -48,7 +48,7 @@ def test_exact_quantiles_match_numpy_linear(spark):
     rnd = random.Random(3)
     rows = [(g, float(rnd.randint(0, 50)), i) for i, g in enumerate(rnd.choice("abc") for _ in range(500))]
     df = spark.createDataFrame(rows, "g string, v double, id bigint")
-    got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"], "id").collect()}
+    got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"]).collect()}
     for g in "abc":
         vals = np.array([v for gg, v, _ in rows if gg == g])
         assert got[g] == pytest.approx(tuple(np.quantile(vals, [0.25, 0.5, 0.75], method="linear")))
@@ -114,3 +114,17 @@ def test_neighbors_equal_lag_lead_with_a_hot_key(spark, partitions):
     w = Window.partitionBy("k").orderBy("t")
     want = df.select("k", "t", F.lag("t").over(w).alias("pt"), F.lag("v").over(w).alias("pv"), F.lead("t").over(w).alias("nt"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_exact_quantiles_with_a_hot_value_and_tiny_groups(spark):
+    rnd = random.Random(11)
+    # group a: a third of its values are one number; group b: two values; group c: one value
+    rows = [("a", 7.0 if i % 3 == 0 else float(rnd.randint(0, 1000)), i) for i in range(3000)]
+    rows += [("b", 1.0, 5000), ("b", 4.0, 5001), ("c", 2.5, 5002)]
+    df = spark.createDataFrame(rows, "g string, v double, id bigint")
+    got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"]).collect()}
+    for g in "abc":
+        vals = np.array([v for gg, v, _ in rows if gg == g])
+        assert got[g] == pytest.approx(tuple(np.quantile(vals, [0.25, 0.5, 0.75], method="linear")))
+    whole = exact_quantiles(df, "v", [0.5]).first()
+    assert whole["q0"] == pytest.approx(float(np.median([v for _, v, _ in rows])))
