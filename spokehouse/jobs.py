@@ -123,6 +123,11 @@ def fact_orders(spark, source_dir):
     return _gold(spark, source_dir, "fact_orders", marts.fact_orders(s.order_headers, s.order_lines))
 
 
+def line_cost_allocation(spark, source_dir):
+    s = _src(spark, source_dir)
+    return _gold(spark, source_dir, "line_cost_allocation", marts.line_cost_allocation(s.order_lines, s.order_headers))
+
+
 def dim_currency(spark, source_dir):
     return _gold(spark, source_dir, "dim_currency", marts.dim_currency(_src(spark, source_dir).order_headers))
 

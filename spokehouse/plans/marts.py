@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions import day_name, month_name, status_name, surrogate_key, weekday_sunday0
-from spokehouse.functions.numeric import dec
+from spokehouse.functions.numeric import dec, ratio
 from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.versions import current_accounts, current_headers, current_lines
 from spokehouse.plans.staging import (
@@ -248,6 +248,49 @@ def fact_orders(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
     )
 
 
+def line_cost_allocation(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Each fact line with its share of the order's tax and freight, pro rata to line net.
+
+    Shares are rounded half away from zero to 4 decimals; the order's last line
+    (highest sales_order_detail_id) takes the rounding remainder, so the shares
+    of an order add up exactly to its header tax and freight. An order whose
+    lines sum to zero puts everything on its last line. Order sums come from
+    grouped aggregates joined back, not from a window over each order.
+    """
+    lines = current_lines(order_lines).select("sales_order_id", "sales_order_detail_id", "line_total")
+    heads = current_headers(order_headers).select("sales_order_id", "tax_amt", "freight")
+    rows = lines.join(heads, "sales_order_id")
+    per_order = rows.groupBy("sales_order_id").agg(
+        F.sum("line_total").alias("_lines_sum"), F.max("sales_order_detail_id").alias("_last_line")
+    )
+    shared = rows.join(per_order, "sales_order_id").select(
+        "*",
+        ratio(F.col("tax_amt") * F.col("line_total"), F.col("_lines_sum"), 4).alias("_tax_share"),
+        ratio(F.col("freight") * F.col("line_total"), F.col("_lines_sum"), 4).alias("_freight_share"),
+    )
+    others = (
+        shared.filter(F.col("sales_order_detail_id") != F.col("_last_line"))
+        .groupBy("sales_order_id")
+        .agg(F.sum("_tax_share").alias("_tax_others"), F.sum("_freight_share").alias("_freight_others"))
+    )
+    last = F.col("sales_order_detail_id") == F.col("_last_line")
+    out = shared.join(others, "sales_order_id", "left")
+    zero = F.lit(0).cast(dec(38, 4))
+    return out.select(
+        "sales_order_id",
+        "sales_order_detail_id",
+        "line_total",
+        F.when(last, F.col("tax_amt") - F.coalesce(F.col("_tax_others"), zero))
+        .otherwise(F.coalesce(F.col("_tax_share"), zero))
+        .cast(dec(38, 4))
+        .alias("allocated_tax"),
+        F.when(last, F.col("freight") - F.coalesce(F.col("_freight_others"), zero))
+        .otherwise(F.coalesce(F.col("_freight_share"), zero))
+        .cast(dec(38, 4))
+        .alias("allocated_freight"),
+    )
+
+
 def dim_currency(order_headers: DataFrame, currency_rates: DataFrame | None = None, default_code: str = "USD") -> DataFrame:
     """Currency dimension keyed by currency_rate_id, one row per rate id used by current orders.
 

@@ -505,6 +505,20 @@ SELECT o.sales_order_id, md5(CAST(CAST(o.order_date AS DATE) AS VARCHAR)) AS dat
 FROM {ORDERS} o LEFT JOIN s ON s.sales_order_id = o.sales_order_id
 """
 
+LINE_COST_ALLOCATION = f"""
+WITH f AS (SELECT l.sales_order_id, l.sales_order_detail_id, l.line_total, o.tax_amt, o.freight
+           FROM {LINES} l JOIN {ORDERS} o ON o.sales_order_id = l.sales_order_id),
+s AS (SELECT *, sum(line_total) OVER (PARTITION BY sales_order_id) AS total,
+             max(sales_order_detail_id) OVER (PARTITION BY sales_order_id) AS last_line FROM f),
+r AS (SELECT *, coalesce({R('tax_amt * line_total', 'total', 4)}, 0) AS t, coalesce({R('freight * line_total', 'total', 4)}, 0) AS fr FROM s),
+o AS (SELECT *, sum(CASE WHEN sales_order_detail_id <> last_line THEN t ELSE 0 END) OVER (PARTITION BY sales_order_id) AS t_others,
+             sum(CASE WHEN sales_order_detail_id <> last_line THEN fr ELSE 0 END) OVER (PARTITION BY sales_order_id) AS f_others FROM r)
+SELECT sales_order_id, sales_order_detail_id, line_total,
+       CAST(CASE WHEN sales_order_detail_id = last_line THEN tax_amt - t_others ELSE t END AS DECIMAL(38,4)) AS allocated_tax,
+       CAST(CASE WHEN sales_order_detail_id = last_line THEN freight - f_others ELSE fr END AS DECIMAL(38,4)) AS allocated_freight
+FROM o
+"""
+
 _LOANS = "(SELECT DISTINCT * FROM loans)"
 
 BOOK_POPULARITY = f"""
@@ -834,6 +848,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dim_sales_territory": DIM_SALES_TERRITORY,
     "dim_sales_person": DIM_SALES_PERSON,
     "fact_orders": FACT_ORDERS,
+    "line_cost_allocation": LINE_COST_ALLOCATION,
     "book_popularity": BOOK_POPULARITY,
     "member_activity": MEMBER_ACTIVITY,
     "check_not_null": CHECK_NOT_NULL,

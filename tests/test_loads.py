@@ -183,3 +183,18 @@ def test_freshness_status_by_age(spark):
     }
     got = {r.table_name: (r.age_hours, r.status) for r in loads.source_freshness(tables, now=t).collect()}
     assert got == {"fresh": (1.0, "pass"), "stale": (30.0, "warn"), "old": (80.0, "error"), "empty": (None, "error")}
+
+
+def test_allocated_costs_add_up_to_the_header(spark, src):
+    got = marts.line_cost_allocation(src.order_lines, src.order_headers).toPandas()
+    from spokehouse.operators.versions import current_headers
+
+    heads = current_headers(src.order_headers).select("sales_order_id", "tax_amt", "freight").toPandas().set_index("sales_order_id")
+    sums = got.groupby("sales_order_id")[["allocated_tax", "allocated_freight"]].sum()
+    assert (sums.allocated_tax == heads.loc[sums.index].tax_amt).all()
+    assert (sums.allocated_freight == heads.loc[sums.index].freight).all()
+    # each share is within a rounding step of its exact pro-rata value, except the last line's remainder
+    totals = got.groupby("sales_order_id").line_total.transform("sum")
+    last = got.groupby("sales_order_id").sales_order_detail_id.transform("max") == got.sales_order_detail_id
+    exact = [t * lt / tot if tot != 0 else Decimal(0) for t, lt, tot in zip(heads.loc[got.sales_order_id].tax_amt, got.line_total, totals)]
+    assert all(abs(a - e) <= Decimal("0.00005") for a, e, is_last in zip(got.allocated_tax, exact, last) if not is_last)
