@@ -340,11 +340,12 @@ def bi_drill_through(spark, source_dir):
     return star.bi_drill_through(_star(spark, source_dir), "Europe", "Cycles")
 
 
-def dashboard_refresh(spark, source_dir):
+def dashboard_refresh(spark, source_dir, date_range=None):
     """Rebuild the four dashboard cards from the published star and report each card's rows.
 
     The star is read from the gold layer; when a build left it blocked by a
-    failed test, or it was never built, it is built first.
+    failed test, or it was never built, it is built first. ``date_range``
+    ([from, to) on the order day) filters every card alike.
     """
     wh = warehouse_for(spark, source_dir)
     names = ["fact_sales", "dim_date", "dim_customer", "dim_product", "dim_sales_territory", "dim_sales_person"]
@@ -361,10 +362,10 @@ def dashboard_refresh(spark, source_dir):
         },
     )
     cards = {
-        "revenue_by_customer_type": star.bi_revenue_by_customer_type(s),
-        "revenue_by_month": star.bi_revenue_by_month(s),
-        "top_products": star.bi_top_products(s, 10),
-        "region_by_category": star.bi_region_category(s),
+        "revenue_by_customer_type": star.bi_revenue_by_customer_type(s, date_range),
+        "revenue_by_month": star.bi_revenue_by_month(s, date_range),
+        "top_products": star.bi_top_products(s, 10, date_range),
+        "region_by_category": star.bi_region_category(s, date_range),
     }
     rows = []
     for card, df in cards.items():

@@ -152,8 +152,8 @@ class Star:
 # ---------------------------------------------------------------- dashboard cards
 
 
-def bi_revenue_by_customer_type(star: Star) -> DataFrame:
-    return star.query(["customer.customer_type"], [NET_SALES, LINE_COUNT]).select(
+def bi_revenue_by_customer_type(star: Star, date_range: tuple[dt.date | None, dt.date | None] | None = None) -> DataFrame:
+    return star.query(["customer.customer_type"], [NET_SALES, LINE_COUNT], date_range=date_range).select(
         "customer_type", F.col("net_amount").cast(dec(38, 6)).alias("net_amount"), "line_count"
     )
 
@@ -166,8 +166,10 @@ def bi_revenue_by_month(star: Star, date_range: tuple[dt.date | None, dt.date |
     return monthly
 
 
-def bi_top_products(star: Star, k: int = 10) -> DataFrame:
-    per_name = star.query(["product.product_name"], [NET_SALES, LINE_COUNT]).filter(F.col("product_name").isNotNull())
+def bi_top_products(star: Star, k: int = 10, date_range: tuple[dt.date | None, dt.date | None] | None = None) -> DataFrame:
+    per_name = star.query(["product.product_name"], [NET_SALES, LINE_COUNT], date_range=date_range).filter(
+        F.col("product_name").isNotNull()
+    )
     ranked = top_k(per_name, [F.col("net_amount").desc(), F.col("product_name").asc()], k)
     return ranked.select("rank", "product_name", F.col("net_amount").cast(dec(38, 6)).alias("net_amount"), "line_count")
 
@@ -178,9 +180,9 @@ def bi_region_quarter(star: Star) -> DataFrame:
     )
 
 
-def bi_region_category(star: Star) -> DataFrame:
+def bi_region_category(star: Star, date_range: tuple[dt.date | None, dt.date | None] | None = None) -> DataFrame:
     """Net sales by region group and category, long form (one row per cell)."""
-    return star.query(["territory.region_group", "product.category_name"], [NET_SALES, LINE_COUNT]).select(
+    return star.query(["territory.region_group", "product.category_name"], [NET_SALES, LINE_COUNT], date_range=date_range).select(
         "region_group", "category_name", F.col("net_amount").cast(dec(38, 6)).alias("net_amount"), "line_count"
     )
 

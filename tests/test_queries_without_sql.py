@@ -138,3 +138,20 @@ def test_star_query_totals_add_up(spark, folder):
     cell = star.bi_region_category(s).filter("region_group = 'Europe' AND category_name = 'Cycles'").first()
     rows = star.bi_drill_through(s, "Europe", "Cycles").agg(F.sum("net_amount"), F.count(F.lit(1))).first()
     assert cell is None or (rows[0] == cell.net_amount and rows[1] == cell.line_count)
+
+
+def test_one_date_range_filters_every_card(spark, folder):
+    import datetime as dt
+
+    from spokehouse.plans import star
+
+    s = star.Star.from_sources(Sources(spark, folder))
+    rng = (dt.date(2023, 1, 1), dt.date(2024, 1, 1))
+    totals = [
+        star.bi_revenue_by_customer_type(s, rng).agg(F.sum("net_amount")).first()[0],
+        star.bi_revenue_by_month(s, rng).agg(F.sum("net_amount")).first()[0],
+        star.bi_region_category(s, rng).agg(F.sum("net_amount")).first()[0],
+    ]
+    months = {r.month_start.year for r in star.bi_revenue_by_month(s, rng).collect()}
+    assert len(set(totals)) == 1 and months == {2023}
+    assert totals[0] < star.bi_revenue_by_customer_type(s).agg(F.sum("net_amount")).first()[0]
