@@ -358,3 +358,18 @@ def fn_nested(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array("sub_total", "tax_amt", "freight").alias("amounts"),
         F.struct("customer_id", "territory_id", "sales_person_id").alias("keys"),
     )
+
+
+def fn_current_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current order's age in days on the query's own date, with the query time (one clock per query)."""
+    o = _orders(spark, source_dir)
+    return o.select(
+        "sales_order_id", "order_day",
+        F.datediff(F.current_date(), F.col("order_day")).alias("days_since_order"),
+        F.current_timestamp().alias("queried_at"),
+    )
+
+
+def fn_uuid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current order tagged with a random identifier, e.g. for an export batch."""
+    return _orders(spark, source_dir).select("sales_order_id", F.expr("uuid()").alias("export_id"))

@@ -11,8 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-# CSV options for RFC 4180 files: quotes are escaped by doubling, fields may span lines.
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true"}
+# Text timestamps keep all six fractional digits; Spark's default text format stops at milliseconds.
+TIMESTAMP_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+# CSV options for RFC 4180 files: quotes are escaped by doubling, fields may span lines, and
+# leading or trailing blanks are data (Spark's writer would trim them by default).
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    **TIMESTAMP_OPTIONS,
+}
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",") -> DataFrame:
@@ -27,7 +42,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def scan_json(spark: SparkSession, path: str, schema: StructType | str | None = None, array_file: bool = False) -> DataFrame:
     """Read JSON lines, or whole files holding one JSON array when ``array_file``."""
-    reader = spark.read.option("multiLine", "true" if array_file else "false")
+    reader = spark.read.options(**TIMESTAMP_OPTIONS).option("multiLine", "true" if array_file else "false")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -111,7 +126,7 @@ def sink_parquet(df: DataFrame, path: str) -> None:
 
 def sink_json(df: DataFrame, path: str) -> None:
     """JSON lines, one object per row; NULL fields are omitted."""
-    df.write.mode("errorifexists").json(path)
+    df.write.mode("errorifexists").options(**TIMESTAMP_OPTIONS).json(path)
 
 
 def sink_json_array(df: DataFrame, path: str, files: int = 1) -> None:
@@ -122,7 +137,7 @@ def sink_json_array(df: DataFrame, path: str, files: int = 1) -> None:
     the single line of that partition's file (no shuffle follows, so no file
     receives two arrays). A task holds one partition's text, never the whole table.
     """
-    rows = df.repartition(files).select(F.to_json(F.struct(*df.columns)).alias("value"))
+    rows = df.repartition(files).select(F.to_json(F.struct(*df.columns), TIMESTAMP_OPTIONS).alias("value"))
 
     def one_array(batches):
         parts: list[str] = []
@@ -162,6 +177,6 @@ def export_and_verify(spark: SparkSession, df: DataFrame, folder: str) -> DataFr
     back = spark.read.schema(schema).parquet(f"{folder}/parquet")
     report.append(("parquet", written, back.count(), _same_bag(df, back)))
     sink_json(df, f"{folder}/json")
-    back = spark.read.schema(schema).json(f"{folder}/json")
+    back = spark.read.options(**TIMESTAMP_OPTIONS).schema(schema).json(f"{folder}/json")
     report.append(("json", written, back.count(), _same_bag(df, back)))
     return spark.createDataFrame(report, "format string, rows_written bigint, rows_read_back bigint, same_rows boolean")

@@ -155,3 +155,23 @@ def test_one_date_range_filters_every_card(spark, folder):
     months = {r.month_start.year for r in star.bi_revenue_by_month(s, rng).collect()}
     assert len(set(totals)) == 1 and months == {2023}
     assert totals[0] < star.bi_revenue_by_customer_type(s).agg(F.sum("net_amount")).first()[0]
+
+
+def test_clock_and_random_ids_by_invariant(spark, folder, orders_pd):
+    import datetime as dt
+    import re
+
+    from spokehouse.plans.operations import fn_current_time, fn_uuid
+
+    t = fn_current_time(spark, folder).toPandas()
+    assert len(t) == len(orders_pd) and t.queried_at.nunique() == 1
+    today = dt.date.today()
+    assert ((today - t.order_day).apply(lambda d: d.days) == t.days_since_order).all()
+    ids = fn_uuid(spark, folder).toPandas()
+    assert ids.export_id.is_unique and all(re.fullmatch(r"[0-9a-f-]{36}", x) for x in ids.export_id)
+
+
+def test_export_keeps_microseconds_and_blanks(spark, data_root):
+    # the order headers carry microsecond timestamps and comments with leading or trailing blanks
+    report = {r.format: r.same_rows for r in jobs.mart_export(spark, os.path.join(data_root, "odd")).collect()}
+    assert report == {"csv": True, "parquet": True, "json": True}
