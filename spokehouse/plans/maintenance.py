@@ -154,8 +154,8 @@ def write_with_constraints(
         combined = existing.unionByName(incoming)
     else:
         combined = incoming
-    report = constraint_violations(combined, constraints).cache()
-    refused = report.filter(F.col("violations") > 0).limit(1).count() > 0
-    if not refused:
+    # one row per constraint: small enough to hold on the driver while deciding
+    counts = constraint_violations(combined, constraints).collect()
+    if all(r["violations"] == 0 for r in counts):
         warehouse.write(combined, name, layer)
-    return report
+    return warehouse.spark.createDataFrame(counts, "constraint_name string, violations bigint")
