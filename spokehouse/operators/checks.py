@@ -80,6 +80,25 @@ def check_fact_subtotal(order_headers: DataFrame, fact: DataFrame, tol: float =
     return _reconcile(heads, sums, "fact_subtotal", tol)
 
 
+# Checks that judge each row on its own; several of them on one table can share a scan.
+ROW_KINDS = ("not_null", "accepted_values", "expression", "not_empty_string")
+
+
+def row_failure(kind: str, columns: list[str], argument=None) -> Column:
+    """The condition under which a row fails a row-level check."""
+    if kind == "not_null":
+        return F.col(columns[0]).isNull()
+    if kind == "accepted_values":
+        c = F.col(columns[0])
+        return c.isNotNull() & ~c.isin(*list(argument))
+    if kind == "expression":
+        p = F.expr(argument) if isinstance(argument, str) else argument
+        return ~F.coalesce(p, F.lit(True))
+    if kind == "not_empty_string":
+        return is_blank(columns[0])
+    raise ValueError(f"{kind!r} is not a row-level check")
+
+
 def failing_rows(kind: str, tables: dict[str, DataFrame], table: str, columns: list[str], argument=None) -> DataFrame:
     """Run one check by kind name on ``tables[table]``; ``argument`` is the kind's extra parameter.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.codes import REGION_GROUPS
-from spokehouse.operators.checks import failing_rows
+from spokehouse.operators.checks import ROW_KINDS, failing_rows, row_failure
 from spokehouse.operators.ranking import with_neighbors
 from spokehouse.operators.versions import current_headers, current_lines
 from spokehouse.plans import marts, staging
@@ -97,7 +97,8 @@ def run_checks(
 
     All checks of one call write together: each failing row is kept whole as a
     JSON object beside its check's name, and the rows land in one table, so a
-    list of checks costs one write job, not one per check. Failure counts are
+    list of checks costs one write job, not one per check. Row-level checks on
+    the same table share one scan of it. Failure counts are
     read back from that table; a filter on check_name selects one check's rows.
     """
     names = [c.check_name for c in checks]
@@ -106,9 +107,19 @@ def run_checks(
     if not checks:
         return []
     parts = []
+    row_level: dict[str, list[Check]] = {}
     for c in checks:
+        if c.kind in ROW_KINDS:
+            row_level.setdefault(c.table, []).append(c)
+            continue
         failing = failing_rows(c.kind, tables, c.table, list(c.columns), c.argument)
         parts.append(failing.select(F.lit(c.check_name).alias("check_name"), F.to_json(F.struct(*failing.columns)).alias("failing_row")))
+    for table, listed in row_level.items():
+        # one scan per table: each row carries the names of the row checks it fails
+        df = tables[table]
+        failed = F.array(*[F.when(row_failure(c.kind, list(c.columns), c.argument), F.lit(c.check_name)) for c in listed])
+        tagged = df.select(F.struct(*df.columns).alias("_row"), F.explode(F.filter(failed, lambda n: n.isNotNull())).alias("check_name"))
+        parts.append(tagged.select("check_name", F.to_json("_row").alias("failing_row")))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

@@ -198,3 +198,19 @@ def test_allocated_costs_add_up_to_the_header(spark, src):
     last = got.groupby("sales_order_id").sales_order_detail_id.transform("max") == got.sales_order_detail_id
     exact = [t * lt / tot if tot != 0 else Decimal(0) for t, lt, tot in zip(heads.loc[got.sales_order_id].tax_amt, got.line_total, totals)]
     assert all(abs(a - e) <= Decimal("0.00005") for a, e, is_last in zip(got.allocated_tax, exact, last) if not is_last)
+
+
+def test_fused_row_checks_count_like_separate_ones(spark, data_root, scratch):
+    odd = Sources(spark, os.path.join(data_root, "odd"))
+    tables = {"order_lines": odd.order_lines, "people": odd.people, "products": odd.products}
+    listed = [
+        Check("qty", "expression", "order_lines", (), "order_qty > 0"),
+        Check("price", "expression", "order_lines", (), "unit_price >= 0"),
+        Check("tracking", "not_null", "order_lines", ("carrier_tracking_number",)),
+        Check("first", "not_empty_string", "people", ("first_name",)),
+        Check("colour", "accepted_values", "products", ("color",), ["Black", "Red"]),
+        Check("product_ref", "relationships", "order_lines", ("product_id",), ("products", "product_id")),
+    ]
+    fused = {r.check_name: r.failures for r in loads.quality_report(spark, tables, listed, scratch).collect()}
+    separate = {c.check_name: checks.failing_rows(c.kind, tables, c.table, list(c.columns), c.argument).count() for c in listed}
+    assert fused == separate and fused["tracking"] > 0
