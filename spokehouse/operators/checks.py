@@ -15,10 +15,6 @@ from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.versions import current_headers, current_lines
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col).isNull())
 
