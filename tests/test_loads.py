@@ -32,7 +32,22 @@ def test_incremental_load_equals_full_build_over_growing_inputs(spark, src, scra
         loads.incremental_fact_load(
             spark, lines.filter(F.col("modified_date") <= cut), heads.filter(F.col("modified_date") <= cut), scratch
         )
-    # a run stopped after staging its write publishes nothing; the next run still converges
+    before = _bag(scratch.read("fact_sales_incremental"))
+
+    # a run stopped after writing its new version but before publishing it leaves the target as it was
+    class Stopped(Exception):
+        pass
+
+    def stop(*args, **kwargs):
+        raise Stopped()
+
+    publish = scratch.publish
+    scratch.publish = stop
+    with pytest.raises(Stopped):
+        loads.incremental_fact_load(spark, lines, heads, scratch)
+    scratch.publish = publish
+    assert _bag(scratch.read("fact_sales_incremental")) == before
+    # started again, it converges
     target = loads.incremental_fact_load(spark, lines, heads, scratch)
     full = marts.fact_sales_from_current(
         __import__("spokehouse.operators.versions", fromlist=["x"]).current_lines(lines),
