@@ -6,7 +6,8 @@ table: a batch row replaces the stored row of the same line only when it is
 newer. The merged table is written as a new version and published before the
 batch is acknowledged, and the stream's progress lives in its checkpoint, so a
 stop and restart neither loses nor duplicates rows. Replaying a batch after a
-failure gives the same table, because keeping the newest version is idempotent.
+failure gives the same table, because keeping the newest version is idempotent;
+a batch with nothing newer than the table writes nothing.
 """
 
 from __future__ import annotations
@@ -28,9 +29,20 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_rows(rows, [KEY], [F.col(VERSION).desc()])
 
 
+def has_newer(current: DataFrame, batch: DataFrame) -> bool:
+    """Whether the batch holds a line the table lacks or a later version of a stored line."""
+    stored = current.select(KEY, F.col(VERSION).alias("_stored"))
+    newest = batch.groupBy(KEY).agg(F.max(VERSION).alias(VERSION))
+    candidates = newest.join(stored, KEY, "left")
+    return not candidates.filter(F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored"))).isEmpty()
+
+
 def _upsert_batch(warehouse: Warehouse, name: str, layer: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = warehouse.read(name, layer) if warehouse.exists(name, layer) else None
+        if current is not None and not has_newer(current, batch):
+            # replays and stale late rows change nothing, so no new version is written
+            return
         merged = merge_latest(current, batch)
         warehouse.write(merged, name, layer)
 

@@ -131,11 +131,14 @@ def test_stream_upsert_survives_restart(spark, scratch):
         arrive(b, i)
     # a restart from the same checkpoint picks up only the new files
     final = order_lines_stream_upsert(spark, folder, "order_lines-*", ckpt, scratch)
-    assert sorted((r.sales_order_detail_id, r.order_qty, r.modified_date) for r in final.collect()) == [
-        (1, 3, t(5)),
-        (2, 1, t(1)),
-        (3, 1, t(2)),
-    ]
+    expected = [(1, 3, t(5)), (2, 1, t(1)), (3, 1, t(2))]
+    assert sorted((r.sales_order_detail_id, r.order_qty, r.modified_date) for r in final.collect()) == expected
+    # a late file holding only stale versions changes nothing and publishes no new version
+    versions = scratch.current_path("order_lines_latest", "silver")
+    arrive([row(1, 9, 2), row(2, 1, 1)], 3)
+    again = order_lines_stream_upsert(spark, folder, "order_lines-*", ckpt, scratch)
+    assert scratch.current_path("order_lines_latest", "silver") == versions
+    assert sorted((r.sales_order_detail_id, r.order_qty, r.modified_date) for r in again.collect()) == expected
 
 
 def test_export_round_trip_with_awkward_text(spark):
