@@ -40,21 +40,19 @@ def _key_stats(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 def bronze_full_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
     """Reload the nine sales tables into the raw layer with declared schemas and a key check.
 
-    Each table is written once to a staged version; the key check then scans only
-    the key columns of the staged copy, and the version is published when the
-    keys are clean or discarded when they are not (the previous copy stays).
+    The key check reads only the key columns of each source (a narrow columnar
+    scan). A table with clean keys is written to a new version and published
+    once the write has succeeded; a table with repeated or NULL keys is not
+    written at all, and its previous copy stays.
     """
     src = Sources(spark, source_dir)
     report = []
     for name in SALES_SCHEMAS:
         df = src.table(name).select(*[F.col(c).cast(t) for c, t in declared_columns(name)])
-        version = warehouse.stage(df, name, "raw")
-        staged = spark.read.parquet(f"{warehouse.table_dir(name, 'raw')}/{version}")
-        stats = _key_stats(staged, SALES_KEYS[name]).first()
+        stats = _key_stats(df.select(*SALES_KEYS[name]), SALES_KEYS[name]).first()
         failed = (stats["duplicate_keys"] + stats["null_keys"]) > 0
-        if failed:
-            warehouse.discard(name, version, "raw")
-        else:
+        if not failed:
+            version = warehouse.stage(df, name, "raw")
             warehouse.publish(name, version, "raw")
         report.append(
             (name, stats["rows_read"], stats["duplicate_keys"], stats["null_keys"], 0 if failed else stats["rows_read"], "failed" if failed else "loaded")
