@@ -174,3 +174,17 @@ def test_export_keeps_microseconds_and_blanks(spark, data_root):
     # the order headers carry microsecond timestamps and comments with leading or trailing blanks
     report = {r.format: r.same_rows for r in jobs.mart_export(spark, os.path.join(data_root, "odd")).collect()}
     assert report == {"csv": True, "parquet": True, "json": True}
+
+
+def test_analyses_on_no_orders(spark):
+    from spokehouse.sources.raw import SCHEMAS
+
+    heads = spark.createDataFrame([], SCHEMAS["order_headers"])
+    assert analytics.basket_stats(heads).collect()[0].asDict() == {
+        "avg_basket": None, "median_basket": None, "min_basket": None, "max_basket": None
+    }
+    assert analytics.weekday_box_stats(heads).count() == 0 and analytics.rfm_segmentation(heads).count() == 0
+    assert analytics.order_value_histogram(heads).count() == 0
+    assert {(r.segment, r.customers, r.revenue) for r in analytics.pareto_split(heads).collect()} == {
+        ("Top 20%", 0, None), ("Bottom 80%", 0, None)
+    }
