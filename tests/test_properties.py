@@ -36,3 +36,20 @@ def test_quantiles_equal_numpy(spark, rows):
     for g in {g for g, _ in rows}:
         vals = np.array([float(v) for gg, v in rows if gg == g])
         assert got[g] == pytest.approx(tuple(np.quantile(vals, [0.1, 0.5, 0.9], method="linear")))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(min_value=0, max_value=3), st.integers(min_value=0, max_value=10_000)), min_size=1, max_size=300, unique=True),
+    st.integers(min_value=1, max_value=12),
+)
+def test_neighbors_equal_lag_lead(spark, rows, partitions):
+    from pyspark.sql import Window
+
+    from spokehouse.operators.ranking import with_neighbors
+
+    df = spark.createDataFrame(rows, "k int, t int")
+    got = with_neighbors(df, ["k"], "t", [], partitions=partitions).select("k", "t", F.col("_prev.t").alias("p"), F.col("_next.t").alias("n"))
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.lag("t").over(w).alias("p"), F.lead("t").over(w).alias("n"))
+    assert sorted(got.collect()) == sorted(want.collect())
