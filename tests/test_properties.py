@@ -53,3 +53,20 @@ def test_neighbors_equal_lag_lead(spark, rows, partitions):
     w = Window.partitionBy("k").orderBy("t")
     want = df.select("k", "t", F.lag("t").over(w).alias("p"), F.lead("t").over(w).alias("n"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-5, max_value=5)), min_size=1, max_size=300), st.integers(min_value=1, max_value=12))
+def test_positions_and_ranks_equal_spark_windows(spark, values, partitions):
+    from pyspark.sql import Window
+
+    from spokehouse.operators.ranking import with_position, with_rank
+
+    df = spark.createDataFrame(list(enumerate(values)), "id int, v int")
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    got = with_position(df, order, name="pos", partitions=partitions).select("id", "pos")
+    want = df.select("id", F.row_number().over(Window.orderBy(*order)).alias("pos"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    ranks = with_rank(df, "v", name="r").select("id", "r")
+    want_ranks = df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("r"))
+    assert sorted(ranks.collect()) == sorted(want_ranks.collect())
