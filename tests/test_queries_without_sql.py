@@ -188,3 +188,17 @@ def test_analyses_on_no_orders(spark):
     assert {(r.segment, r.customers, r.revenue) for r in analytics.pareto_split(heads).collect()} == {
         ("Top 20%", 0, None), ("Bottom 80%", 0, None)
     }
+
+
+def test_large_samples_pick_the_same_rows_as_small_ones(spark, folder, monkeypatch):
+    from spokehouse.operators import ranking
+
+    heads = current_headers(Sources(spark, folder).order_headers)
+    by_heap = {r.sales_order_id for r in relational.sample_rows(heads, "sales_order_id", 500, 5).collect()}
+    monkeypatch.setattr(relational, "_HEAP_SAMPLE_ROWS", 10)
+    monkeypatch.setattr(ranking, "TOP_K_HEAP_ROWS", 10)
+    by_sort = {r.sales_order_id for r in relational.sample_rows(heads, "sales_order_id", 500, 5).collect()}
+    assert len(by_heap) == 500 and by_heap == by_sort
+    ranked = ranking.top_k(heads, [F.col("total_due").desc(), F.col("sales_order_id").asc()], 50).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, 51))
+    assert [r.sales_order_id for r in ranked] == [r.sales_order_id for r in heads.orderBy(F.col("total_due").desc(), "sales_order_id").limit(50).collect()]
