@@ -202,3 +202,11 @@ def test_large_samples_pick_the_same_rows_as_small_ones(spark, folder, monkeypat
     ranked = ranking.top_k(heads, [F.col("total_due").desc(), F.col("sales_order_id").asc()], 50).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(1, 51))
     assert [r.sales_order_id for r in ranked] == [r.sales_order_id for r in heads.orderBy(F.col("total_due").desc(), "sales_order_id").limit(50).collect()]
+
+
+def test_deep_pages_equal_shallow_ones(spark, folder, monkeypatch):
+    heads = Sources(spark, folder).order_headers
+    shallow = relational.order_page(heads, 50, 100).collect()
+    monkeypatch.setattr(relational, "_SHALLOW_PAGE_ROWS", 10)
+    deep = relational.order_page(heads, 50, 100).collect()
+    assert sorted(shallow) == sorted(deep) and sorted(r.position for r in deep) == list(range(101, 151))
