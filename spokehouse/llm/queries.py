@@ -31,3 +31,12 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
     found = near_duplicates(_read(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, how many of their words, and of which items."""
+    from spokehouse.llm.decontamination import find_items
+
+    found = find_items(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
+    n_items = F.size("items").cast("long").alias("n_items")
+    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
