@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.llm.skew import join_fresh
+
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace the links a-b by one link from each node to the smallest node it is connected with."""
@@ -38,9 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
         lowest = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
-        larger = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
+        larger = join_fresh(both, lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
         lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
-        smaller = larger.join(lowest, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        smaller = join_fresh(larger, lowest, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         links = smaller.union(lowest).distinct().checkpoint()
         now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first()
         if now == before:

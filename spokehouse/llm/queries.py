@@ -40,3 +40,19 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     found = find_items(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
     n_items = F.size("items").cast("long").alias("n_items")
     return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages of three lines or more that an earlier document or line has."""
+    from spokehouse.llm.line_dedup import remove_repeated_passages
+
+    return remove_repeated_passages(_read(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's counts and whether it reads like ordinary text of its language."""
+    from spokehouse.llm.quality_rules import judge
+
+    found = judge(_read(spark, source_dir, "documents"))
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select(*counts, "base_failed", "kept", "class_distance", "word_distance")

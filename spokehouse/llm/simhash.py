@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.components import connected_components, spanning_links
+from spokehouse.llm.skew import join_fresh
 
 SEED = 42
 BLOCK_BITS = 16
@@ -125,5 +126,5 @@ def near_duplicates(docs: DataFrame, max_bits: int = 3, shingle: int = 3, key: s
     roots = connected_components(sent.repartition(tasks, "block", "key").mapInArrow(meet, "a long, b long"))
     rooted = prints.join(roots.select(F.col("node").alias("print"), "root"), "print", "left").select("print", "first", F.coalesce("root", "print").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("print", "component_id")
+    named = join_fresh(rooted, smallest, "root").select("print", "component_id")
     return marked.join(named, "print").select(F.col("key").alias(key), F.col("print").alias("fingerprint"), "component_id")
