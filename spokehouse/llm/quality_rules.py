@@ -31,17 +31,16 @@ MAX_REPEATED_PERCENT = 50
 # Distances over these reject. Histograms of fewer characters or words say too little and reject nothing.
 MAX_CLASS_DISTANCE = 0.25
 MIN_CLASS_CHARS = 200
-MAX_WORD_DISTANCE = 0.4
+MAX_WORD_DISTANCE = 0.24
 MIN_COMPARED_WORDS = 100
 
 
 def _repeated_words() -> Column:
     """Words in three-word windows that the text has twice or more. Reads the array columns words and triples."""
     placed = F.array_sort(F.transform("triples", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    # Equal windows lie side by side; each run of them is marked by comparing neighbours.
-    state = F.struct(F.lit(None).cast("struct<h:bigint,i:int>").alias("before"), F.lit(False).alias("same"))
-    del state
-    pairs = F.arrays_zip(placed.alias("own"), F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), placed).alias("before"), F.slice(placed, 2, F.size("triples")).alias("after"))
+    # Equal windows lie side by side now, so each is compared with its neighbours.
+    none = F.array(F.lit(None).cast("struct<h:bigint,i:int>"))
+    pairs = F.arrays_zip(placed.alias("own"), F.concat(none, placed).alias("before"), F.slice(placed, 2, F.size("triples")).alias("after"))
     twice = F.filter(pairs, lambda x: x.own.isNotNull() & (F.coalesce(x.own.h == x.before.h, F.lit(False)) | F.coalesce(x.own.h == x.after.h, F.lit(False))))
     at = F.array_sort(F.transform(twice, lambda x: x.own.i))
     covered = F.aggregate(

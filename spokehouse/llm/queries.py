@@ -56,3 +56,28 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     found = judge(_read(spark, source_dir, "documents"))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return found.select(*counts, "base_failed", "kept", "class_distance", "word_distance")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    from spokehouse.llm import language_id
+
+    documents = _read(spark, source_dir, "documents").withColumn("held_out", _fold("doc_id", 4) == 2)
+    model = language_id.fit(documents.filter("not held_out"))
+    found = documents.select("doc_id", "held_out", language_id.detect(model, F.col("text")).alias("d"))
+    return found.select("doc_id", "held_out", F.col("d.lang").alias("lang_pred"), "d.score", "d.spans")
+
+
+# Score from which a document counts as good.
+GOOD = 0.7
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from three quarters of the labelled ones."""
+    from spokehouse.llm import quality_classifier
+
+    documents = _read(spark, source_dir, "documents").select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), quality_classifier.describe(F.col("text")).alias("statistics")).checkpoint()
+    labels = _read(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.fit(documents.filter("not held_out").join(labels, "doc_id"))
+    scored = documents.select("doc_id", "held_out", quality_classifier.score(model, F.col("statistics")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -70,6 +70,15 @@ def buffers(texts: Sequence[bytes | None], limit: int = BUFFER_BYTES) -> Iterato
         yield start, len(texts)
 
 
+def hash_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, the same for either case of A-Z."""
+    size = 1 << max(21, len(data).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * _powers(size, _MULTIPLIER)[: len(data)], out=sums[1:])
+    back = _powers(size, pow(_MULTIPLIER, -1, 1 << 64))
+    return mix((sums[end] - sums[begin]) * back[begin])
+
+
 class WordBuffer:
     """The words of some texts: ``begin`` and ``end`` bytes in ``data``; text ``i`` has words ``first[i]:first[i + 1]``."""
 
@@ -87,11 +96,7 @@ class WordBuffer:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word, the same for either case of A-Z."""
-        size = 1 << max(21, (len(self.data)).bit_length())
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_CODES[self.data] * _powers(size, _MULTIPLIER)[: len(self.data)], out=sums[1:])
-        back = _powers(size, pow(_MULTIPLIER, -1, 1 << 64))
-        return mix((sums[self.end] - sums[self.begin]) * back[self.begin])
+        return hash_spans(self.data, self.begin, self.end)
 
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
