@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.llm.shared_files import new_folder
+
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
@@ -81,3 +85,41 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = quality_classifier.fit(documents.filter("not held_out").join(labels, "doc_id"))
     scored = documents.select("doc_id", "held_out", quality_classifier.score(model, F.col("statistics")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+# The vocabulary whose ids are stored and packed, in the folder that TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token ids of all documents, written to binary files and read back."""
+    from spokehouse.llm.token_store import read_tokens, write_tokens
+
+    files = write_tokens(_read(spark, source_dir, "documents"), new_folder(spark, "tokens"), _tokenizer(), end_id=1)
+    return read_tokens(spark, files)
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents, cut where they must be and packed into sequences of 2,048 tokens."""
+    return pack_documents(_read(spark, source_dir, "documents"))
+
+
+def pack_documents(documents: DataFrame) -> DataFrame:
+    from spokehouse.llm.packing import cut_documents, pack
+
+    return pack(cut_documents(documents, _tokenizer(), 0, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages, written to WARC archives, repeated payloads once, and read back."""
+    from spokehouse.llm.warc import read_archives, write_archives
+
+    folder = new_folder(spark, "warc")
+    write_archives(_read(spark, source_dir, "pages"), folder)
+    found = read_archives(spark, folder, with_payload=False)
+    return found.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

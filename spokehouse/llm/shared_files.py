@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from spokehouse.sources.warehouse import shared_dir
@@ -33,3 +37,22 @@ def save_array(path: str, values: np.ndarray) -> None:
     with open(part, "wb") as f:
         np.save(f, values)
     os.replace(part, path)
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI (local, HDFS or an object store) and the path in it."""
+    parts = urlparse(uri)
+    if parts.scheme in ("", "file"):
+        return fs.LocalFileSystem(), unquote(parts.path)
+    return fs.FileSystem.from_uri(uri)
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A file to write that appears under its name once it's complete, so a repeated task replaces it with its like."""
+    store, path = file_system(uri)
+    store.create_dir(os.path.dirname(path), recursive=True)
+    part = f"{path}.{uuid.uuid4().hex}.part"
+    with store.open_output_stream(part) as f:
+        yield f
+    store.move(part, path)

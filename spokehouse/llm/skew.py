@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 
 def join_fresh(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a long column, dealing both sides out anew.
+    """Join on a column (whole numbers or strings), dealing both sides out anew.
 
     A grouped table hands its partitions on to a join by the same key, and adaptive execution splits
     a hot partition only if both sides come straight from a shuffle made for the join. Joining on the
-    key's complement brings that shuffle about.
+    key in another form brings that shuffle about.
     """
 
     def turned(df: DataFrame) -> DataFrame:
-        return df.withColumn("_turned", F.bitwise_not(df[key]))
+        text = df.schema[key].dataType.simpleString() == "string"
+        return df.withColumn("_turned", F.concat(F.lit("="), df[key]) if text else F.bitwise_not(df[key]))
 
     return turned(left).join(turned(right).drop(key), "_turned", how).drop("_turned")
 
