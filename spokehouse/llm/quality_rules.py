@@ -23,8 +23,8 @@ COMMON_WORDS = {
 OTHER = "other"  # all other languages together, and texts without one
 
 SYMBOLS = "#*$%&|<>"
-# Character classes; what falls in none is one more.
-CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "space": r"\s", "mark": r"[.,;:!?'\"()\-]", "symbol": r"[#*$%&|<>]"}
+MARKS = ".,;:!?'\"()-"
+N_CLASSES = 6  # upper case, digits, white space, marks, symbols, and all else
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -52,11 +52,16 @@ def _repeated_words() -> Column:
     return F.when(F.size(F.array_distinct("triples")) < F.size("triples"), covered).otherwise(0)
 
 
+def _count(text: Column, part: str) -> Column:
+    """How often a text has a part, by how much shorter it is without."""
+    return F.floor((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit("")))) / len(part.encode()))
+
+
 def _common_words(language: Column, padded: Column) -> Column:
     """How often the text has each common word of its language, and all its other words. Spaces around each word are its own."""
 
     def count(word: str) -> Column:
-        return ((F.length(padded) - F.length(F.replace(padded, F.lit(f" {word} "), F.lit("")))) / (len(word) + 2)).cast("long")
+        return _count(padded, f" {word} ")
 
     return reduce(lambda other, item: F.when(language == item[0], F.array(*map(count, item[1]))).otherwise(other), COMMON_WORDS.items(), F.array().cast("array<bigint>"))
 
@@ -89,11 +94,13 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
         "text",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.concat(F.lit(" "), F.array_join("words", "  "), F.lit(" ")).alias("padded"),
+        F.lower(F.concat(F.lit(" "), F.array_join("words", "  "), F.lit(" "))).alias("padded"),
         lines.alias("lines"),
         F.transform(F.slice("words", 1, F.greatest(F.lit(0), F.size("words") - 2)), triple).alias("triples"),
     )
-    classes = [F.regexp_count("text", F.lit(c)).cast("long") for c in CLASSES.values()]
+    many = lambda characters: sum((_count(F.col("text"), c) for c in characters), F.lit(0).cast("long"))
+    rare = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
+    classes = [rare(r"\p{Lu}"), rare(r"\p{Nd}"), F.length("text") - F.col("word_chars"), many(MARKS), many(SYMBOLS)]
     counted = read.select(
         "key",
         "language",
@@ -103,18 +110,18 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
         _repeated_words().cast("long").alias("n_repeat_words"),
         F.length("text").cast("long").alias("chars"),
         F.array(*classes).alias("classes"),
-        _common_words(F.col("language"), F.lower("padded")).alias("common"),
+        _common_words(F.col("language"), F.col("padded")).alias("common"),
     )
     rest = lambda counts, total: F.concat(counts, F.array(F.greatest(F.lit(0), total - F.aggregate(counts, F.lit(0).cast("long"), lambda s, v: s + v)).cast("long")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    counted = counted.select("*", F.element_at("classes", len(CLASSES)).alias("n_symbols"), failed.alias("base_failed")).withColumn("classes", rest("classes", F.col("chars"))).withColumn("common", rest("common", F.col("n_words"))).checkpoint()
+    counted = counted.select("*", F.element_at("classes", N_CLASSES - 1).alias("n_symbols"), failed.alias("base_failed")).withColumn("classes", rest("classes", F.col("chars"))).withColumn("common", rest("common", F.col("n_words"))).checkpoint()
 
     def mean(column: str, size: int) -> Column:
         """Sums over texts of their shares, so that each text weighs alike."""
         return F.array(*(F.sum(F.get(column, F.lit(k)) / F.aggregate(column, F.lit(0.0), lambda s, v: s + v)) for k in range(size)))
 
     n_common = 1 + max(map(len, COMMON_WORDS.values()))
-    own = counted.where("not base_failed").groupBy("language").agg(mean("classes", len(CLASSES) + 1).alias("usual_classes"), mean("common", n_common).alias("usual_common"))
+    own = counted.where("not base_failed").groupBy("language").agg(mean("classes", N_CLASSES).alias("usual_classes"), mean("common", n_common).alias("usual_common"))
     compared = counted.join(F.broadcast(own), "language", "left")  # a row per language of COMMON_WORDS and one for OTHER at most
     compared = compared.withColumns({
         "class_distance": F.when(F.col("chars") >= MIN_CLASS_CHARS, _distance(F.col("classes"), F.col("usual_classes"))),
