@@ -91,10 +91,13 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
-    """Discounts of counts 0, 1, 2 and 3 or more, from how many keys were counted once to four times."""
+    """Discounts of counts 0, 1, 2 and 3 or more, from how many keys were counted once to four times.
+
+    Small or odd corpora can ask for none at all; a tenth is always kept for what was never seen.
+    """
     n1, n2, n3, n4 = (max(float(x), 0.5) for x in n)
     y = n1 / (n1 + 2 * n2)
-    return np.array([0.0, *(min(max(k - (k + 1) * y * b / a, 0.0), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))])
+    return np.array([0.0, *(min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))])
 
 
 def _spectrum(counts: np.ndarray) -> list[int]:

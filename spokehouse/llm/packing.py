@@ -21,6 +21,9 @@ from spokehouse.llm.words import buffers
 # Pieces that one task packs.
 GROUP_PIECES = 50_000
 
+# Sequences that exchange pieces in a pass of the local search.
+SEARCHED = 64
+
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -62,32 +65,28 @@ def _better(full: list[int], room: int, thin: list[int], lengths: list[int]) ->
 
 
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Move pieces to fuller bins, or exchange one or two for one, until no bin more can be emptied.
+    """Move pieces to fuller bins, or exchange one or two for one, until bins are empty.
 
-    Each step makes the sum of squared fills larger, so it ends; it stops early when no fewer bins could hold the pieces.
+    The ``SEARCHED`` emptiest bins take part in each pass. Every step makes the sum of squared fills larger, so this
+    ends: when no step is left, or when no fewer bins could hold the pieces.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
-    least = -(-sum(fill) // capacity)
-    order = sorted(range(len(bins)), key=fill.__getitem__)
-    n = len(bins)
-    for thin in order:
-        if n <= least:
-            break
-        moved = True
-        while bins[thin] and moved:
-            moved = False
-            for k in order:
-                if k != thin and bins[k] and fill[thin] <= fill[k] < capacity and (step := _better(bins[k], capacity - fill[k], bins[thin], lengths)):
+    least, left = -(-sum(fill) // capacity), len(bins)
+    moved = True
+    while moved and left > least:
+        moved = False
+        part = sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=fill.__getitem__)[:SEARCHED]
+        for thin in part:
+            for k in reversed(part):
+                if k == thin or not fill[thin] or not fill[thin] <= fill[k] < capacity:
+                    continue
+                if step := _better(bins[k], capacity - fill[k], bins[thin], lengths):
                     given, taken = step
                     bins[k] = [i for i in bins[k] if i not in taken] + given
                     bins[thin] = [i for i in bins[thin] if i not in given] + taken
                     change = sum(lengths[i] for i in given) - sum(lengths[i] for i in taken)
                     fill[k], fill[thin], moved = fill[k] + change, fill[thin] - change, True
-                    if not bins[thin]:
-                        break
-        if bins[thin]:
-            break
-        n -= 1
+                    left -= not bins[thin]
     return [b for b in bins if b]
 
 

@@ -54,6 +54,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, key: str
     others refer to it; rows that repeat that id hold it too. A NULL payload counts as an empty one. A page
     without an id holds its own payload, if no page with an id has the same. Other columns are not read.
     """
+    store, path = file_system(folder)
+    store.create_dir(path, recursive=True)  # also for an empty table
     body = F.encode(F.coalesce(payload, F.lit("")), "utf-8")
     read = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), body.alias("body"), F.sha1(body).alias("digest"))
     shared = read.where(F.length("body") >= least_bytes).groupBy("digest").agg(F.max("key").alias("kept"), F.count("*").alias("n")).where("n > 1").select("digest", "kept")
