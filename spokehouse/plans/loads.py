@@ -272,7 +272,8 @@ def incremental_fact_load(spark: SparkSession, order_lines: DataFrame, order_hea
 
     The watermark is the target's largest source_modified_at. Orders with a line
     or header version modified after it are affected; their lines' current
-    versions are recomputed against current headers. Target rows of the affected
+    versions are recomputed against the current headers of the orders they are
+    now in, which a moved line's old order is not. Target rows of the affected
     lines are replaced and new ones appended, and the result is published as a
     new version, so a run stopped midway leaves the previous target current.
     """
@@ -287,7 +288,7 @@ def incremental_fact_load(spark: SparkSession, order_lines: DataFrame, order_hea
     affected_details = order_lines.join(affected, "sales_order_id", "left_semi").select("sales_order_detail_id").distinct()
     versions = order_lines.join(affected_details, "sales_order_detail_id", "left_semi")
     lines = current_lines(versions)
-    heads = current_headers(order_headers.join(affected, "sales_order_id", "left_semi"))
+    heads = current_headers(order_headers.join(lines.select("sales_order_id").distinct(), "sales_order_id", "left_semi"))
     fresh = marts.fact_sales_from_current(lines, heads, with_modified=True)
     if target is None:
         new_target = fresh

@@ -29,12 +29,13 @@ def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scan_glob(spark: SparkSession, source_dir: str, pattern: str = "order_*.parquet") -> DataFrame:
-    """Row counts of every Parquet file in the folder whose name matches a glob, from one scan.
+    """Row counts of every Parquet table in the folder whose name matches a glob, from one scan.
 
-    Files matched by the glob may differ in schema, so only their file names
+    A table is a file or a folder of files. Tables matched by the glob may differ in schema, so only their paths
     (from the scan's metadata column) are read.
     """
-    rows = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).select(F.col("_metadata.file_name").alias("file_name"))
+    table = F.regexp_extract("_metadata.file_path", r"^.*?/([^/]+\.parquet)(/.*)?$", 1)
+    rows = spark.read.parquet(f"{source_dir}/{pattern}").select(table.alias("file_name"))
     return rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -173,7 +174,7 @@ def join_semi_in(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_semi_exists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products for which at least one line exists (EXISTS, any line version)."""
     s = Sources(spark, source_dir)
-    return s.products.join(s.order_lines.select("product_id"), "product_id", "left_semi").select("product_id", "name")
+    return s.products.join(s.order_lines.select("product_id").distinct(), "product_id", "left_semi").select("product_id", "name")
 
 
 # ---------------------------------------------------------------- aggregates

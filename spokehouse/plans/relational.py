@@ -36,40 +36,50 @@ def account_version_at_order(order_headers: DataFrame, customer_accounts: DataFr
     return joined.select("sales_order_id", "customer_id", "order_date", "territory_id", "account_modified_at", "order_territory_id")
 
 
-def walk_tree(nodes: DataFrame, root_types: list[str], max_depth: int = 100, separator: str = " > ") -> DataFrame:
+def walk_tree(nodes: DataFrame, root_types: list[str], separator: str = " > ") -> DataFrame:
     """Walk parent pointers down from the roots, level by level.
 
     ``nodes`` has node_type, node_id, parent_type, parent_id, name. Roots are the
     nodes of ``root_types`` (level 1); a node is reached when its parent was
     reached on the level before. Each level is one join of the new frontier with
     the nodes, so the number of Spark jobs is the depth of the tree, never the
-    number of nodes. Returns node_type, node_id, parent_id, level, path.
+    number of nodes; each level is checkpointed, so deep trees don't nest plans.
+    A node that is its own ancestor raises ValueError. Returns node_type,
+    node_id, parent_id, level, path.
     """
+    own = F.concat_ws(":", "node_type", "node_id")
     frontier = nodes.filter(F.col("node_type").isin(*root_types)).select(
         "node_type", "node_id", F.lit(None).cast(nodes.schema["node_id"].dataType).alias("parent_id"),
         F.lit(1).alias("level"), F.col("name").cast("string").alias("path"),
+        F.array(own).alias("_line"),
     )
     levels = [frontier]
     children = nodes.filter(F.col("parent_id").isNotNull())
-    for depth in range(2, max_depth + 1):
+    while True:
         step = children.alias("c").join(
-            frontier.select(F.col("node_type").alias("_pt"), F.col("node_id").alias("_pid"), F.col("path").alias("_ppath")),
+            frontier.select(F.col("node_type").alias("_pt"), F.col("node_id").alias("_pid"), F.col("path").alias("_ppath"), F.col("_line").alias("_pline")),
             (F.col("c.parent_type") == F.col("_pt")) & (F.col("c.parent_id") == F.col("_pid")),
         ).select(
             F.col("c.node_type").alias("node_type"),
             F.col("c.node_id").alias("node_id"),
             F.col("c.parent_id").alias("parent_id"),
-            F.lit(depth).alias("level"),
+            F.lit(len(levels) + 1).alias("level"),
             F.concat(F.col("_ppath"), F.lit(separator), F.coalesce(F.col("c.name").cast("string"), F.lit(""))).alias("path"),
+            "_pline",
         )
-        if step.isEmpty():
+        step = step.withColumn("_loops", F.array_contains("_pline", own)).withColumn("_line", F.concat("_pline", F.array(own))).drop("_pline").checkpoint()
+        reached, loops = step.agg(F.count(F.lit(1)), F.max("_loops")).first()
+        if loops:
+            raise ValueError("the tree has a node that is its own ancestor")
+        step = step.drop("_loops")
+        if not reached:
             break
         frontier = step
         levels.append(step)
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    return out
+    return out.drop("_line")
 
 
 def catalog_nodes(categories: DataFrame, subcategories: DataFrame, products: DataFrame) -> DataFrame:
@@ -91,7 +101,7 @@ def catalog_nodes(categories: DataFrame, subcategories: DataFrame, products: Dat
 
 def catalog_hierarchy_walk(categories: DataFrame, subcategories: DataFrame, products: DataFrame) -> DataFrame:
     nodes = catalog_nodes(categories, subcategories, products)
-    walked = walk_tree(nodes, ["category"], max_depth=3)
+    walked = walk_tree(nodes, ["category"])
     return walked.select("node_type", F.col("node_id").cast("int"), F.col("parent_id").cast("int"), F.col("level").cast("int"), "path")
 
 

@@ -61,6 +61,7 @@ def order_lines_stream_upsert(
 ) -> DataFrame:
     """Process every file now in ``input_folder`` matching ``pattern`` in micro-batches, then stop.
 
+    What matches may also be a folder of files, as large tables are stored.
     Returns the table.
 
     Running it again later picks up only files that arrived since, from the same checkpoint.
@@ -68,8 +69,7 @@ def order_lines_stream_upsert(
     stream = (
         spark.readStream.schema(SALES_SCHEMAS["order_lines"])
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-        .parquet(input_folder)
+        .parquet(f"{input_folder}/{pattern}")
     )
     query = (
         stream.writeStream.foreachBatch(_upsert_batch(warehouse, name, layer))
