@@ -344,13 +344,16 @@ def dashboard_refresh(spark, source_dir, date_range=None):
     """Rebuild the four dashboard cards from the published star and report each card's rows.
 
     The star is read from the gold layer; when a build left it blocked by a
-    failed test, or it was never built, it is built first. ``date_range``
+    failed test, or it was never built, it is built first. If tests block that
+    build too, the cards stay as they are and an error says so. ``date_range``
     ([from, to) on the order day) filters every card alike.
     """
     wh = warehouse_for(spark, source_dir)
     names = ["fact_sales", "dim_date", "dim_customer", "dim_product", "dim_sales_territory", "dim_sales_person"]
     if loads.build_is_blocked(wh) or not all(wh.exists(n, "gold") for n in names):
         loads.warehouse_build(spark, source_dir, wh)
+        if loads.build_is_blocked(wh):
+            raise RuntimeError("the star failed its tests, so no card was refreshed; quality.build_status lists the failed tests")
     s = star.Star(
         wh.read("fact_sales"),
         {

@@ -184,17 +184,23 @@ def _count_all(frames: dict[str, DataFrame]) -> list[tuple[str, int]]:
     return [(name, int(found[name])) for name in frames]
 
 
-def warehouse_build(spark: SparkSession, source_dir: str, warehouse: Warehouse, parallelism: int = 6) -> DataFrame:
-    """Staging views, then the six gold tables, each tested after it is built.
+# Tables whose rows refer to those of others.
+GOLD_DEPENDS_ON = {"fact_sales": ["dim_date", "dim_customer", "dim_product", "dim_sales_territory", "dim_sales_person"]}
+
+
+def warehouse_build(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse, parallelism: int = 6, checks: dict[str, list[Check]] = GOLD_CHECKS
+) -> DataFrame:
+    """Staging views, then the six gold tables: written, tested, and published if they pass.
 
     Staging views are registered under their names and stay lazy; their row
-    counts come from one job. The gold tables do not depend on each other (keys
-    are hashed), so they are built as concurrent Spark jobs, which keeps a
-    cluster busy while the small dimensions finish early. Each table's tests
-    run on its published copy and save their failing rows; the fact's key
-    tests, which look up the dimensions, run once those exist. A failed
-    blocking test marks the build blocked, which makes the dashboard refresh
-    rebuild before reading the star.
+    counts come from one job. The gold tables do not depend on each other's
+    content (keys are hashed), so they are written as concurrent Spark jobs,
+    which keeps a cluster busy while the small dimensions finish early. Each
+    table's tests run on its unpublished copy and save their failing rows. A
+    table that fails a blocking test is not published, nor is one that refers to
+    it: their previous copies stay current. Row counts are those of the new
+    copies, published or not.
     """
     src = Sources(spark, source_dir)
     views = {}
@@ -212,31 +218,30 @@ def warehouse_build(spark: SparkSession, source_dir: str, warehouse: Warehouse,
         "fact_sales": lambda: marts.fact_sales(src.order_lines, src.order_headers),
     }
 
-    def build_one(name: str) -> tuple[str, DataFrame, int]:
-        table = warehouse.write(gold[name](), name, "gold")
-        return name, table, table.count()
+    def build_one(name: str) -> tuple[str, str, DataFrame, int]:
+        version = warehouse.stage(gold[name](), name, "gold")
+        table = warehouse.read_version(name, version, "gold")
+        return name, version, table, table.count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         built = list(pool.map(build_one, gold))
     written: dict[str, DataFrame] = {"order_headers": src.order_headers}
-    for name, table, n in built:
+    for name, _, table, n in built:
         written[name] = table
         counts.append((name, n))
 
-    def test_one(name: str) -> list[tuple[Check, str]]:
-        declared = GOLD_CHECKS.get(name, [])
-        results = run_checks(warehouse, written, declared, f"{name}_test_failures")
-        by_name = {c.check_name: c for c in declared}
-        return [(by_name[check_name], status) for check_name, _, status in results]
+    def test_one(name: str) -> list[str]:
+        return [check_name for check_name, _, status in run_checks(warehouse, written, checks.get(name, []), f"{name}_test_failures") if status == "fail"]
 
-    failed, blocked = [], False
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for results in pool.map(test_one, gold):
-            for check, status in results:
-                if status == "fail":
-                    failed.append(check.check_name)
-                    blocked = blocked or check.blocking
-    status = spark.createDataFrame([("blocked" if blocked else "ok", ",".join(sorted(failed)))], "status string, failed_checks string")
+        failed = dict(zip(gold, pool.map(test_one, gold), strict=True))
+    stopped = {name for name in gold if any(c.blocking and c.check_name in failed[name] for c in checks.get(name, []))}
+    stopped |= {name for name, needed in GOLD_DEPENDS_ON.items() if stopped.intersection(needed)}
+    for name, version, _, _ in built:
+        if name not in stopped:
+            warehouse.publish(name, version, "gold")
+    failed_checks = ",".join(sorted(c for names in failed.values() for c in names))
+    status = spark.createDataFrame([("blocked" if stopped else "ok", failed_checks)], "status string, failed_checks string")
     warehouse.write(status, "build_status", "quality")
     return spark.createDataFrame(counts, "relation string, row_count bigint")
 

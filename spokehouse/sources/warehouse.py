@@ -108,6 +108,10 @@ class Warehouse:
             raise FileNotFoundError(f"table {layer}.{name} has not been published")
         return self.spark.read.parquet(path)
 
+    def read_version(self, name: str, version: str, layer: str = "gold") -> DataFrame:
+        """One version of the table, published or not."""
+        return self.spark.read.parquet(f"{self.table_dir(name, layer)}/{version}")
+
     def stage(self, df: DataFrame, name: str, layer: str = "gold", partition_by: list[str] | None = None) -> str:
         """Write ``df`` to a new, unpublished version folder and return its name."""
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
@@ -139,7 +143,7 @@ class Warehouse:
         """Write and publish ``df`` as the new version of ``layer.name``; return the published table."""
         version = self.stage(df, name, layer, partition_by)
         self.publish(name, version, layer)
-        return self.spark.read.parquet(f"{self.table_dir(name, layer)}/{version}")
+        return self.read_version(name, version, layer)
 
     def scratch(self, label: str) -> str:
         """A new folder under the root for one run's intermediate files."""

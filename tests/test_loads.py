@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse import jobs
 from spokehouse.operators import checks
 from spokehouse.plans import loads, maintenance, marts
 from spokehouse.plans.loads import Check
@@ -232,3 +233,30 @@ def test_fused_row_checks_count_like_separate_ones(spark, data_root, scratch):
     fused = {r.check_name: r.failures for r in loads.quality_report(spark, tables, listed, scratch).collect()}
     separate = {c.check_name: checks.failing_rows(c.kind, tables, c.table, list(c.columns), c.argument).count() for c in listed}
     assert fused == separate and fused["tracking"] > 0
+
+
+def test_a_failed_blocking_test_keeps_the_previous_tables(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    counts = dict(loads.warehouse_build(spark, folder, scratch).collect())
+    assert not loads.build_is_blocked(scratch)
+    names = ["dim_date", "dim_customer", "dim_product", "dim_sales_territory", "dim_sales_person", "fact_sales"]
+    assert {n: scratch.read(n).count() for n in names} == {n: counts[n] for n in names}
+    before = {n: scratch.current_path(n) for n in names}
+
+    no_product_passes = {"dim_product": [Check("no_products", "expression", "dim_product", (), "product_key IS NULL")]}
+    again = dict(loads.warehouse_build(spark, folder, scratch, checks=no_product_passes).collect())
+    assert again == counts
+    assert loads.build_is_blocked(scratch)
+    assert scratch.read("build_status", "quality").first()["failed_checks"] == "no_products"
+    assert scratch.read("dim_product_test_failures", "quality").count() == counts["dim_product"]
+    same = {n for n in names if scratch.current_path(n) == before[n]}
+    assert same == {"dim_product", "fact_sales"}
+
+
+def test_no_card_is_refreshed_from_a_star_that_fails_its_tests(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "warehouse_for", lambda *_: scratch)
+    monkeypatch.setattr(loads, "build_is_blocked", lambda _: True)
+    monkeypatch.setattr(loads, "warehouse_build", lambda *_: None)
+    with pytest.raises(RuntimeError, match="failed its tests"):
+        jobs.dashboard_refresh(spark, os.path.join(data_root, "sf0.001"))
+    assert not scratch.exists("revenue_by_month", "dashboard")
