@@ -20,12 +20,15 @@ from spokehouse.llm.shared_files import mounted, new_folder, save_array
 from spokehouse.llm.words import WordBuffer, buffers, pack, pack_sorted, sum_by_key, unpack, unpack_sorted
 
 # Tokens counted per bucket of word pairs; a bucket is merged in one task.
-BUCKET_TOKENS = 2 << 20
+BUCKET_TOKENS = 1 << 20
 # Distinct keys a counting task holds before it sends them on.
 HELD_KEYS = 1 << 20
 
-# Figures of 2**20 words make a file.
-FIGURE_BITS = 20
+# Figures of 2**16 words make a file.
+FIGURE_BITS = 16
+
+# Model files that a scoring task keeps mapped.
+OPEN_FILES = 256
 
 _FIGURES = pa.schema({"part": pa.int64(), "ids": pa.binary(), "figures": pa.binary()})
 _SPECTRA = pa.schema({"part": pa.int64(), "spectrum": pa.list_(pa.int64())})
@@ -84,10 +87,22 @@ def _blobs(bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Recor
     )
 
 
-def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = [unpack_sorted(x) for x in table.column("keys").to_pylist()]
-    counts = [unpack(x, np.uint32).astype(np.int64) for x in table.column("counts").to_pylist()]
-    return sum_by_key(np.concatenate(keys), np.concatenate(counts))
+def _merged(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum a bucket's counts batch by batch, so that only its distinct keys are held."""
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in batches:
+        more = [unpack_sorted(x) for x in batch.column("keys").to_pylist()]
+        added = [unpack(x, np.uint32).astype(np.int64) for x in batch.column("counts").to_pylist()]
+        keys, counts = sum_by_key(np.concatenate([keys, *more]), np.concatenate([counts, *added]))
+    return keys, counts
+
+
+def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value with the places that hold it."""
+    order = np.argsort(part, kind="stable")
+    start = np.flatnonzero(np.diff(part[order], prepend=-2))
+    for i, j in zip(start, [*start[1:], len(order)], strict=True):
+        yield int(part[order[i]]), order[i:j]
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
@@ -129,6 +144,8 @@ class PairModel:
 
     def _map(self, name: str) -> np.ndarray:
         if name not in self._open:
+            if len(self._open) >= OPEN_FILES:
+                self._open.clear()
             self._open[name] = np.load(f"{self.folder}/{name}.npy", mmap_mode="r")
         return self._open[name]
 
@@ -156,20 +173,18 @@ class PairModel:
     def word_counts(self, ids: np.ndarray) -> np.ndarray:
         """How often the corpus has each word; zero for id -1."""
         out = np.zeros(len(ids), np.int64)
-        part = np.searchsorted(self.offsets, ids, side="right") - 1
-        for k in np.unique(part[ids >= 0]):
-            mine = np.flatnonzero((part == k) & (ids >= 0))
-            out[mine] = self._map(f"word_counts-{k}")[ids[mine] - self.offsets[k]]
+        for k, mine in _by_part(np.searchsorted(self.offsets, ids, side="right") - 1):
+            if k >= 0:
+                out[mine] = self._map(f"word_counts-{k}")[ids[mine] - self.offsets[k]]
         return out
 
     def figures(self, ids: np.ndarray) -> np.ndarray:
         """Per word: pairs it begins (all, and kinds seen once, twice, more often) and kinds of pairs it ends."""
         out = np.zeros((len(ids), 5), np.int64)
         if self.pair_types:
-            part = ids >> FIGURE_BITS
-            for k in np.unique(part[ids >= 0]):
-                mine = np.flatnonzero(part == k)
-                out[mine] = self._map(f"figures-{k}")[ids[mine] - (k << FIGURE_BITS)]
+            for k, mine in _by_part(ids >> FIGURE_BITS):
+                if k >= 0:
+                    out[mine] = self._map(f"figures-{k}")[ids[mine] - (k << FIGURE_BITS)]
         return out
 
     def pair_keys(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -227,12 +242,12 @@ def _count_words(corpus: DataFrame, text: str, folder: str, word_bits: int) -> P
         for keys, counts in _held(np.unique(_tokens(t)[0], return_counts=True) for t in _texts(batches)):
             yield _blobs((keys >> np.uint64(64 - word_bits)).astype(np.int64), keys, counts)
 
-    def merge(table: pa.Table) -> pa.Table:
-        bucket = table.column("bucket")[0].as_py()
-        keys, counts = _merged(table)
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = key[0].as_py()
+        keys, counts = _merged(batches)
         save_array(f"{folder}/words-{bucket}.npy", keys)
         save_array(f"{folder}/word_counts-{bucket}.npy", counts.astype(np.min_scalar_type(counts.max())))
-        return pa.table({"bucket": [bucket], "words": [len(keys)], "tokens": [int(counts.sum())]})
+        yield pa.record_batch({"bucket": [bucket], "words": [len(keys)], "tokens": [int(counts.sum())]})
 
     parts = corpus.select(text).mapInArrow(count, "bucket long, keys binary, counts binary")
     sizes = np.zeros((1 << word_bits, 2), np.int64)
@@ -271,9 +286,9 @@ def _count_pairs(corpus: DataFrame, text: str, model: PairModel) -> None:
         start = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (bucket[1:] != bucket[:-1])]))
         return _blobs(bucket[start], keys[start], np.diff(start, append=len(keys)))
 
-    def merge(table: pa.Table) -> pa.Table:
-        bucket = table.column("bucket")[0].as_py()
-        keys, counts = _merged(table)
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = key[0].as_py()
+        keys, counts = _merged(batches)
         save_array(f"{model.folder}/pairs-{bucket}.npy", keys)
         save_array(f"{model.folder}/pair_counts-{bucket}.npy", counts.astype(np.min_scalar_type(counts.max())))
         left, right = np.divmod(keys.astype(np.int64), model.width)
@@ -289,17 +304,20 @@ def _count_pairs(corpus: DataFrame, text: str, model: PairModel) -> None:
         cut = [*np.flatnonzero(np.diff(part, prepend=-1)), len(ids)]
         rows = [(int(part[i]), pack_sorted(ids[i:j].astype(np.uint64)), pack(own[i:j].ravel())) for i, j in zip(cut[:-1], cut[1:], strict=True)]
         rows.append((-1, b"", pack(np.array(_spectrum(counts) + [len(keys)], np.int64))))
-        return pa.table(dict(zip(("part", "ids", "figures"), map(list, zip(*rows, strict=True)), strict=True)), schema=_FIGURES)
+        yield pa.record_batch(dict(zip(("part", "ids", "figures"), map(list, zip(*rows, strict=True)), strict=True)), schema=_FIGURES)
 
-    def gather(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
+    def gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = key[0].as_py()
+        rows = ((ids.as_py(), figures.as_py()) for b in batches for ids, figures in zip(b.column("ids"), b.column("figures"), strict=True))
         if part < 0:
-            return pa.table({"part": [part], "spectrum": [sum(unpack(x, np.int64) for x in table.column("figures").to_pylist()).tolist()]}, schema=_SPECTRA)
-        own = np.zeros((min(1 << FIGURE_BITS, model.n_words + 1 - (part << FIGURE_BITS)), 5), np.int64)
-        for ids, figures in zip(table.column("ids").to_pylist(), table.column("figures").to_pylist(), strict=True):
-            own[unpack_sorted(ids).astype(np.int64) - (part << FIGURE_BITS)] += unpack(figures, np.uint32).reshape(-1, 5)
-        save_array(f"{model.folder}/figures-{part}.npy", own.astype(np.min_scalar_type(own.max())))
-        return pa.table({"part": [part], "spectrum": [_spectrum(own[:, 4])]}, schema=_SPECTRA)
+            spectrum = sum(unpack(x, np.int64) for _, x in rows)
+        else:
+            own = np.zeros((min(1 << FIGURE_BITS, model.n_words + 1 - (part << FIGURE_BITS)), 5), np.int64)
+            for ids, figures in rows:
+                own[unpack_sorted(ids).astype(np.int64) - (part << FIGURE_BITS)] += unpack(figures, np.uint32).reshape(-1, 5)
+            save_array(f"{model.folder}/figures-{part}.npy", own.astype(np.min_scalar_type(own.max())))
+            spectrum = np.array(_spectrum(own[:, 4]))
+        yield pa.record_batch({"part": [part], "spectrum": [spectrum.tolist()]}, schema=_SPECTRA)
 
     pairs = corpus.select(text).mapInArrow(count, "bucket long, keys binary, counts binary")
     figures = pairs.groupBy("bucket").applyInArrow(merge, "part long, ids binary, figures binary")
