@@ -36,12 +36,18 @@ def check_accepted_values(df: DataFrame, col: str, values: list) -> DataFrame:
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str, where: Column | None = None) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent row (optionally only child rows meeting ``where``)."""
+    """Child rows whose non-NULL key matches no parent row (optionally only child rows meeting ``where``).
+
+    Orphans are looked for among the distinct keys, and only then are their rows fetched, so whole rows
+    don't move unless very many keys are orphans.
+    """
     rows = child.filter(F.col(col).isNotNull())
     if where is not None:
         rows = rows.filter(where)
-    keys = broadcast_if_small(parent.select(F.col(field).alias("_parent_key")).distinct())
-    return rows.join(keys, rows[col] == keys["_parent_key"], "left_anti")
+    used = rows.select(F.col(col).alias("_orphan")).distinct()
+    known = parent.select(F.col(field).alias("_parent_key"))
+    orphans = broadcast_if_small(used.join(known, F.col("_orphan") == F.col("_parent_key"), "left_anti"))
+    return rows.join(orphans, F.col(col) == F.col("_orphan"), "left_semi")
 
 
 def check_expression(df: DataFrame, predicate: Column | str) -> DataFrame:

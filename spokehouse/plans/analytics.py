@@ -332,7 +332,8 @@ def customer_tiers(customer_accounts, order_headers, order_lines, tiers=DEFAULT_
     for cut, label in tiers:
         tier = F.when(F.col("spend") >= cut, label) if tier is None else tier.when(F.col("spend") >= cut, label)
     tier = tier.when(F.col("spend") > 0, "Bronze").otherwise("Inactive")
-    ranked = with_rank(spend, "spend", name="spend_rank")
+    # ranking reads its input twice; the checkpoint keeps lines and headers from being aggregated twice
+    ranked = with_rank(spend.checkpoint(), "spend", name="spend_rank")
     return ranked.select("customer_id", "spend", tier.alias("tier"), "spend_rank")
 
 

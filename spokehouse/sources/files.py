@@ -30,9 +30,13 @@ CSV_OPTIONS = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",") -> DataFrame:
-    """Read CSV with a header; types are inferred unless a schema is given (give one in pipelines)."""
-    reader = spark.read.options(**{**CSV_OPTIONS, "sep": sep})
+def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",", multi_line: bool = True) -> DataFrame:
+    """Read CSV with a header; types are inferred unless a schema is given (give one in pipelines).
+
+    Fields may hold line breaks, which means that one task reads a whole file. Pass ``multi_line=False``
+    for large files without such fields, and they are read in parts.
+    """
+    reader = spark.read.options(**{**CSV_OPTIONS, "sep": sep, "multiLine": str(multi_line).lower()})
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -129,13 +133,13 @@ def sink_json(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**TIMESTAMP_OPTIONS).json(path)
 
 
-def sink_json_array(df: DataFrame, path: str, files: int = 1) -> None:
+def sink_json_array(df: DataFrame, path: str, files: int) -> None:
     """JSON array files: each output file holds one array of the rows of its partition.
 
     Rows are spread over ``files`` partitions and serialized by Spark's
     ``to_json``; each partition's objects are joined into one array, written as
     the single line of that partition's file (no shuffle follows, so no file
-    receives two arrays). A task holds one partition's text, never the whole table.
+    receives two arrays). A task holds the text of one file, so choose ``files`` by the table's size.
     """
     rows = df.repartition(files).select(F.to_json(F.struct(*df.columns), TIMESTAMP_OPTIONS).alias("value"))
 
