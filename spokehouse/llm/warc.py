@@ -163,4 +163,5 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length").where("length > 0")
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long")))
     splits = files.select("path", "length", start.alias("start")).select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
-    return splits.repartition("path", "start").mapInArrow(read, RECORDS)
+    # A split is a small row but much work: with a fixed number of partitions, adaptive execution doesn't merge them.
+    return splits.repartition(max(1, splits.count())).mapInArrow(read, RECORDS)
