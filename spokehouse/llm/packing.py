@@ -8,7 +8,9 @@ its pieces are packed with those of other groups, until one group is left.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,8 @@ from spokehouse.llm.words import buffers
 # Pieces that one task packs.
 GROUP_PIECES = 50_000
 
-# Sequences that exchange pieces in a pass of the local search.
-SEARCHED = 64
+# Possible exchanges that the local search compares at a time.
+_GAINS = 1 << 20
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -50,44 +52,103 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _better(full: list[int], room: int, thin: list[int], lengths: list[int]) -> tuple[list[int], list[int]] | None:
-    """Pieces to give to the fuller bin and to take from it so that it gains the most and still fits."""
-    best, gain = None, 0
-    own = [([], 0), *(([a], lengths[a]) for a in full)]
-    pairs = [([b], lengths[b]) for b in thin] + [([b, c], lengths[b] + lengths[c]) for n, b in enumerate(thin) for c in thin[n + 1 :]]
-    sizes = sorted({size: pieces for pieces, size in pairs}.items())
-    keys = [s for s, _ in sizes]
-    for taken, size in own:
-        k = int(np.searchsorted(keys, size + room, side="right")) - 1
-        if k >= 0 and keys[k] - size > gain:
-            best, gain = (sizes[k][1], taken), keys[k] - size
-    return best
+def _parts(own: list[int], lengths: list[int]) -> dict[int, tuple[int, ...]]:
+    """Every size that one or two pieces of a bin have, with such pieces."""
+    alike: dict[int, list[int]] = {}
+    for i in own:
+        alike.setdefault(lengths[i], []).append(i)
+    few = [i for same in alike.values() for i in same[:2]]
+    return {lengths[a] + lengths[b]: (a, b) for a, b in combinations(few, 2)} | {lengths[i]: (i,) for i in few}
+
+
+class _Underfull:
+    """Bins with room left, found by the sizes that one or two of their pieces have. A changed bin comes back as a new one."""
+
+    def __init__(self, lengths: list[int], capacity: int) -> None:
+        self.lengths, self.capacity = lengths, capacity
+        self.bins: dict[int, list[int]] = {}
+        self.added = 0
+        # For each size, a heap of (fill, bin), which may still name bins that are gone, but not first; and the first fill.
+        self.by_size: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
+        self.lowest = np.full(capacity + 1, 2 * capacity)
+
+    def fill(self, own: list[int]) -> int:
+        return sum(self.lengths[i] for i in own)
+
+    def add(self, own: list[int]) -> None:
+        self._put(self.added, own, _parts(own, self.lengths))
+        self.added += 1
+
+    def _put(self, k: int, own: list[int], sizes: Iterable[int]) -> None:
+        self.bins[k] = own
+        fill = self.fill(own)
+        for size in sizes:
+            heappush(self.by_size[size], (fill, k))
+            self.lowest[size] = min(self.lowest[size], fill)
+
+    def _take(self, k: int) -> list[int]:
+        """Remove a bin; returns the sizes for which it came first."""
+        first = [size for size in _parts(self.bins.pop(k), self.lengths) if self.by_size[size][0][1] == k]
+        for size in first:
+            heap = self.by_size[size]
+            while heap and heap[0][1] not in self.bins:
+                heappop(heap)
+            self.lowest[size] = heap[0][0] if heap else 2 * self.capacity
+        return first
+
+    def improve(self, k: int) -> tuple[list[int], list[int]] | None:
+        """Fill a bin up by the exchange that makes the sum of squared fills largest; returns both changed bins."""
+        own = self.bins[k]
+        first, parts, fill = self._take(k), _parts(own, self.lengths), self.fill(own)
+        given, more = np.array([0, *parts]), np.arange(1, self.capacity - fill + 1)
+        best, step = 0, (0, 0)
+        rows = _GAINS // len(more) + 1
+        for i in range(0, len(given), rows):
+            gain = more * (fill + more - self.lowest[given[i : i + rows, None] + more])
+            at = int(gain.argmax())
+            if gain.flat[at] > best:
+                best, step = gain.flat[at], (int(given[i + at // len(more)]), at % len(more) + 1)
+        if not best:
+            self._put(k, own, first)
+            return None
+        size, gained = step
+        k = self.by_size[size + gained][0][1]
+        other = self.bins[k]
+        self._take(k)
+        there, here = _parts(other, self.lengths)[size + gained], parts.get(size, ())
+        return [i for i in own if i not in here] + [*there], [i for i in other if i not in there] + [*here]
 
 
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Move pieces to fuller bins, or exchange one or two for one, until bins are empty.
+    """Move one or two pieces to another bin, or exchange them for one or two of its pieces, until bins are empty.
 
-    The ``SEARCHED`` emptiest bins take part in each pass. Every step makes the sum of squared fills larger, so this
-    ends: when no step is left, or when no fewer bins could hold the pieces.
+    All bins with room left take part. Every step makes the sum of squared fills larger, so this ends: when no
+    two bins have such a step left, or when no fewer bins could hold the pieces.
     """
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    least, left = -(-sum(fill) // capacity), len(bins)
+    underfull = _Underfull(lengths, capacity)
+    done = []
+
+    def sort_in(own: list[int]) -> None:
+        if underfull.fill(own) < capacity:
+            underfull.add(own)
+        else:
+            done.append(own)
+
+    for own in bins:
+        sort_in(own)
+    least, left = -(-sum(lengths) // capacity), len(bins)
     moved = True
     while moved and left > least:
         moved = False
-        part = sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=fill.__getitem__)[:SEARCHED]
-        for thin in part:
-            for k in reversed(part):
-                if k == thin or not fill[thin] or not fill[thin] <= fill[k] < capacity:
-                    continue
-                if step := _better(bins[k], capacity - fill[k], bins[thin], lengths):
-                    given, taken = step
-                    bins[k] = [i for i in bins[k] if i not in taken] + given
-                    bins[thin] = [i for i in bins[thin] if i not in given] + taken
-                    change = sum(lengths[i] for i in given) - sum(lengths[i] for i in taken)
-                    fill[k], fill[thin], moved = fill[k] + change, fill[thin] - change, True
-                    left -= not bins[thin]
-    return [b for b in bins if b]
+        for k in sorted(underfull.bins, key=lambda k: underfull.fill(underfull.bins[k]), reverse=True):
+            if left > least and k in underfull.bins and (changed := underfull.improve(k)):
+                moved = True
+                for own in changed:
+                    if own:
+                        sort_in(own)
+                    else:
+                        left -= 1
+    return done + list(underfull.bins.values())
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,5 +1,6 @@
 """Token ids, packed sequences and archives: what is written comes back."""
 
+import itertools
 import os
 import random
 import zlib
@@ -73,6 +74,29 @@ def test_local_search_empties_bins():
     assert sorted(i for b in bins for i in b) == list(range(400)) and all(sum(lengths[i] for i in b) <= 100 for b in bins)
 
 
+def test_local_search_reaches_every_bin():
+    # Best fit pairs 1040 with 544 and needs 1,100 bins; 1040+528+480 and 544+544+480+480 fill 900.
+    lengths = [1040, 544, 528] * 600 + [480] * 1200
+    start = best_fit(lengths, 2048)
+    assert len(start) == 1100
+    bins = empty_bins(start, lengths, 2048)
+    assert len(bins) == 900
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths))) and all(sum(lengths[i] for i in b) <= 2048 for b in bins)
+
+
+def test_local_search_leaves_no_step():
+    rng = random.Random(7)
+    lengths = [rng.randint(20, 45) for _ in range(400)]
+    bins = empty_bins(best_fit(lengths, 100), lengths, 100)
+    assert len(bins) > -(-sum(lengths) // 100)
+    parts = [{0} | {sum(lengths[i] for i in c) for n in (1, 2) for c in itertools.combinations(b, n)} for b in bins]
+    fills = [sum(lengths[i] for i in b) for b in bins]
+    for a, b in itertools.permutations(range(len(bins)), 2):
+        if fills[a] < 100 and fills[b] < 100:
+            gains = [y - x for x in parts[a] for y in parts[b] if 0 < y - x <= 100 - fills[a]]
+            assert all(d <= fills[b] - fills[a] for d in gains)
+
+
 @pytest.mark.parametrize("split_bytes", [100, 1 << 20])
 def test_archives_round_trip(spark, split_bytes):
     noise = "".join(map(chr, random.Random(4).choices(range(1, 0x2000), k=90_000)))
