@@ -15,6 +15,9 @@ from spokehouse.llm.line_dedup import REMOVED, remove_repeated_passages
 from spokehouse.llm.queries import GOOD, pack_documents
 from spokehouse.llm.shared_files import new_folder
 from spokehouse.llm.simhash import near_duplicates
+from spokehouse.llm.skew import row_hash
+
+ROW = "_row"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,16 +34,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cut.withColumn("n_chars", F.when(F.col(REMOVED) == 0, F.col("n_chars")).otherwise(F.length("text").cast("long"))).select(docs.columns)
 
 
+def _marked(docs: DataFrame) -> DataFrame:
+    """Documents with an identity that is never NULL. Only rows with the same id and text share it."""
+    return docs.withColumn(ROW, row_hash(F.col("doc_id"), F.col("text")))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep exactly one document of each group of near copies, the one with the smallest id.
+
+    A document without an id stays if none of its near copies has one. Documents that share an id but aren't near
+    copies all stay; of repeated rows one stays.
+    """
+    marked = _marked(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = near_duplicates(marked.select(place.alias("place"), "text"), key="place")
+    firsts = groups.where(F.col("place")[ROW] == F.col("component_id")[ROW]).select(F.col("place")[ROW].alias(ROW))
+    return marked.dropDuplicates([ROW]).join(firsts, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    """Drop documents that hold a passage of a benchmark item, whether or not they have an id of their own."""
+    marked = _marked(docs)
+    found = find_items(marked, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=ROW)
+    return marked.join(found.where("n_hit > 0").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
