@@ -123,3 +123,41 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     write_archives(_read(spark, source_dir, "pages"), folder)
     found = read_archives(spark, folder, with_payload=False)
     return found.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def gap_filling_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with a middle part moved to its end, as digests, and whether the text comes back from it."""
+    from spokehouse.llm.fill_in_middle import fill_in_middle, restore
+
+    made = _read(spark, source_dir, "documents").select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("m")).select("doc_id", "m.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as 16 one-byte codes, with what they miss, and the sum of that over equal labels."""
+    from spokehouse.llm.skew import join_fresh
+    from spokehouse.llm.vector_codes import compress
+
+    found = compress(_read(spark, source_dir, "embeddings"), "vec_id", "embedding", carried=["label"])
+    group = F.when(F.col("label").isNull(), "none").otherwise(F.concat(F.lit("="), F.col("label").cast("string")))
+    rows = found.rows.withColumn("label", group)
+    joined = join_fresh(rows, rows.groupBy("label").agg(F.sum("error").alias("label_error")), "label")
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(found.codebooks_sha256()).alias("codebooks_sha256"))
+
+
+def formatted_conversations(records: DataFrame) -> DataFrame:
+    """Conversations (``conv_id``, ``record``) of any known layout as training text: digests of what is read back from it."""
+    from spokehouse.llm.chat_format import canonical_turns, format_turns, learned_text, read_turns, whole_text
+
+    written = canonical_turns(records).select("conv_id", "layout", format_turns(F.col("turns")).alias("segments")).withColumn("formatted", whole_text(F.col("segments")))
+    read = written.select("*", read_turns(F.col("formatted")).alias("turns"), learned_text(F.col("segments")).alias("learned"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "layout",
+    )
