@@ -115,7 +115,8 @@ def dim_sales_person(spark, source_dir):
 
 def fact_sales(spark, source_dir):
     s = _src(spark, source_dir)
-    return _gold(spark, source_dir, "fact_sales", marts.fact_sales(s.order_lines, s.order_headers))
+    fact = marts.fact_sales(s.order_lines, s.order_headers, ("order_month",))
+    return warehouse_for(spark, source_dir).write(fact, "fact_sales", "gold", loads.PARTITIONED_BY["fact_sales"]).select(*marts.FACT_SALES_COLUMNS)
 
 
 def fact_orders(spark, source_dir):
@@ -602,7 +603,13 @@ def warehouse_build(spark, source_dir):
 
 def incremental_fact_load(spark, source_dir):
     s = _src(spark, source_dir)
-    return loads.incremental_fact_load(spark, s.order_lines, s.order_headers, warehouse_for(spark, source_dir))
+    return loads.incremental_fact_load(s.order_lines, s.order_headers, warehouse_for(spark, source_dir))
+
+
+def fact_month_refresh(spark, source_dir):
+    """Refresh the fact from how it stood at the start of July 2025."""
+    s = _src(spark, source_dir)
+    return loads.fact_month_refresh(s.order_lines, s.order_headers, dt.datetime(2025, 7, 1), warehouse_for(spark, source_dir))
 
 
 def customer_territory_history(spark, source_dir):

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.ranking import with_neighbors
+from spokehouse.operators.ranking import carry_forward
+from spokehouse.operators.versions import latest_rows
 
 # Largest row count a side may have to be broadcast by ``broadcast_if_small``.
 BROADCAST_MAX_ROWS = 100_000
@@ -23,19 +24,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
-def validity_ranges(versions: DataFrame, keys: list[str], time_col: str) -> DataFrame:
-    """Add ``_valid_to``: the next version's time for the same keys, NULL for the newest.
-
-    Versions sharing keys and time are taken to be copies and kept once. The
-    next version is found by ``with_neighbors``, so a key with a very large
-    number of versions is spread over many tasks.
-    """
-    unique = versions.dropDuplicates([*keys, time_col])
-    return with_neighbors(unique, keys, time_col, []).select(
-        *unique.columns, F.col(f"_next.{time_col}").alias("_valid_to")
-    )
-
-
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -43,25 +31,27 @@ def asof_join(
     left_time: str,
     right_time: str,
     right_columns: dict[str, str],
+    ties: list[Column] | None = None,
 ) -> DataFrame:
     """Attach to each left row the right row of the same keys with the latest right_time <= left_time.
 
-    ``right_columns`` maps right column names to output names. Left rows without
-    such a row drop. Each right version first gets its validity range
-    [right_time, next version's time); the as-of match is then an equi-join on
-    the keys with a range condition, which finds exactly one version per left
-    row. No pairs beyond that one are formed, and a hot key on the left side is
-    an ordinary skewed equi-join that adaptive execution splits.
+    ``keys`` may be empty: then the whole right side is one history. ``right_columns`` maps right column names to
+    output names. Left rows without such a row, or with a NULL key or time, drop. ``ties`` orders right rows of the same
+    keys and time, the wanted one first; without it they are taken to be copies.
+
+    The left side is first reduced to its distinct keys and times, so a key with very many rows weighs no more than
+    its times. These and the right side are laid in one order over range partitions, where each takes the last right
+    row before it; the left side then finds its match by an ordinary join.
     """
-    r = validity_ranges(right.select(*keys, right_time, *[c for c in right_columns if c != right_time]), keys, right_time)
-    r = r.select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys],
-        F.col(right_time).alias("_r_from"),
-        F.col("_valid_to").alias("_r_to"),
-        *[F.col(c).alias(out) for c, out in right_columns.items()],
-    )
-    cond = [left[k] == r[f"_r_{k}"] for k in keys]
-    cond.append(r["_r_from"] <= left[left_time])
-    cond.append(r["_r_to"].isNull() | (left[left_time] < r["_r_to"]))
-    joined = left.join(r, cond, "inner")
-    return joined.drop(*[f"_r_{k}" for k in keys], "_r_from", "_r_to")
+    named = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    own = [f"_k{i}" for i in range(len(keys))]
+    versions = latest_rows(right, [*keys, right_time], ties or [F.col(right_time)])
+    row = F.struct(*[F.col(c).alias(out) for c, out in right_columns.items()])
+    marks = versions.select(*named, F.col(right_time).alias("_at"), F.lit(0).alias("_side"), row.alias("_row"))
+    wanted = left.select(*named, F.col(left_time).alias("_at")).distinct()
+    both = marks.unionByName(wanted.withColumn("_side", F.lit(1)), allowMissingColumns=True).dropna(subset=[*own, "_at"])
+    found = carry_forward(both, own, ["_at", "_side"], "_row").where("_side = 1 and _row is not null").select(*own, "_at", "_row")
+    match = left[left_time] == found["_at"]
+    for i, k in enumerate(keys):
+        match = match & (left[k] == found[f"_k{i}"])
+    return left.join(found, match).select(*(left[c] for c in left.columns), "_row.*")

@@ -13,9 +13,12 @@ uses must see the same partitions even if an executor is lost and work is redone
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 _PARTITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -280,3 +283,101 @@ def with_neighbors(
     prev = F.coalesce(F.col("_lprev"), F.when(same_key("_before"), edge_struct("_before")))
     nxt = F.coalesce(F.col("_lnext"), F.when(same_key("_after"), edge_struct("_after")))
     return joined.select(*df.columns, prev.alias("_prev"), nxt.alias("_next"))
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: list[str], column: str, partitions: int | None = None) -> DataFrame:
+    """Fill ``column`` with its last non-NULL value up to each row, in ``order``, among rows of the same ``keys``.
+
+    That is LAST_VALUE(... IGNORE NULLS) OVER (PARTITION BY keys ORDER BY order), for any number of keys, none
+    included: rows are range-partitioned on (keys, order), and what a partition starts with comes from a table with
+    one row per partition. Keys and order should tell rows apart and hold no NULLs.
+    """
+    tagged = (
+        df.repartitionByRange(_partitions(df, partitions), *keys, *order)
+        .select("*", F.spark_partition_id().alias("_part"))
+        .checkpoint(eager=True)
+    )
+    key = F.struct(F.lit(0).alias("_"), *keys)
+    last = F.max_by(F.struct(key.alias("key"), F.col(column).alias("value")), F.when(F.col(column).isNotNull(), F.struct(*keys, *order)))
+    upto = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    edges = tagged.groupBy("_part").agg(last.alias("_edge")).select("_part", F.last("_edge", ignorenulls=True).over(upto).alias("_edge"))
+    inside = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn(column, F.last(column, ignorenulls=True).over(inside))
+    before = F.when(F.col("_edge.key") == key, F.col("_edge.value"))
+    return local.join(F.broadcast(edges), "_part").select(*[F.coalesce(column, before).alias(column) if c == column else c for c in df.columns])
+
+
+def with_running_total(df: DataFrame, value: str, tie_break: str, position: str, total: str, partitions: int | None = None) -> tuple[DataFrame, int, Decimal]:
+    """Number rows by ``value`` descending, then ``tie_break``, and add up the values down to each row.
+
+    Rows with the same value share the total that includes all of them, as SUM() OVER (ORDER BY value DESC) has it.
+    Returns the rows, their number and the sum of all values. ``value`` is a decimal without NULLs. Rows are
+    range-partitioned, so those of one value may fill several partitions; the driver gets one row per partition.
+    """
+    order = [F.col(value).desc(), F.col(tie_break).asc()]
+    tagged = (
+        df.repartitionByRange(_partitions(df, partitions), *order)
+        .select("*", F.spark_partition_id().alias("_part"))
+        .checkpoint(eager=True)
+    )
+    place = Window.partitionBy("_part").orderBy(*order)
+    peers = Window.partitionBy("_part").orderBy(F.col(value).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    money = F.col(value).cast(DecimalType(38, df.schema[value].dataType.scale))
+    local = tagged.select("*", F.row_number().over(place).alias("_local"), F.sum(money).over(peers).alias("_upto"))
+    parts = local.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(money).alias("sum"), F.max(value).alias("first"), F.min(value).alias("last"), F.max_by("_upto", value).alias("head")
+    )
+    rows = parts.orderBy("_part").collect()
+    offsets, n, whole = [], 0, Decimal(0)
+    for r in rows:
+        offsets.append([r["_part"], n, whole, r["last"], Decimal(0)])
+        n, whole = n + r["n"], whole + r["sum"]
+    # what rows equal to a partition's last value add in the partitions after it
+    for k in range(len(rows) - 2, -1, -1):
+        following = rows[k + 1]
+        if following["first"] == rows[k]["last"]:
+            offsets[k][4] = following["head"] + (offsets[k + 1][4] if following["last"] == following["first"] else 0)
+    kind = f"decimal(38,{df.schema[value].dataType.scale})"
+    table = df.sparkSession.createDataFrame([tuple(o) for o in offsets], f"_part int, _n bigint, _sum {kind}, _last {kind}, _after {kind}")
+    out = local.join(F.broadcast(table), "_part")
+    upto = F.col("_sum") + F.col("_upto") + F.when(F.col(value) == F.col("_last"), F.col("_after")).otherwise(0)
+    return out.select(*df.columns, (F.col("_n") + F.col("_local")).alias(position), upto.cast(kind).alias(total)), n, whole
+
+
+def rows_at_ranks(df: DataFrame, columns: dict[str, Column], tie_break: str, ranks: list[int]) -> dict[str, list[tuple]]:
+    """For each named ordering, the rows at the given 1-based ranks, as (value, tie_break) in ascending order.
+
+    Nothing is sorted: the values at the ranks are found inside brackets from a percentile sketch, and so are, among
+    the rows that share such a value, the tie-breaks at the ranks left. ``columns`` are numbers without NULLs that a
+    decimal(38,4) can hold, ``tie_break`` a whole number without NULLs; ranks lie between 1 and the number of rows.
+    """
+    if not ranks:
+        return {name: [] for name in columns}
+    number = "decimal(38,4)"
+    each = F.array(*(F.struct(F.lit(name).alias("_of"), c.cast(number).alias("_value")) for name, c in columns.items()))
+    rows = df.select(F.col(tie_break).alias("_tie"), F.explode(each).alias("_o")).select("_o.*", "_tie").checkpoint()
+    n = df.sparkSession.createDataFrame([(q, r) for q, r in enumerate(ranks)], "_q int, _rank bigint")
+    total = rows.count() // len(columns)
+    names = df.sparkSession.createDataFrame([(name,) for name in columns], "_of string")
+
+    def at(values: DataFrame, value: str, groups: list[str], probabilities: list[float], targets: DataFrame) -> dict:
+        aimed = targets.select(*groups, "_q", F.col("_rank").alias("_lo_rank"), F.col("_rank").alias("_hi_rank"), F.lit(0.0).alias("_frac"))
+        found = _bracketed_values(values, value, groups, probabilities, aimed).where("_side = 'lo'")
+        return {tuple(r[g] for g in (*groups, "_q")): r["_v"] for r in found.collect()}
+
+    cuts = at(rows, "_value", ["_of"], [r / total for r in ranks], names.crossJoin(n))
+    table = df.sparkSession.createDataFrame([(of, q, ranks[q], v) for (of, q), v in cuts.items()], f"_of string, _cut int, _at bigint, _edge {number}")
+    sides = rows.join(F.broadcast(table), "_of").groupBy("_of", "_cut", "_at", "_edge")
+    left = sides.agg(F.count_if(F.col("_value") < F.col("_edge")).alias("_below")).select("_of", "_cut", "_edge", F.lit(0).alias("_q"), (F.col("_at") - F.col("_below")).alias("_rank"))
+    left = df.sparkSession.createDataFrame(left.collect(), left.schema)
+    tied = rows.join(F.broadcast(left), "_of").where(F.col("_value") == F.col("_edge")).select("_of", "_cut", "_tie")
+    ties = at(tied, "_tie", ["_of", "_cut"], [0.5], left)
+    return {name: [(cuts[name, q], ties[name, q, 0]) for q in range(len(ranks))] for name in columns}
+
+
+def tile_by_cuts(value: Column, tie_break: Column, cuts: list[tuple]) -> Column:
+    """1 + the number of cuts that come before a row; a cut is the last row of its tile."""
+    tile = F.lit(1)
+    for cut, tie in cuts:
+        tile = tile + ((value > F.lit(cut)) | ((value == F.lit(cut)) & (tie_break > F.lit(tie)))).cast("int")
+    return tile

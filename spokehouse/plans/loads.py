@@ -20,6 +20,7 @@ from spokehouse.operators.checks import ROW_KINDS, failing_rows, row_failure
 from spokehouse.operators.ranking import with_neighbors
 from spokehouse.operators.versions import current_headers, current_lines
 from spokehouse.plans import marts, staging
+from spokehouse.sources.parts import PartedTable, part_value
 from spokehouse.sources.raw import LIBRARY_SCHEMAS, SALES_KEYS, SALES_SCHEMAS, Sources, declared_columns
 from spokehouse.sources.warehouse import Warehouse
 
@@ -184,6 +185,9 @@ def _count_all(frames: dict[str, DataFrame]) -> list[tuple[str, int]]:
     return [(name, int(found[name])) for name in frames]
 
 
+# Columns by which a gold table's files are kept apart, so that a date range reads only its months.
+PARTITIONED_BY = {"fact_sales": ["order_month"]}
+
 # Tables whose rows refer to those of others.
 GOLD_DEPENDS_ON = {"fact_sales": ["dim_date", "dim_customer", "dim_product", "dim_sales_territory", "dim_sales_person"]}
 
@@ -215,11 +219,11 @@ def warehouse_build(
         "dim_product": lambda: marts.dim_product(src.products, src.subcategories, src.categories),
         "dim_sales_territory": lambda: marts.dim_sales_territory(src.territories),
         "dim_sales_person": lambda: marts.dim_sales_person(src.sales_reps, src.people),
-        "fact_sales": lambda: marts.fact_sales(src.order_lines, src.order_headers),
+        "fact_sales": lambda: marts.fact_sales(src.order_lines, src.order_headers, ("order_month",)),
     }
 
     def build_one(name: str) -> tuple[str, str, DataFrame, int]:
-        version = warehouse.stage(gold[name](), name, "gold")
+        version = warehouse.stage(gold[name](), name, "gold", PARTITIONED_BY.get(name))
         table = warehouse.read_version(name, version, "gold")
         return name, version, table, table.count()
 
@@ -272,35 +276,83 @@ def check_row_counts(order_headers: DataFrame, order_lines: DataFrame) -> DataFr
 # ---------------------------------------------------------------- incremental fact load
 
 
-def incremental_fact_load(spark: SparkSession, order_lines: DataFrame, order_headers: DataFrame, warehouse: Warehouse, name: str = "fact_sales_incremental") -> DataFrame:
-    """Upsert the fact rows of orders changed since the target's watermark; return the target.
+# What a stored fact row was made of; a run compares these with the sources to find what has changed.
+_MADE_OF = ("line_version", "header_revision")
+
+
+class MonthlyFact:
+    """A written fact_sales, stored by order month, that is brought up to date month by month.
 
-    The watermark is the target's largest source_modified_at. Orders with a line
-    or header version modified after it are affected; their lines' current
-    versions are recomputed against the current headers of the orders they are
-    now in, which a moved line's old order is not. Target rows of the affected
-    lines are replaced and new ones appended, and the result is published as a
-    new version, so a run stopped midway leaves the previous target current.
+    ``extra`` columns of ``marts.fact_sales_from_current`` are kept beside the fact's own.
     """
-    layer = "gold"
-    target = warehouse.read(name, layer) if warehouse.exists(name, layer) else None
-    wm = target.agg(F.max("source_modified_at")).first()[0] if target is not None else None
-    changed_lines = order_lines if wm is None else order_lines.filter(F.col("modified_date") > F.lit(wm))
-    changed_heads = order_headers if wm is None else order_headers.filter(F.col("modified_date") > F.lit(wm))
-    affected = changed_lines.select("sales_order_id").unionByName(changed_heads.select("sales_order_id")).distinct()
-    if wm is not None and affected.isEmpty():
-        return target
-    affected_details = order_lines.join(affected, "sales_order_id", "left_semi").select("sales_order_detail_id").distinct()
-    versions = order_lines.join(affected_details, "sales_order_detail_id", "left_semi")
-    lines = current_lines(versions)
-    heads = current_headers(order_headers.join(lines.select("sales_order_id").distinct(), "sales_order_id", "left_semi"))
-    fresh = marts.fact_sales_from_current(lines, heads, with_modified=True)
-    if target is None:
-        new_target = fresh
-    else:
-        kept = target.join(affected_details, "sales_order_detail_id", "left_anti")
-        new_target = kept.unionByName(fresh)
-    return warehouse.write(new_target, name, layer)
+
+    def __init__(self, warehouse: Warehouse, name: str, order_lines: DataFrame, order_headers: DataFrame, extra: tuple[str, ...] = ()):
+        self.columns = [*marts.FACT_SALES_COLUMNS, *extra]
+        self._extra = (*extra, *_MADE_OF, "order_month")
+        schema = marts.fact_sales(order_lines, order_headers, self._extra).schema
+        self.table = PartedTable(warehouse, name, "order_month", schema)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*self.columns)
+
+    def _changed(self, order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+        """Lines whose stored row is missing, or made of other versions than the current ones, or to go."""
+        lines = current_lines(order_lines).select("sales_order_id", "sales_order_detail_id", F.col("modified_date").alias("line_version"))
+        heads = current_headers(order_headers).select("sales_order_id", F.col("revision_number").alias("header_revision"))
+        key = "sales_order_detail_id"
+        now = lines.join(heads, "sales_order_id").select(key, F.struct(*_MADE_OF).alias("now"))
+        stored = self.table.read().select(key, F.struct(*_MADE_OF).alias("stored"), F.col("order_month").alias("stored_month"))
+        return now.join(stored, key, "full").where(~F.col("now").eqNullSafe(F.col("stored"))).select(key, "stored_month").checkpoint()
+
+    def refresh(self, order_lines: DataFrame, order_headers: DataFrame) -> None:
+        """Make the stored fact equal to one built from these sources, rewriting only months that differ.
+
+        What has changed is found by comparing versions, read as a few narrow columns, so rows that arrive late with
+        an old date count like any other. Only the lines concerned are computed anew. A month is written if any value
+        in it differs afterwards. A run stopped midway leaves the table as it was.
+        """
+        if not self.table.exists():
+            self.table.replace(marts.fact_sales(order_lines, order_headers, self._extra))
+            return
+        changed = self._changed(order_lines, order_headers)
+        lines = current_lines(order_lines.join(changed, "sales_order_detail_id", "left_semi"))
+        heads = current_headers(order_headers.join(lines.select("sales_order_id").distinct(), "sales_order_id", "left_semi"))
+        fresh = marts.fact_sales_from_current(lines, heads, self._extra).checkpoint()
+        touched = {part_value(r[0]) for r in changed.where("stored_month is not null").select("stored_month").distinct().collect()}
+        old = self.table.read(touched.__contains__).join(changed, "sales_order_detail_id", "left_semi")
+        watched = [*self.columns, "order_month"]
+        both = old.select(*watched, F.lit(1).alias("_n")).unionByName(fresh.select(*watched, F.lit(-1).alias("_n")))
+        differing = both.groupBy(*watched).agg(F.sum("_n").alias("_n")).where("_n <> 0").select("order_month").distinct()
+        months = {part_value(r[0]) for r in differing.collect()}
+        if months:
+            kept = self.table.read(months.__contains__).join(changed, "sales_order_detail_id", "left_anti")
+            own = F.coalesce(F.col("order_month").cast("string"), F.lit(part_value(None))).isin(*months)
+            self.table.replace(kept.unionByName(fresh.where(own)), months)
+
+
+def incremental_fact_load(order_lines: DataFrame, order_headers: DataFrame, warehouse: Warehouse, name: str = "fact_sales_incremental") -> DataFrame:
+    """Bring the written fact up to date with the sources and return it, with ``source_modified_at``."""
+    fact = MonthlyFact(warehouse, name, order_lines, order_headers, ("source_modified_at",))
+    fact.refresh(order_lines, order_headers)
+    return fact.read()
+
+
+def fact_month_refresh(order_lines: DataFrame, order_headers: DataFrame, cutoff: dt.datetime, warehouse: Warehouse, name: str = "fact_sales_by_month") -> DataFrame:
+    """Refresh the fact from its state at ``cutoff``, and report each month's rows and whether it was rewritten.
+
+    The state at the cutoff is what the source rows modified before it give.
+    """
+    fact = MonthlyFact(warehouse, name, order_lines, order_headers)
+    known = F.col("modified_date") < F.lit(cutoff)
+    fact.refresh(order_lines.where(known), order_headers.where(known))
+    before = fact.table.parts()
+    fact.refresh(order_lines, order_headers)
+    after = fact.table.parts()
+    rows = []
+    for month in sorted(before.keys() | after.keys()):
+        old, new = before.get(month), after.get(month)
+        rows.append((None if month == part_value(None) else dt.date.fromisoformat(month), old.row_count if old else 0, new.row_count if new else 0, old != new))
+    return warehouse.spark.createDataFrame(rows, "order_month date, rows_before bigint, rows_after bigint, rewritten boolean")
 
 
 # ---------------------------------------------------------------- type-2 history

@@ -173,6 +173,8 @@ def _header_keys(headers: DataFrame) -> DataFrame:
         "sales_order_number",
         status_name("status").alias("order_status"),
         F.col("online_order_flag").alias("is_online"),
+        F.trunc("order_date", "month").alias("order_month"),
+        F.col("revision_number").alias("header_revision"),
         F.col("modified_date").alias("_header_modified_at"),
         "sub_total",
         "tax_amt",
@@ -181,14 +183,21 @@ def _header_keys(headers: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales_from_current(lines: DataFrame, headers: DataFrame, with_modified: bool = False) -> DataFrame:
-    """Line-grain fact from current lines and current headers (inner join on the order)."""
+def fact_sales_from_current(lines: DataFrame, headers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Line-grain fact from current lines and current headers (inner join on the order).
+
+    ``extra`` adds columns that aren't part of the fact itself: ``order_month`` (first day), ``source_modified_at``
+    (when line or header last changed), ``line_version`` and ``header_revision`` (which versions the row is made of).
+    """
     h = _header_keys(headers)
     joined = lines.join(h, "sales_order_id", "inner")
     gross = F.col("unit_price") * F.col("order_qty")
-    extra = []
-    if with_modified:
-        extra = [F.greatest(F.col("modified_date"), F.col("_header_modified_at")).alias("source_modified_at")]
+    more = {
+        "order_month": F.col("order_month"),
+        "source_modified_at": F.greatest("modified_date", "_header_modified_at"),
+        "line_version": F.col("modified_date"),
+        "header_revision": F.col("header_revision"),
+    }
     return joined.select(
         "date_key",
         "customer_key",
@@ -208,13 +217,13 @@ def fact_sales_from_current(lines: DataFrame, headers: DataFrame, with_modified:
         # the rate is at most 1, so decimal(5,4) holds it and the product stays exact at (31,8)
         (gross * F.col("unit_price_discount").cast(dec(5, 4))).alias("discount_amount"),
         F.col("line_total").alias("net_amount"),
-        *extra,
+        *(more[name].alias(name) for name in extra),
     )
 
 
-def fact_sales(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+def fact_sales(order_lines: DataFrame, order_headers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per current line whose order has a current header; orphan lines drop."""
-    return fact_sales_from_current(current_lines(order_lines), current_headers(order_headers))
+    return fact_sales_from_current(current_lines(order_lines), current_headers(order_headers), extra)
 
 
 def fact_orders(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -89,17 +89,22 @@ class Star:
 
         ``filters`` maps a dimension to a condition on its columns; fact rows whose
         dimension row fails it (or is missing) drop. ``date_range`` [from, to) filters
-        every query on the calendar day of the order.
+        every query on the calendar day of the order. If the fact is stored by ``order_month``, only the files of
+        those months are read.
         """
         filters = dict(filters or {})
         if date_range is not None:
             lo, hi = date_range
-            cond = F.lit(True)
+            cond = month_cond = F.lit(True)
             if lo is not None:
                 cond = cond & (F.col("date_actual") >= F.lit(lo))
+                month_cond = month_cond & (F.col("order_month") >= F.lit(lo.replace(day=1)))
             if hi is not None:
                 cond = cond & (F.col("date_actual") < F.lit(hi))
+                month_cond = month_cond & (F.col("order_month") < F.lit(hi))
             filters["date"] = cond if "date" not in filters else filters["date"] & cond
+            if "order_month" in self.fact.columns:
+                fact_filter = month_cond if fact_filter is None else fact_filter & month_cond
         needed: dict[str, list[str]] = {}
         fact_by = []
         for attr in by:
@@ -187,12 +192,6 @@ def bi_region_category(star: Star, date_range: tuple[dt.date | None, dt.date | N
     )
 
 
-def bi_region_category_pivot(star: Star, categories: list[str]) -> DataFrame:
-    """The region-by-category card as a grid: one row per region group, one column per category; empty cells NULL."""
-    cells = bi_region_category(star)
-    return cells.groupBy("region_group").pivot("category_name", categories).agg(F.first("net_amount"))
-
-
 def bi_sales_leaderboard(star: Star) -> DataFrame:
     reps = star.dimensions["sales_person"].filter(
         F.col("sales_person_name").isNotNull() & (F.col("sales_person_name") != "")

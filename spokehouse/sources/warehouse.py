@@ -9,7 +9,7 @@ an unreferenced folder and the previous version stays current.
 Layout under the warehouse root::
 
     <root>/<layer>/<table>/<version>/part-*.parquet
-    <root>/<layer>/<table>/_commits/<sequence>-<version>
+    <root>/<layer>/<table>/_commits/<sequence>        (holds the name of the version)
 
 Paths may be on any Hadoop file system (HDFS, object stores, local), so file
 operations go through Hadoop's FileSystem API rather than the local disk.
@@ -17,10 +17,12 @@ operations go through Hadoop's FileSystem API rather than the local disk.
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_FOLDER = "spokehouse-warehouse"
 
@@ -63,16 +65,44 @@ class _Fs:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(p)]
 
-    def create_new(self, path: str) -> bool:
-        """Create an empty file; False when it already exists."""
-        return bool(self.fs.createNewFile(self._Path(path)))
+    def create_new(self, path: str, text: str) -> bool:
+        """Create a file with its text in one step; False, and nothing changed, when it already exists.
+
+        Local disks and HDFS refuse to give a file a name that is taken. An object store without such
+        a guarantee can lose one of two writes made at the same moment.
+        """
+        part = f"{path}.{uuid.uuid4().hex}.part"
+        stream = self.fs.create(self._Path(part), False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        if self.fs.getUri().getScheme() != "file":
+            made = bool(self.fs.rename(self._Path(part), self._Path(path)))
+        else:
+            try:
+                os.link(self._local(part), self._local(path))
+                made = True
+            except FileExistsError:
+                made = False
+        if self.exists(part):
+            self.fs.delete(self._Path(part), False)
+        return made
+
+    def _local(self, path: str) -> str:
+        return self._Path(path).toUri().getPath()
+
+    def read_text(self, path: str) -> str:
+        stream = self.fs.open(self._Path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def matches(self, pattern: str) -> bool:
+        return bool(self.fs.globStatus(self._Path(pattern)))
 
     def mkdirs(self, path: str) -> None:
         self.fs.mkdirs(self._Path(path))
 
-    def delete(self, path: str) -> None:
-        self.fs.delete(self._Path(path), True)
-
 
 class Warehouse:
     """Versioned Parquet tables under one root folder, grouped in layers (raw, gold, ...)."""
@@ -85,19 +115,26 @@ class Warehouse:
     def table_dir(self, name: str, layer: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _commits(self, name: str, layer: str) -> list[str]:
-        names = [n for n in self._fs.list_names(f"{self.table_dir(name, layer)}/_commits") if "-" in n]
-        return sorted(names)
+    def matches(self, pattern: str) -> bool:
+        """Whether there is any file or folder of that glob pattern."""
+        return self._fs.matches(pattern)
+
+    def sequence(self, name: str, layer: str = "gold") -> int:
+        """How many times the table has been published; 0 for a new one."""
+        names = self._fs.list_names(f"{self.table_dir(name, layer)}/_commits")
+        return max((int(n) for n in names if n.isdigit()), default=0)
+
+    def _version(self, name: str, layer: str, sequence: int) -> str:
+        return self._fs.read_text(f"{self.table_dir(name, layer)}/_commits/{sequence:012d}")
+
+    def current_path(self, name: str, layer: str = "gold", sequence: int | None = None) -> str | None:
+        """Folder of the published version, or None when the table was never published or was dropped.
 
-    def current_path(self, name: str, layer: str = "gold") -> str | None:
-        """Folder of the published version, or None when the table was never published or was dropped."""
-        commits = self._commits(name, layer)
-        if not commits:
-            return None
-        version = commits[-1].split("-", 1)[1]
-        if version == DROPPED:
-            return None
-        return f"{self.table_dir(name, layer)}/{version}"
+        Give a ``sequence`` to stay with the version of that publication.
+        """
+        at = self.sequence(name, layer) if sequence is None else sequence
+        version = self._version(name, layer, at) if at else DROPPED
+        return None if version == DROPPED else f"{self.table_dir(name, layer)}/{version}"
 
     def exists(self, name: str, layer: str = "gold") -> bool:
         return self.current_path(name, layer) is not None
@@ -113,32 +150,37 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.table_dir(name, layer)}/{version}")
 
     def stage(self, df: DataFrame, name: str, layer: str = "gold", partition_by: list[str] | None = None) -> str:
-        """Write ``df`` to a new, unpublished version folder and return its name."""
+        """Write ``df`` to a new, unpublished version folder and return its name.
+
+        With ``partition_by``, each partition gets about as many files as its size asks for.
+        """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        if partition_by:
+            df = df.hint("rebalance", *map(F.col, partition_by))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(name, layer)}/{version}")
         return version
 
-    def publish(self, name: str, version: str, layer: str = "gold") -> None:
-        """Repoint the table at a staged version by adding a commit marker."""
-        commit_dir = f"{self.table_dir(name, layer)}/_commits"
-        self._fs.mkdirs(commit_dir)
+    def publish(self, name: str, version: str, layer: str = "gold", after: int | None = None) -> bool:
+        """Repoint the table at a staged version by adding a commit marker.
+
+        With ``after``, only if that is still the last publication: False means that another writer came first,
+        whose changes the staged version may lack.
+        """
+        self._fs.mkdirs(f"{self.table_dir(name, layer)}/_commits")
         while True:
-            commits = self._commits(name, layer)
-            seq = int(commits[-1].split("-", 1)[0]) + 1 if commits else 1
-            if self._fs.create_new(f"{commit_dir}/{seq:012d}-{version}"):
-                return
+            last = self.sequence(name, layer) if after is None else after
+            if self._fs.create_new(f"{self.table_dir(name, layer)}/_commits/{last + 1:012d}", version):
+                return True
+            if after is not None:
+                return False
 
     def drop(self, name: str, layer: str = "gold") -> None:
         """DROP TABLE: publish a tombstone, so the table reads as absent; its folders stay as history."""
         self.publish(name, DROPPED, layer)
 
-    def discard(self, name: str, version: str, layer: str = "gold") -> None:
-        """Remove a version folder this process staged but did not publish."""
-        self._fs.delete(f"{self.table_dir(name, layer)}/{version}")
-
     def write(self, df: DataFrame, name: str, layer: str = "gold", partition_by: list[str] | None = None) -> DataFrame:
         """Write and publish ``df`` as the new version of ``layer.name``; return the published table."""
         version = self.stage(df, name, layer, partition_by)

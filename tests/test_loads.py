@@ -17,7 +17,8 @@ from spokehouse.streaming.upsert import order_lines_stream_upsert
 
 
 def _bag(df):
-    return sorted(tuple(r) for r in df.collect())
+    """Rows in an order that stands NULLs."""
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 @pytest.fixture(scope="module")
@@ -25,39 +26,95 @@ def src(spark, data_root):
     return Sources(spark, os.path.join(data_root, "sf0.001"))
 
 
+def _full_fact(lines, heads, extra=()):
+    return _bag(marts.fact_sales(lines, heads, extra))
+
+
 def test_incremental_load_equals_full_build_over_growing_inputs(spark, src, scratch):
     lines, heads = src.order_lines, src.order_headers
-    stamps = sorted(r[0] for r in lines.select("modified_date").union(heads.select("modified_date")).distinct().collect())
-    cuts = [stamps[len(stamps) // 3], stamps[2 * len(stamps) // 3]]
-    for cut in cuts:
-        loads.incremental_fact_load(
-            spark, lines.filter(F.col("modified_date") <= cut), heads.filter(F.col("modified_date") <= cut), scratch
-        )
-    before = _bag(scratch.read("fact_sales_incremental"))
-
-    # a run stopped after writing its new version but before publishing it leaves the target as it was
+    # rows arrive in any order, so late ones have old dates
+    arrived = F.pmod(F.xxhash64("modified_date", "sales_order_id"), F.lit(3))
+    for batch in range(2):
+        some = lines.where(arrived <= batch), heads.where(arrived <= batch)
+        target = loads.incremental_fact_load(*some, scratch)
+        assert _bag(target) == _full_fact(*some, ("source_modified_at",))
+
+    # a run stopped after writing its rows but before publishing them leaves the target as it was
     class Stopped(Exception):
         pass
 
     def stop(*args, **kwargs):
         raise Stopped()
 
-    publish = scratch.publish
+    before, publish = scratch.sequence("fact_sales_incremental"), scratch.publish
     scratch.publish = stop
     with pytest.raises(Stopped):
-        loads.incremental_fact_load(spark, lines, heads, scratch)
+        loads.incremental_fact_load(lines, heads, scratch)
     scratch.publish = publish
-    assert _bag(scratch.read("fact_sales_incremental")) == before
+    assert scratch.sequence("fact_sales_incremental") == before
     # started again, it converges
-    target = loads.incremental_fact_load(spark, lines, heads, scratch)
-    full = marts.fact_sales_from_current(
-        __import__("spokehouse.operators.versions", fromlist=["x"]).current_lines(lines),
-        __import__("spokehouse.operators.versions", fromlist=["x"]).current_headers(heads),
-        with_modified=True,
+    target = loads.incremental_fact_load(lines, heads, scratch)
+    assert _bag(target) == _full_fact(lines, heads, ("source_modified_at",))
+    before = scratch.sequence("fact_sales_incremental")
+    assert _bag(loads.incremental_fact_load(lines, heads, scratch)) == _bag(target)
+    assert scratch.sequence("fact_sales_incremental") == before
+
+
+HEADER = "sales_order_id bigint, revision_number smallint, order_date timestamp_ntz, customer_id bigint, comment string, modified_date timestamp_ntz"
+
+
+def _orders(spark, src, lines, heads):
+    """Made-up sources: lines (order, line, quantity, day) and headers (order, revision, month of 2024, comment, day)."""
+    t = lambda month, day: dt.datetime(2024, month, day)
+    some_line, some_head = src.order_lines.limit(1), src.order_headers.limit(1)
+    line = spark.createDataFrame([(o, i, q, t(1, d)) for o, i, q, d in lines], "o bigint, i bigint, q smallint, t timestamp_ntz")
+    head = spark.createDataFrame([(o, r, t(m, 5), 7, c, t(1, d)) for o, r, m, c, d in heads], HEADER)
+    rest = [c for c in some_head.columns if c not in head.columns]
+    return (
+        some_line.crossJoin(line).withColumns({"sales_order_id": F.col("o"), "sales_order_detail_id": F.col("i"), "order_qty": F.col("q"), "modified_date": F.col("t")}).drop("o", "i", "q", "t"),
+        head.crossJoin(some_head.select(*rest)).select(*some_head.columns),
     )
-    assert _bag(target) == _bag(full.select(*target.columns))
-    again = loads.incremental_fact_load(spark, lines, heads, scratch)
-    assert _bag(again) == _bag(target)
+
+
+def test_only_months_that_differ_are_rewritten(spark, src, scratch):
+    lines = [(1, 1, 1, 1), (1, 2, 1, 1), (2, 3, 1, 1), (3, 4, 1, 1), (4, 5, 1, 1), (5, 6, 1, 1)]
+    heads = [(1, 1, 1, "", 1), (2, 1, 2, "", 1), (3, 1, 3, "", 1), (4, 1, 4, "", 1), (5, 1, 5, "", 1)]
+    # later: a line moves from order 1 to order 2, order 3 gets a comment, order 4 moves to June, order 9 has no header
+    lines += [(2, 2, 1, 20), (9, 7, 1, 20)]
+    heads += [(3, 2, 3, "a", 20), (4, 2, 6, "", 20)]
+    sources = _orders(spark, src, lines, heads)
+
+    def report():
+        return {r.order_month.month: tuple(r)[1:] for r in loads.fact_month_refresh(*sources, dt.datetime(2024, 1, 10), scratch).collect()}
+
+    expected = {1: (2, 1, True), 2: (1, 2, True), 3: (1, 1, False), 4: (1, 0, True), 5: (1, 1, False), 6: (0, 1, True)}
+    assert report() == expected
+    fact = loads.MonthlyFact(scratch, "fact_sales_by_month", *sources)
+    assert _bag(fact.read()) == _full_fact(*sources)
+    before = fact.table.parts()
+    fact.refresh(*sources)
+    assert fact.table.parts() == before
+    assert report() == expected  # starting from what the last run has left
+    after = fact.table.parts()
+    assert {m for m in before if before[m] == after.get(m)} == {"2024-03-01", "2024-05-01"}
+
+
+def test_month_report_over_the_tables(spark, data_root, scratch):
+    odd = Sources(spark, os.path.join(data_root, "odd"))
+    cutoff = dt.datetime(2025, 7, 1)
+    months = lambda df: {str(m): sorted((tuple(r)[:-1] for r in rows), key=str) for m, rows in _by_month(df).items()}
+    known = [t.where(F.col("modified_date") < cutoff) for t in (odd.order_lines, odd.order_headers)]
+    before = months(marts.fact_sales(*known, ("order_month",)))
+    after = months(marts.fact_sales(odd.order_lines, odd.order_headers, ("order_month",)))
+    got = {str(r.order_month): tuple(r)[1:] for r in loads.fact_month_refresh(odd.order_lines, odd.order_headers, cutoff, scratch).collect()}
+    assert got == {m: (len(before.get(m, [])), len(after.get(m, [])), before.get(m) != after.get(m)) for m in before.keys() | after.keys()}
+
+
+def _by_month(df):
+    found = {}
+    for r in df.collect():
+        found.setdefault(r.order_month, []).append(r)
+    return found
 
 
 def test_history_versions_have_no_gaps_and_one_current(spark, scratch):

@@ -7,7 +7,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import asof_join
-from spokehouse.operators.ranking import exact_quantiles, with_ntile, with_position, with_rank, top_k
+from spokehouse.operators.ranking import (
+    carry_forward,
+    exact_quantiles,
+    rows_at_ranks,
+    tile_by_cuts,
+    top_k,
+    with_ntile,
+    with_position,
+    with_rank,
+    with_running_total,
+)
 from spokehouse.operators.versions import latest_rows
 from spokehouse.plans.relational import walk_tree
 
@@ -128,3 +138,55 @@ def test_exact_quantiles_with_a_hot_value_and_tiny_groups(spark):
         assert got[g] == pytest.approx(tuple(np.quantile(vals, [0.25, 0.5, 0.75], method="linear")))
     whole = exact_quantiles(df, "v", [0.5]).first()
     assert whole["q0"] == pytest.approx(float(np.median([v for _, v, _ in rows])))
+
+
+@pytest.mark.parametrize("keys", [[], ["k"]])
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_carried_values_equal_last_value(spark, keys, partitions):
+    # key 1 holds half the rows, and most have nothing to carry
+    rows = [(1 if i % 2 == 0 else i % 7, i, i if i % 50 < 2 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    got = carry_forward(df, keys, ["t"], "v", partitions=partitions)
+    w = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    assert sorted(got.collect(), key=str) == sorted(df.withColumn("v", F.last("v", ignorenulls=True).over(w)).collect(), key=str)
+
+
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_asof_join_equals_a_search_over_all_pairs(spark, keys):
+    rnd = random.Random(5)
+    left = [(i, rnd.choice([1, 1, 1, 2, 3, None]), rnd.choice([None, *range(40)])) for i in range(500)]
+    right = [(rnd.choice([1, 1, 2, None]), rnd.choice([None, *range(10, 40)]), i) for i in range(40)]
+    got = asof_join(
+        spark.createDataFrame(left, "id int, k int, t int").repartition(5), spark.createDataFrame(right, "k int, u int, v int"),
+        keys, "t", "u", {"v": "v", "u": "since"}, ties=[F.col("v").desc()],
+    )
+    expected = []
+    for i, k, t in left:
+        fits = [(u, v) for rk, u, v in right if t is not None and u is not None and u <= t and (not keys or (k is not None and rk == k))]
+        if fits:
+            u, v = max(fits)
+            expected.append((i, k, t, v, u))
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 32])
+def test_running_totals_share_ties(spark, skewed, partitions):
+    df = skewed.selectExpr("id", "cast(v - 3 as decimal(19,4)) v").where("id < 900")
+    got, n, whole = with_running_total(df, "v", "id", "pos", "upto", partitions=partitions)
+    by_value = Window.orderBy(F.col("v").desc())
+    want = df.select("*", F.row_number().over(by_value.orderBy(F.col("v").desc(), "id")).alias("pos"), F.sum("v").over(by_value).alias("upto"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert (n, whole) == tuple(df.agg(F.count("*"), F.sum("v")).first())
+    none, n, whole = with_running_total(df.limit(0), "v", "id", "pos", "upto")
+    assert (none.count(), n, whole) == (0, 0, 0)
+
+
+@pytest.mark.parametrize("n", [5, 13, 2000])
+def test_tiles_by_cuts_equal_sql(spark, skewed, n):
+    df = skewed.where(f"id < {n}").withColumn("w", -F.col("id") % 11)
+    ranks = [-(-n * k // 5) if n % 5 == 0 else sum(n // 5 + (j < n % 5) for j in range(k)) for k in range(1, 5)]
+    cuts = rows_at_ranks(df, {"v": F.col("v"), "w": F.col("w")}, "id", ranks)
+    for name in ("v", "w"):
+        got = df.select("id", tile_by_cuts(F.col(name), F.col("id"), cuts[name]).alias("tile"))
+        want = df.select("id", F.ntile(5).over(Window.orderBy(name, "id")).alias("tile"))
+        assert sorted(got.collect()) == sorted(want.collect())
