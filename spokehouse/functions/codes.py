@@ -18,9 +18,8 @@ ORDER_STATUS_NAMES = {
 # Region groups a sales territory may belong to.
 REGION_GROUPS = ("North America", "Europe", "Pacific")
 
-# Person type codes: store contact, individual, sales person, employee,
-# vendor contact, general contact.
-PERSON_TYPES = ("SC", "IN", "SP", "EM", "VC", "GC")
+# What kinds of customers there are; see ``customer_type``.
+CUSTOMER_TYPES = ("individual", "store", "unknown")
 
 
 def status_name(col: Column | str) -> Column:

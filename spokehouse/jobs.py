@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.codes import REGION_GROUPS
-from spokehouse.plans import analytics, loads, maintenance, marts, relational, staging, star
+from spokehouse.plans import analytics, gates, loads, maintenance, marts, relational, staging, star
 from spokehouse.plans.maintenance import Constraint
 from spokehouse.sources import files
 from spokehouse.sources.raw import SALES_SCHEMAS, Sources
@@ -130,7 +130,14 @@ def line_cost_allocation(spark, source_dir):
 
 
 def dim_currency(spark, source_dir):
-    return _gold(spark, source_dir, "dim_currency", marts.dim_currency(_src(spark, source_dir).order_headers))
+    s = _src(spark, source_dir)
+    return _gold(spark, source_dir, "dim_currency", marts.dim_currency(s.order_headers, s.currency_rates))
+
+
+def sales_by_currency(spark, source_dir):
+    s = _src(spark, source_dir)
+    currencies = marts.dim_currency(s.order_headers, s.currency_rates)
+    return marts.sales_by_currency(marts.fact_sales(s.order_lines, s.order_headers), s.order_headers, currencies)
 
 
 def book_popularity(spark, source_dir):
@@ -256,6 +263,15 @@ def pareto_split(spark, source_dir):
     return analytics.pareto_split(_src(spark, source_dir).order_headers, 0.2)
 
 
+def pareto_curve(spark, source_dir):
+    return analytics.pareto_curve(_src(spark, source_dir).order_headers)
+
+
+def revenue_forecast(spark, source_dir):
+    """Expected revenue of the twelve months after the last full one."""
+    return analytics.revenue_forecast(_src(spark, source_dir).order_headers, 12)
+
+
 def order_frequency(spark, source_dir):
     return analytics.order_frequency(_src(spark, source_dir).order_headers)
 
@@ -355,22 +371,7 @@ def dashboard_refresh(spark, source_dir, date_range=None):
         loads.warehouse_build(spark, source_dir, wh)
         if loads.build_is_blocked(wh):
             raise RuntimeError("the star failed its tests, so no card was refreshed; quality.build_status lists the failed tests")
-    s = star.Star(
-        wh.read("fact_sales"),
-        {
-            "date": wh.read("dim_date"),
-            "customer": wh.read("dim_customer"),
-            "product": wh.read("dim_product"),
-            "territory": wh.read("dim_sales_territory"),
-            "sales_person": wh.read("dim_sales_person"),
-        },
-    )
-    cards = {
-        "revenue_by_customer_type": star.bi_revenue_by_customer_type(s, date_range),
-        "revenue_by_month": star.bi_revenue_by_month(s, date_range),
-        "top_products": star.bi_top_products(s, 10, date_range),
-        "region_by_category": star.bi_region_category(s, date_range),
-    }
+    cards = star.dashboard_cards(star.Star.from_tables({n: wh.read(n) for n in names}), date_range)
     rows = []
     for card, df in cards.items():
         rows.append((card, wh.write(df, card, "dashboard").count()))
@@ -385,6 +386,11 @@ def account_version_at_order(spark, source_dir):
     return relational.account_version_at_order(s.order_headers, s.customer_accounts)
 
 
+def orders_in_euro(spark, source_dir):
+    s = _src(spark, source_dir)
+    return relational.orders_in_currency(s.order_headers, s.currency_rates, "EUR")
+
+
 def catalog_hierarchy_walk(spark, source_dir):
     s = _src(spark, source_dir)
     return relational.catalog_hierarchy_walk(s.categories, s.subcategories, s.products)
@@ -475,16 +481,15 @@ ROSTER_DEFAULTS = {"membership_tier": "standard", "is_active": True}
 def insert_rows(spark, source_dir):
     """Create the roster with column defaults and insert every member without tier or activity."""
     wh = warehouse_for(spark, source_dir)
-    name = f"member_roster_{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    maintenance.create_table(wh, name, ROSTER_SCHEMA)
+    roster = maintenance.create_table(wh, "member_roster", ROSTER_SCHEMA)
     members = _src(spark, source_dir).members.select("member_id", F.col("full_name").alias("member_name"))
-    return maintenance.insert_rows(wh, name, members, ROSTER_DEFAULTS)
+    return maintenance.insert_rows(roster, members, ROSTER_DEFAULTS)
 
 
 def truncate_drop(spark, source_dir):
     """Copy the books into a table, truncate it, drop it; report rows and existence after each step."""
     wh = warehouse_for(spark, source_dir)
-    name = f"book_copy_{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
+    name = "book_copy"
     steps = [("created", wh.write(_src(spark, source_dir).books, name, "raw").count(), True)]
     steps.append(("truncated", maintenance.truncate_table(wh, name).count(), wh.exists(name, "raw")))
     wh.drop(name, "raw")
@@ -499,8 +504,8 @@ def bi_region_category(spark, source_dir):
 def enforce_constraints(spark, source_dir):
     """Append the account rows to an empty constrained table; the write is refused on any violation."""
     wh = warehouse_for(spark, source_dir)
-    target = f"constrained_accounts_{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    return maintenance.write_with_constraints(wh, target, _src(spark, source_dir).customer_accounts, account_constraints())
+    wh.drop("constrained_accounts", "raw")
+    return maintenance.write_with_constraints(wh, "constrained_accounts", _src(spark, source_dir).customer_accounts, account_constraints())
 
 
 # ---------------------------------------------------------------- checks
@@ -597,6 +602,14 @@ def library_seed_load(spark, source_dir):
     return loads.library_seed_load(spark, source_dir, warehouse_for(spark, source_dir))
 
 
+def library_build(spark, source_dir):
+    return loads.library_build(spark, source_dir, warehouse_for(spark, source_dir))
+
+
+def gated_star_publish(spark, source_dir):
+    return gates.gated_star_publish(_src(spark, source_dir), warehouse_for(spark, source_dir))
+
+
 def warehouse_build(spark, source_dir):
     return loads.warehouse_build(spark, source_dir, warehouse_for(spark, source_dir))
 

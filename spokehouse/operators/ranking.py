@@ -349,13 +349,13 @@ def rows_at_ranks(df: DataFrame, columns: dict[str, Column], tie_break: str, ran
 
     Nothing is sorted: the values at the ranks are found inside brackets from a percentile sketch, and so are, among
     the rows that share such a value, the tie-breaks at the ranks left. ``columns`` are numbers without NULLs that a
-    decimal(38,4) can hold, ``tie_break`` a whole number without NULLs; ranks lie between 1 and the number of rows.
+    decimal(38,4) can hold, ``tie_break`` a whole number, NULL before all others; ranks lie between 1 and the number of rows.
     """
     if not ranks:
         return {name: [] for name in columns}
     number = "decimal(38,4)"
     each = F.array(*(F.struct(F.lit(name).alias("_of"), c.cast(number).alias("_value")) for name, c in columns.items()))
-    rows = df.select(F.col(tie_break).alias("_tie"), F.explode(each).alias("_o")).select("_o.*", "_tie").checkpoint()
+    rows = df.select(_nulls_first(F.col(tie_break)).alias("_tie"), F.explode(each).alias("_o")).select("_o.*", "_tie").checkpoint()
     n = df.sparkSession.createDataFrame([(q, r) for q, r in enumerate(ranks)], "_q int, _rank bigint")
     total = rows.count() // len(columns)
     names = df.sparkSession.createDataFrame([(name,) for name in columns], "_of string")
@@ -375,9 +375,18 @@ def rows_at_ranks(df: DataFrame, columns: dict[str, Column], tie_break: str, ran
     return {name: [(cuts[name, q], ties[name, q, 0]) for q in range(len(ranks))] for name in columns}
 
 
+def _nulls_first(tie_break: Column) -> Column:
+    return F.coalesce(tie_break.cast("long"), F.lit(-(1 << 63)))
+
+
+def tile_ends(n: int, tiles: int) -> list[int]:
+    """The ranks at which all tiles but the last end, as NTILE parts n rows; earlier tiles get the extra rows."""
+    return [k * (n // tiles) + min(k, n % tiles) for k in range(1, tiles)] if n else []
+
+
 def tile_by_cuts(value: Column, tie_break: Column, cuts: list[tuple]) -> Column:
     """1 + the number of cuts that come before a row; a cut is the last row of its tile."""
     tile = F.lit(1)
     for cut, tie in cuts:
-        tile = tile + ((value > F.lit(cut)) | ((value == F.lit(cut)) & (tie_break > F.lit(tie)))).cast("int")
+        tile = tile + ((value > F.lit(cut)) | ((value == F.lit(cut)) & (_nulls_first(tie_break) > F.lit(tie)))).cast("int")
     return tile

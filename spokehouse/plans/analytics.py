@@ -12,6 +12,9 @@ in one shuffle partition.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -20,7 +23,16 @@ from spokehouse.functions import month_start, months_between_boundaries, ratio,
 from spokehouse.functions.codes import band, customer_type
 from spokehouse.functions.numeric import dec, percent_change
 from spokehouse.operators.joins import broadcast_if_small
-from spokehouse.operators.ranking import exact_quantiles, ntile_of, order_statistics, top_k, with_position, with_rank
+from spokehouse.operators.ranking import (
+    exact_quantiles,
+    order_statistics,
+    rows_at_ranks,
+    tile_by_cuts,
+    tile_ends,
+    top_k,
+    with_rank,
+    with_running_total,
+)
 from spokehouse.operators.versions import current_accounts, current_headers, current_lines
 
 
@@ -359,24 +371,16 @@ RFM_SEGMENTS = ((13, "Champions"), (10, "Loyal"), (7, "Potential"))
 def rfm_segmentation(order_headers: DataFrame, as_of=None, segments=RFM_SEGMENTS) -> DataFrame:
     """Quintile scores on recency, frequency and spend; 5 is best, ties by customer_id."""
     o = _orders(order_headers)
-    per_c = o.groupBy("customer_id").agg(
-        F.max("order_day").alias("_last"), F.count(F.lit(1)).alias("frequency"), F.sum("total_due").alias("_monetary")
-    )
-    ref = F.lit(as_of).cast("date") if as_of is not None else None
-    if ref is None:
-        latest = o.agg(F.max("order_day").alias("_as_of"))
-        per_c = per_c.crossJoin(F.broadcast(latest))
-    else:
-        per_c = per_c.withColumn("_as_of", ref)
-    per_c = per_c.withColumn("recency_days", F.datediff("_as_of", "_last").cast("int"))
-    scored = per_c
-    for name, col, desc in (("r_score", "recency_days", True), ("f_score", "frequency", False), ("m_score", "_monetary", False)):
-        ordered = F.col(col).desc() if desc else F.col(col).asc()
-        scored = with_position(scored, [ordered, F.col("customer_id").asc()], name=f"_{name}_pos")
-    total = scored.agg(F.count(F.lit(1)).alias("_total"))
-    scored = scored.crossJoin(F.broadcast(total))
-    for name in ("r_score", "f_score", "m_score"):
-        scored = scored.withColumn(name, ntile_of(F.col(f"_{name}_pos"), F.col("_total"), 5))
+    per_c = (
+        o.groupBy("customer_id")
+        .agg(F.max("order_day").alias("_last"), F.count(F.lit(1)).alias("frequency"), F.sum("total_due").alias("_monetary"))
+        .checkpoint()
+    )
+    size = per_c.agg(F.count(F.lit(1)).alias("n"), F.max("_last").alias("latest")).first()
+    scored = per_c.withColumn("recency_days", F.datediff(F.lit(as_of or size["latest"]).cast("date"), "_last").cast("int"))
+    orderings = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("_monetary")}
+    cuts = rows_at_ranks(scored, orderings, "customer_id", tile_ends(size["n"], 5))
+    scored = scored.withColumns({name: tile_by_cuts(value, F.col("customer_id"), cuts[name]) for name, value in orderings.items()})
     rfm_total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     seg = None
     for cut, label in segments:
@@ -396,22 +400,35 @@ def rfm_segmentation(order_headers: DataFrame, as_of=None, segments=RFM_SEGMENTS
 
 
 def pareto_split(order_headers: DataFrame, fraction: float = 0.2) -> DataFrame:
-    per_c = _orders(order_headers).groupBy("customer_id").agg(F.sum("total_due").alias("_rev"))
-    positioned = with_position(per_c, [F.col("_rev").desc(), F.col("customer_id").asc()], name="_pos")
-    total = positioned.agg(F.count(F.lit(1)).alias("_n"), F.sum("_rev").alias("_total"))
+    """Customers and revenue of the top ``fraction`` of customers by revenue, ties by customer_id, and of the rest."""
+    per_c = _orders(order_headers).groupBy("customer_id").agg(F.sum("total_due").alias("_rev")).checkpoint()
+    n, total = per_c.agg(F.count(F.lit(1)), F.sum("_rev")).first()
     pct_top = int(round(fraction * 100))
     top_label, rest_label = f"Top {pct_top}%", f"Bottom {100 - pct_top}%"
-    tagged = positioned.crossJoin(F.broadcast(total)).withColumn(
-        "segment", F.when(F.col("_pos") <= F.floor(F.lit(fraction) * F.col("_n")), top_label).otherwise(rest_label)
-    )
-    agg = tagged.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"), F.sum("_rev").alias("_rev"))
-    labels = tagged.sparkSession.createDataFrame([(top_label,), (rest_label,)], "segment string")
-    full = labels.join(agg, "segment", "left").crossJoin(F.broadcast(total.select("_total")))
-    return full.select(
+    last = math.floor(Decimal(str(fraction)) * n)
+    cut = rows_at_ranks(per_c, {"rev": -F.col("_rev")}, "customer_id", [last])["rev"] if last else []
+    top = tile_by_cuts(-F.col("_rev"), F.col("customer_id"), cut) == 1 if last else F.lit(False)
+    agg = per_c.groupBy(F.when(top, top_label).otherwise(rest_label).alias("segment")).agg(F.count(F.lit(1)).alias("customers"), F.sum("_rev").alias("_rev"))
+    labels = per_c.sparkSession.createDataFrame([(top_label,), (rest_label,)], "segment string")
+    return labels.join(agg, "segment", "left").select(
         "segment",
         F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
         round_money(F.col("_rev"), 2).alias("revenue"),
-        ratio(F.col("_rev") * F.lit(100), F.col("_total"), 1).alias("pct"),
+        ratio(F.col("_rev") * F.lit(100), F.lit(total).cast(dec(29, 4)), 1).alias("pct"),
+    )
+
+
+def pareto_curve(order_headers: DataFrame) -> DataFrame:
+    """Every customer's rank by revenue, and the shares of customers and revenue down to it."""
+    per_c = _orders(order_headers).groupBy("customer_id").agg(F.sum("total_due").alias("revenue"))
+    ranked, n, total = with_running_total(per_c, "revenue", "customer_id", "rank", "cumulative_revenue")
+    return ranked.select(
+        F.col("rank").cast("long").alias("rank"),
+        "customer_id",
+        "revenue",
+        "cumulative_revenue",
+        ratio(F.col("rank").cast(dec(28, 0)) * F.lit(100), F.lit(n).cast(dec(28, 0)), 1).alias("customer_pct"),
+        ratio(F.col("cumulative_revenue").cast(dec(29, 4)) * F.lit(100), F.lit(total).cast(dec(29, 4)), 1).alias("revenue_pct"),
     )
 
 
@@ -552,7 +569,7 @@ def weekday_box_stats(order_headers: DataFrame, cutoff: float = 5000) -> DataFra
 
 
 def freight_trendline(order_headers: DataFrame) -> DataFrame:
-    """Least-squares line of freight on subtotal over all orders, with r squared."""
+    """Least-squares line of freight on subtotal over all orders, with r squared, which needs both to vary."""
     o = _orders(order_headers).select(F.col("sub_total").cast("double").alias("x"), F.col("freight").cast("double").alias("y"))
     agg = o.agg(
         F.count(F.lit(1)).alias("n"),
@@ -560,13 +577,14 @@ def freight_trendline(order_headers: DataFrame) -> DataFrame:
         F.regr_intercept("y", "x").alias("intercept"),
         F.regr_r2("y", "x").alias("r2"),
         F.var_pop("x").alias("_vx"),
+        F.var_pop("y").alias("_vy"),
     )
     spread = F.col("_vx") > 0
     return agg.select(
         "n",
         F.when(spread, F.col("slope")).alias("slope"),
         F.when(spread, F.col("intercept")).alias("intercept"),
-        F.when(spread, F.col("r2")).alias("r2"),
+        F.when(spread & (F.col("_vy") > 0), F.col("r2")).alias("r2"),
     )
 
 
@@ -575,3 +593,44 @@ def revenue_heatmap(order_headers: DataFrame) -> DataFrame:
     o = _orders(order_headers).withColumn("_m", F.month("order_day"))
     wide = o.groupBy(F.year("order_day").alias("year")).pivot("_m", months).agg(F.sum("total_due"))
     return wide.select("year", *[F.round(F.col(str(m)), 0).cast(dec(38, 0)).alias(str(m)) for m in months])
+
+
+def revenue_forecast(order_headers: DataFrame, months: int = 12) -> DataFrame:
+    """Expected revenue of the coming months: a straight trend times what each calendar month usually brings.
+
+    Learned from all full months, two years of them at least for the seasons to count. Orders dated after the table's
+    last change are typing errors and don't take part. ``low`` and ``high`` enclose nine months out of ten if the coming
+    ones stray from the forecast as the past ones did. No rows without a full month.
+    """
+    changed = order_headers.agg(F.max("modified_date").cast("date").alias("_known"))
+    o = _orders(order_headers).crossJoin(F.broadcast(changed)).where(F.col("order_day") <= F.col("_known"))
+    # from here on there is one row per month
+    monthly = o.groupBy(month_start("order_day").alias("month_start")).agg(F.sum("total_due").cast("double").alias("revenue"), F.max("order_day").alias("_day"))
+    ends = monthly.agg(F.min("month_start").alias("_from"), F.max("_day").alias("_to")).where("_from is not null")
+    # a month is full once an order comes on its last day or after it
+    end = F.trunc(F.date_add("_to", 1), "month")
+    span = ends.select("_from", end.alias("_end")).where("_from < _end").checkpoint()
+    every = span.select(F.explode(F.sequence("_from", F.add_months("_end", months - 1), F.expr("interval 1 month"))).alias("month_start"), "_from", "_end")
+    number = F.months_between("month_start", "_from").cast("int")
+    series = every.join(monthly.select("month_start", "revenue"), "month_start", "left").select(
+        "month_start",
+        number.alias("t"),
+        F.month("month_start").alias("season"),
+        F.when(F.col("month_start") < F.col("_end"), F.coalesce("revenue", F.lit(0.0))).alias("revenue"),
+    )
+    past = series.where("revenue is not null")
+    year = Window.orderBy("t").rowsBetween(-6, 5)
+    around = past.withColumns({"mean": F.avg("revenue").over(year), "n": F.count(F.lit(1)).over(year), "months": F.count(F.lit(1)).over(Window.partitionBy())})
+    seasons = around.where("n = 12 and mean > 0 and months >= 24").groupBy("season").agg(F.avg(F.col("revenue") / F.col("mean")).alias("factor"))
+    level = seasons.agg(F.avg("factor").alias("level"))
+    factor = F.coalesce(F.col("factor") / F.col("level"), F.lit(1.0))
+    seasonal = series.join(seasons, "season", "left").crossJoin(level).withColumn("factor", factor)
+    plain = F.when(F.col("factor") > 0, F.col("revenue") / F.col("factor"))
+    line = seasonal.agg(F.regr_slope(plain, F.col("t")).alias("slope"), F.regr_intercept(plain, F.col("t")).alias("intercept"), F.avg(plain).alias("flat"))
+    fitted = seasonal.crossJoin(line).withColumn("fit", F.greatest(F.lit(0.0), F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), "flat") * F.col("factor")))
+    missed = fitted.agg(F.coalesce(F.stddev_pop(F.col("revenue") - F.col("fit")), F.lit(0.0)).alias("missed"))
+    reach = F.lit(1.645) * F.col("missed")  # of a normal distribution, nine tenths lie this many deviations around the mean
+    money = lambda c: F.round(c, 2).cast(dec(38, 2))
+    return fitted.where("revenue is null").crossJoin(missed).select(
+        "month_start", money(F.col("fit")).alias("revenue"), money(F.greatest(F.lit(0.0), F.col("fit") - reach)).alias("low"), money(F.col("fit") + reach).alias("high")
+    )

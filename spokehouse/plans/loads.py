@@ -9,10 +9,11 @@ re-running a load gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.codes import REGION_GROUPS
@@ -74,6 +75,31 @@ def library_seed_load(spark: SparkSession, source_dir: str, warehouse: Warehouse
     return spark.createDataFrame(report, "table_name string, rows_written bigint")
 
 
+# The library's tests: keys are unique and present, and loans refer to books and members that exist.
+_LIBRARY_KEYS = {"stg_books": "book_id", "stg_members": "member_id", "stg_loans": "loan_id", "book_popularity": "book_id", "member_activity": "member_id"}
+_LOAN_PARENTS = {"book_id": "stg_books", "member_id": "stg_members"}
+
+
+def library_build(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The library's warehouse from raw tables to marts, and what its tests find: one row per test.
+
+    Failing tests stop nothing. Their rows are saved in ``quality.library_failures``.
+    """
+    library_seed_load(spark, source_dir, warehouse)
+    books, members, loans = (warehouse.read(name, "raw") for name in ("books", "members", "loans"))
+    tables = {"stg_books": staging.stg_books(books), "stg_members": staging.stg_members(members), "stg_loans": staging.stg_loans(loans)}
+    for view, df in tables.items():
+        df.createOrReplaceTempView(view)
+    tables["book_popularity"] = warehouse.write(marts.book_popularity(books, loans), "book_popularity")
+    tables["member_activity"] = warehouse.write(marts.member_activity(members, loans), "member_activity")
+    tests = [(table, key, kind, None) for table, key in _LIBRARY_KEYS.items() for kind in ("unique", "not_null")]
+    tests += [("stg_loans", key, kind, (parent, key)) for key, parent in _LOAN_PARENTS.items() for kind in ("not_null", "relationships")]
+    checks = [Check(f"{kind}_{table}_{column}", kind, table, (column,), argument) for table, column, kind, argument in tests]
+    found = run_checks(warehouse, tables, checks, "library_failures")
+    rows = [(table, column, kind, failures, status) for (table, column, kind, _), (_, failures, status) in zip(tests, found, strict=True)]
+    return spark.createDataFrame(rows, "relation string, column_name string, test string, failures bigint, status string")
+
+
 @dataclass(frozen=True)
 class Check:
     """One declared data check: see ``operators.checks.failing_rows`` for the kinds.
@@ -89,16 +115,34 @@ class Check:
     blocking: bool = True
 
 
+# How failing rows are written as JSON and read again.
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def _as_json(row: Column, df: DataFrame) -> Column:
+    """A row of ``df`` as text, with the types to read it back."""
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    return F.struct(F.to_json(row, _JSON_OPTIONS).alias("failing_row"), F.lit(types).alias("row_type")).alias("failing_row")
+
+
+def saved_failures(warehouse: Warehouse, check_name: str, table_name: str = "check_failures", layer: str = "quality") -> DataFrame | None:
+    """The rows that failed a check when it last ran, with the columns it returned; None if there were none."""
+    rows = warehouse.read(table_name, layer).where(F.col("check_name") == check_name)
+    first = rows.select("row_type").first()
+    return first and rows.select(F.from_json("failing_row", first[0], _JSON_OPTIONS).alias("r")).select("r.*")
+
+
 def run_checks(
     warehouse: Warehouse, tables: dict[str, DataFrame], checks: list[Check], table_name: str, layer: str = "quality"
 ) -> list[tuple[str, int, str]]:
     """Run checks and save their failing rows; return (name, failures, status) per check.
 
     All checks of one call write together: each failing row is kept whole as a
-    JSON object beside its check's name, and the rows land in one table, so a
-    list of checks costs one write job, not one per check. Row-level checks on
-    the same table share one scan of it. Failure counts are
-    read back from that table; a filter on check_name selects one check's rows.
+    JSON object, NULL fields included, under its check's name, and the rows land
+    in one table with a folder per check, so a list of checks costs one write
+    job, not one per check. Row-level checks on the same table share one scan of
+    it. Failure counts are read back from that table; ``saved_failures`` gives
+    one check's rows with their columns.
     """
     names = [c.check_name for c in checks]
     if len(set(names)) != len(names):
@@ -112,17 +156,17 @@ def run_checks(
             row_level.setdefault(c.table, []).append(c)
             continue
         failing = failing_rows(c.kind, tables, c.table, list(c.columns), c.argument)
-        parts.append(failing.select(F.lit(c.check_name).alias("check_name"), F.to_json(F.struct(*failing.columns)).alias("failing_row")))
+        parts.append(failing.select(F.lit(c.check_name).alias("check_name"), _as_json(F.struct(*failing.columns), failing)))
     for table, listed in row_level.items():
         # one scan per table: each row carries the names of the row checks it fails
         df = tables[table]
         failed = F.array(*[F.when(row_failure(c.kind, list(c.columns), c.argument), F.lit(c.check_name)) for c in listed])
         tagged = df.select(F.struct(*df.columns).alias("_row"), F.explode(F.filter(failed, lambda n: n.isNotNull())).alias("check_name"))
-        parts.append(tagged.select("check_name", F.to_json("_row").alias("failing_row")))
+        parts.append(tagged.select("check_name", _as_json(F.col("_row"), df)))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    saved = warehouse.write(union, table_name, layer)
+    saved = warehouse.write(union.select("check_name", "failing_row.*"), table_name, layer, ["check_name"])
     found = dict(saved.groupBy("check_name").count().collect())
     return [(n, int(found.get(n, 0)), "pass" if found.get(n, 0) == 0 else "fail") for n in names]
 
@@ -192,6 +236,18 @@ PARTITIONED_BY = {"fact_sales": ["order_month"]}
 GOLD_DEPENDS_ON = {"fact_sales": ["dim_date", "dim_customer", "dim_product", "dim_sales_territory", "dim_sales_person"]}
 
 
+def gold_tables(src: Sources) -> dict[str, Callable[[], DataFrame]]:
+    """How each gold table is made from the sources. None needs another: their keys are hashes."""
+    return {
+        "dim_date": lambda: marts.dim_date(src.spark),
+        "dim_customer": lambda: marts.dim_customer(src.customer_accounts, src.people),
+        "dim_product": lambda: marts.dim_product(src.products, src.subcategories, src.categories),
+        "dim_sales_territory": lambda: marts.dim_sales_territory(src.territories),
+        "dim_sales_person": lambda: marts.dim_sales_person(src.sales_reps, src.people),
+        "fact_sales": lambda: marts.fact_sales(src.order_lines, src.order_headers, ("order_month",)),
+    }
+
+
 def warehouse_build(
     spark: SparkSession, source_dir: str, warehouse: Warehouse, parallelism: int = 6, checks: dict[str, list[Check]] = GOLD_CHECKS
 ) -> DataFrame:
@@ -213,14 +269,7 @@ def warehouse_build(
         df.createOrReplaceTempView(view)
         views[view] = df
     counts = _count_all(views)
-    gold = {
-        "dim_date": lambda: marts.dim_date(spark),
-        "dim_customer": lambda: marts.dim_customer(src.customer_accounts, src.people),
-        "dim_product": lambda: marts.dim_product(src.products, src.subcategories, src.categories),
-        "dim_sales_territory": lambda: marts.dim_sales_territory(src.territories),
-        "dim_sales_person": lambda: marts.dim_sales_person(src.sales_reps, src.people),
-        "fact_sales": lambda: marts.fact_sales(src.order_lines, src.order_headers, ("order_month",)),
-    }
+    gold = gold_tables(src)
 
     def build_one(name: str) -> tuple[str, str, DataFrame, int]:
         version = warehouse.stage(gold[name](), name, "gold", PARTITIONED_BY.get(name))
@@ -380,23 +429,30 @@ def territory_versions(accounts: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+HISTORY_SCHEMA = "customer_id bigint, territory_id int, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, kept_in string"
+
+
 def customer_territory_history(spark: SparkSession, customer_accounts: DataFrame, warehouse: Warehouse, name: str = "customer_territory_history") -> DataFrame:
-    """Keep the history table current: close changed current versions and append new ones.
+    """Bring the written history up to date: close versions that have ended and add new ones.
 
-    Closed versions are never rewritten. For each customer only its current
-    version and the account rows after that version's start are re-examined.
+    Current versions are kept in one part of the table and closed ones in others, which are never written again.
+    Only customers with account rows after their current version's start are looked at anew; without any, nothing is
+    written.
     """
-    layer = "gold"
-    if not warehouse.exists(name, layer):
-        return warehouse.write(territory_versions(customer_accounts), name, layer)
-    history = warehouse.read(name, layer)
-    closed = history.filter(~F.col("is_current"))
-    current = history.filter(F.col("is_current")).select("customer_id", "territory_id", F.col("valid_from").alias("modified_date"))
-    starts = current.select("customer_id", F.col("modified_date").alias("_from"))
-    rows = customer_accounts.select("customer_id", "territory_id", "modified_date")
-    newer = rows.join(starts, "customer_id", "left").filter(F.col("_from").isNull() | (F.col("modified_date") > F.col("_from"))).drop("_from")
-    reopened = territory_versions(current.unionByName(newer))
-    return warehouse.write(closed.unionByName(reopened), name, layer)
+    schema = spark.createDataFrame([], HISTORY_SCHEMA).schema
+    table = PartedTable(warehouse, name, "kept_in", schema)
+    columns = [c for c in schema.names if c != "kept_in"]
+    current = table.read(lambda part: part == "current").select(*columns)
+    starts = current.select("customer_id", F.col("valid_from").alias("_from"))
+    rows = customer_accounts.select("customer_id", "territory_id", "modified_date").join(starts, "customer_id", "left")
+    newer = rows.filter(F.col("_from").isNull() | (F.col("modified_date") > F.col("_from"))).drop("_from").checkpoint()
+    if not table.exists() or not newer.isEmpty():
+        customers = newer.select("customer_id").distinct()
+        known = current.join(customers, "customer_id", "left_semi").select("customer_id", "territory_id", F.col("valid_from").alias("modified_date"))
+        versions = current.join(customers, "customer_id", "left_anti").unionByName(territory_versions(known.unionByName(newer)))
+        closed = f"closed-{warehouse.sequence(name) + 1:06d}"
+        table.replace(versions.withColumn("kept_in", F.when(F.col("is_current"), "current").otherwise(closed)), ["current"])
+    return table.read().select(*columns)
 
 
 # ---------------------------------------------------------------- freshness

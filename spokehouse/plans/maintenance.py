@@ -8,12 +8,14 @@ change that fails half-way publishes nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from spokehouse.sources.parts import PartedTable
 from spokehouse.sources.warehouse import Warehouse
 
 
@@ -58,29 +60,30 @@ def evolve_member_schema(members: DataFrame) -> DataFrame:
     )
 
 
-def create_table(warehouse: Warehouse, name: str, schema: str, layer: str = "raw") -> DataFrame:
-    """CREATE TABLE: publish an empty first version with the given DDL schema."""
-    spark = warehouse.spark
-    return warehouse.write(spark.createDataFrame([], schema), name, layer)
+# Tables that rows are inserted into keep the rows of each insert in files of their own, told apart by this column.
+INSERT = "_insert"
 
 
-def insert_rows(warehouse: Warehouse, name: str, rows: DataFrame, defaults: dict[str, object], layer: str = "raw") -> DataFrame:
-    """INSERT INTO name (columns of ``rows``): omitted columns take their default, all are cast to the table's types.
+def create_table(warehouse: Warehouse, name: str, schema: str, layer: str = "raw") -> PartedTable:
+    """CREATE OR REPLACE TABLE: an empty table with the given DDL schema."""
+    empty = warehouse.spark.createDataFrame([], f"{schema}, {INSERT} string")
+    table = PartedTable(warehouse, name, INSERT, empty.schema, layer)
+    table.replace(empty)
+    return table
 
-    The table's rows plus the new ones are published as the next version.
+
+def insert_rows(table: PartedTable, rows: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """INSERT INTO (columns of ``rows``): omitted columns take their default, all are cast to the table's types.
+
+    Only the new rows are written. Returns the whole table.
     """
-    table = warehouse.read(name, layer)
-    missing = [f for f in table.schema.fields if f.name not in rows.columns]
-    unknown = [f for f in missing if f.name not in defaults and not f.nullable]
+    fields = [f for f in table.schema.fields if f.name != INSERT]
+    unknown = [f.name for f in fields if f.name not in rows.columns and f.name not in defaults and not f.nullable]
     if unknown:
-        raise ValueError(f"no value or default for {[f.name for f in unknown]}")
-    filled = rows.select(
-        *[
-            (F.col(f.name) if f.name in rows.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
-            for f in table.schema.fields
-        ]
-    )
-    return warehouse.write(table.unionByName(filled), name, layer)
+        raise ValueError(f"no value or default for {unknown}")
+    filled = [(F.col(f.name) if f.name in rows.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name) for f in fields]
+    table.add(rows.select(*filled, F.lit(uuid.uuid4().hex).alias(INSERT)))
+    return table.read().drop(INSERT)
 
 
 def truncate_table(warehouse: Warehouse, name: str, layer: str = "raw") -> DataFrame:

@@ -300,25 +300,33 @@ def line_cost_allocation(order_lines: DataFrame, order_headers: DataFrame) -> Da
     )
 
 
-def dim_currency(order_headers: DataFrame, currency_rates: DataFrame | None = None, default_code: str = "USD") -> DataFrame:
+def dim_currency(order_headers: DataFrame, currency_rates: DataFrame, default_code: str = "USD") -> DataFrame:
     """Currency dimension keyed by currency_rate_id, one row per rate id used by current orders.
 
-    Without a rate table the source carries no currency code, so every rate id
-    maps to ``default_code``; orders without a rate id get the default row (rate
-    id NULL). With a rate table (currency_rate_id, to_currency_code) the code
-    comes from it and unknown ids fall back to the default.
+    A rate leads from the shop's own currency to that of the order, whose code it gives. Orders without a rate id (one
+    row, with a NULL id) and with one that the rates lack are in ``default_code``.
     """
     used = current_headers(order_headers).select("currency_rate_id").distinct()
-    if currency_rates is not None:
-        rates = currency_rates.select("currency_rate_id", F.col("to_currency_code").alias("_code"))
-        used = used.join(rates, "currency_rate_id", "left")
-    else:
-        used = used.withColumn("_code", F.lit(None).cast("string"))
-    return used.select(
+    rates = currency_rates.select("currency_rate_id", F.col("to_currency_code").alias("_code"))
+    return used.join(rates, "currency_rate_id", "left").select(
         surrogate_key("currency_rate_id", keep_null=False).alias("currency_key"),
         "currency_rate_id",
         F.coalesce("_code", F.lit(default_code)).alias("currency_code"),
-        F.col("currency_rate_id").isNull().alias("is_default"),
+        F.col("_code").isNull().alias("is_default"),
+    )
+
+
+def sales_by_currency(fact: DataFrame, order_headers: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Orders, lines and net sales of the fact per currency code of the orders; amounts aren't converted.
+
+    The fact is added up per order first, so that one row per order is joined.
+    """
+    per_order = fact.groupBy("sales_order_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum("net_amount").alias("_net"))
+    heads = current_headers(order_headers).select("sales_order_id", "currency_rate_id")
+    codes = currencies.select(F.col("currency_rate_id").alias("_id"), "currency_code")
+    coded = per_order.join(heads, "sales_order_id").join(codes, F.col("currency_rate_id").eqNullSafe(F.col("_id")))
+    return coded.groupBy("currency_code").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("_lines").cast("long").alias("line_count"), F.sum("_net").cast(dec(38, 6)).alias("net_amount")
     )
 
 

@@ -226,6 +226,15 @@ SELECT l.segment, CAST(count(s.rev) AS BIGINT) AS customers, CAST(ROUND(sum(s.re
 FROM labels l LEFT JOIN s ON s.segment = l.segment CROSS JOIN total GROUP BY 1
 """
 
+PARETO_CURVE = f"""
+WITH c AS (SELECT customer_id, sum(total_due) AS revenue FROM {ORDERS} GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, customer_id) AS rank, sum(revenue) OVER (ORDER BY revenue DESC) AS cumulative,
+             count(*) OVER () AS n, sum(revenue) OVER () AS total FROM c)
+SELECT CAST(rank AS BIGINT) AS rank, customer_id, CAST(revenue AS DECIMAL(29,4)) AS revenue, CAST(cumulative AS DECIMAL(38,4)) AS cumulative_revenue,
+       {R('100 * rank', 'n', 1)} AS customer_pct, {R('100 * cumulative', 'total', 1)} AS revenue_pct
+FROM r
+"""
+
 ORDER_FREQUENCY = f"""
 WITH c AS (SELECT customer_id, count(*) AS n FROM {ORDERS} GROUP BY 1)
 SELECT CASE WHEN n = 1 THEN '1 order' WHEN n <= 5 THEN '2-5 orders' WHEN n <= 10 THEN '6-10 orders' ELSE '10+ orders' END AS segment,
@@ -296,7 +305,7 @@ WITH o AS (SELECT CAST(sub_total AS DOUBLE) AS x, CAST(freight AS DOUBLE) AS y F
 SELECT CAST(count(*) AS BIGINT) AS n,
        CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
        CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
-       CASE WHEN var_pop(x) > 0 THEN regr_r2(y, x) END AS r2
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
 FROM o
 """
 
@@ -389,6 +398,14 @@ SELECT o.sales_order_id, o.customer_id, o.order_date, a.territory_id, a.modified
 FROM {ORDERS} o ASOF JOIN a ON a.customer_id = o.customer_id AND o.order_date >= a.modified_date
 """
 
+ORDERS_IN_EURO = f"""
+WITH r AS (SELECT rate_date, rate FROM currency_rates WHERE from_currency_code = 'USD' AND to_currency_code = 'EUR'
+           QUALIFY row_number() OVER (PARTITION BY rate_date ORDER BY modified_date DESC, currency_rate_id DESC) = 1),
+o AS (SELECT sales_order_id, CAST(order_date AS DATE) AS order_date, total_due FROM {ORDERS})
+SELECT o.*, r.rate_date, r.rate, CAST(o.total_due * r.rate AS DECIMAL(32,10)) AS total_eur
+FROM o ASOF JOIN r ON o.order_date >= r.rate_date
+"""
+
 CATALOG_HIERARCHY_WALK = """
 WITH RECURSIVE nodes AS (
     SELECT 'category' AS node_type, product_category_id AS node_id, NULL::VARCHAR AS parent_type, NULL::INTEGER AS parent_id, name FROM categories
@@ -505,6 +522,21 @@ SELECT o.sales_order_id, md5(CAST(CAST(o.order_date AS DATE) AS VARCHAR)) AS dat
 FROM {ORDERS} o LEFT JOIN s ON s.sales_order_id = o.sales_order_id
 """
 
+_CURRENCY = "coalesce(r.to_currency_code, 'USD')"
+
+DIM_CURRENCY = f"""
+SELECT md5(coalesce(CAST(o.currency_rate_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS currency_key, o.currency_rate_id,
+       {_CURRENCY} AS currency_code, r.currency_rate_id IS NULL AS is_default
+FROM (SELECT DISTINCT currency_rate_id FROM {ORDERS}) o LEFT JOIN currency_rates r ON r.currency_rate_id = o.currency_rate_id
+"""
+
+SALES_BY_CURRENCY = f"""
+SELECT {_CURRENCY} AS currency_code, CAST(count(DISTINCT l.sales_order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(sum(l.line_total) AS DECIMAL(38,6)) AS net_amount
+FROM {LINES} l JOIN {ORDERS} o ON o.sales_order_id = l.sales_order_id LEFT JOIN currency_rates r ON r.currency_rate_id = o.currency_rate_id
+GROUP BY 1
+"""
+
 LINE_COST_ALLOCATION = f"""
 WITH f AS (SELECT l.sales_order_id, l.sales_order_detail_id, l.line_total, o.tax_amt, o.freight
            FROM {LINES} l JOIN {ORDERS} o ON o.sales_order_id = l.sales_order_id),
@@ -813,6 +845,10 @@ REFERENCE_SQL: dict[str, str] = {
     "cohort_retention": COHORT_RETENTION,
     "rfm_segmentation": RFM_SEGMENTATION,
     "pareto_split": PARETO_SPLIT,
+    "pareto_curve": PARETO_CURVE,
+    "orders_in_euro": ORDERS_IN_EURO,
+    "dim_currency": DIM_CURRENCY,
+    "sales_by_currency": SALES_BY_CURRENCY,
     "order_frequency": ORDER_FREQUENCY,
     "basket_stats": BASKET_STATS,
     "product_affinity": PRODUCT_AFFINITY,

@@ -36,6 +36,18 @@ def account_version_at_order(order_headers: DataFrame, customer_accounts: DataFr
     return joined.select("sales_order_id", "customer_id", "order_date", "territory_id", "account_modified_at", "order_territory_id")
 
 
+def orders_in_currency(order_headers: DataFrame, currency_rates: DataFrame, code: str = "EUR", own: str = "USD") -> DataFrame:
+    """Each order's total in another currency, at the latest rate known on its day; orders before the first rate drop.
+
+    A rate corrected later stands for its day: the last one entered counts.
+    """
+    o = current_headers(order_headers).select("sales_order_id", F.col("order_date").cast("date").alias("order_date"), "total_due")
+    rates = currency_rates.where((F.col("from_currency_code") == own) & (F.col("to_currency_code") == code))
+    entered_last = [F.col("modified_date").desc(), F.col("currency_rate_id").desc()]
+    rated = asof_join(o, rates, [], "order_date", "rate_date", {"rate_date": "rate_date", "rate": "rate"}, ties=entered_last)
+    return rated.withColumn(f"total_{code.lower()}", F.col("total_due") * F.col("rate"))
+
+
 def walk_tree(nodes: DataFrame, root_types: list[str], separator: str = " > ") -> DataFrame:
     """Walk parent pointers down from the roots, level by level.
 

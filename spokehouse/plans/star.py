@@ -67,6 +67,12 @@ class Star:
         }
         return cls(fact, dims)
 
+    @classmethod
+    def from_tables(cls, tables: dict[str, DataFrame]) -> "Star":
+        """From written gold tables by name."""
+        names = {"date": "dim_date", "customer": "dim_customer", "product": "dim_product", "territory": "dim_sales_territory", "sales_person": "dim_sales_person"}
+        return cls(tables["fact_sales"], {dim: tables[table] for dim, table in names.items()})
+
     def _dimension(self, name: str, columns: list[str], where: Column | None = None) -> DataFrame:
         key = DIMENSION_KEYS[name]
         d = self.dimensions[name]
@@ -192,6 +198,16 @@ def bi_region_category(star: Star, date_range: tuple[dt.date | None, dt.date | N
     )
 
 
+def dashboard_cards(star: Star, date_range: tuple[dt.date | None, dt.date | None] | None = None) -> dict[str, DataFrame]:
+    """The four cards of the sales dashboard, filtered alike."""
+    return {
+        "revenue_by_customer_type": bi_revenue_by_customer_type(star, date_range),
+        "revenue_by_month": bi_revenue_by_month(star, date_range),
+        "top_products": bi_top_products(star, 10, date_range),
+        "region_by_category": bi_region_category(star, date_range),
+    }
+
+
 def bi_sales_leaderboard(star: Star) -> DataFrame:
     reps = star.dimensions["sales_person"].filter(
         F.col("sales_person_name").isNotNull() & (F.col("sales_person_name") != "")

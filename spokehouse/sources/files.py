@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import csv
-import io
+from urllib.parse import urlparse
 
 import pandas as pd
-
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -75,16 +75,26 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(s.getPath().toString() for s in statuses if s.isFile())
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The header fields of one CSV file, reading only its first line."""
-    jvm, p, fs = _hadoop(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine() or ""
-    finally:
-        stream.close()
-    return next(csv.reader(io.StringIO(line.lstrip("﻿"))), [])
+def _header(path: str) -> list[str]:
+    """The header fields of one CSV file, reading no further than its first line."""
+    parts = urlparse(path)
+    store, name = (fs.LocalFileSystem(), parts.path) if parts.scheme in ("", "file") else fs.FileSystem.from_uri(path)
+    line = b""
+    with store.open_input_stream(name) as f:
+        while b"\n" not in line and (more := f.read(1 << 14)):
+            line += more
+    return next(csv.reader([line.split(b"\n")[0].decode("utf-8-sig").rstrip("\r")]), [])
+
+
+def read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, header) of CSV files. Tasks open the files, many at a time."""
+
+    def read(batches):
+        for batch in batches:
+            yield batch.assign(header=[_header(p) for p in batch["path"]])
+
+    listed = spark.createDataFrame([(p,) for p in paths], "path string")
+    return listed.repartition(max(1, min(len(paths), 10_000))).mapInPandas(read, "path string, header array<string>")
 
 
 def scan_with_filename(spark: SparkSession, folder: str, pattern: str = "*.csv") -> tuple[DataFrame, DataFrame]:
@@ -94,22 +104,30 @@ def scan_with_filename(spark: SparkSession, folder: str, pattern: str = "*.csv")
     unioned by column name with missing columns NULL. Columns are read as text.
     Returns (rows with a ``file_name`` column, files with their header width).
     """
-    files = list_files(spark, folder, pattern)
-    groups: dict[tuple[str, ...], list[str]] = {}
-    widths = []
-    for f in files:
-        header = tuple(read_header(spark, f))
-        groups.setdefault(header, []).append(f)
-        widths.append((f.rsplit("/", 1)[-1], len(header)))
-    tables = None
-    for header, paths in groups.items():
+    headers = read_headers(spark, list_files(spark, folder, pattern)).checkpoint()
+    tables = spark.createDataFrame([], "file_name string")
+    for header, paths in headers.groupBy("header").agg(F.collect_list("path")).collect():
         df = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"`{h}` string" for h in header)).csv(paths)
-        df = df.withColumn("file_name", F.col("_metadata.file_name"))
-        tables = df if tables is None else tables.unionByName(df, allowMissingColumns=True)
-    file_table = spark.createDataFrame(widths, "file_name string, column_count int")
-    if tables is None:
-        tables = spark.createDataFrame([], "file_name string")
-    return tables, file_table
+        tables = tables.unionByName(df.withColumn("file_name", F.col("_metadata.file_name")), allowMissingColumns=True)
+    return tables, headers.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.size("header").alias("column_count"))
+
+
+def scan_tree(spark: SparkSession, root: str, schema: StructType | str, pattern: str = "*.parquet", folder: str = "folder") -> DataFrame:
+    """Read all Parquet files below ``root``, at any depth, as one table, with the folder each row was in.
+
+    Folders are paths relative to the root, '' for the root itself. Nothing is read out of their names.
+    """
+    base = f"{_hadoop(spark, root)[2].makeQualified(_hadoop(spark, root)[1]).toUri().getPath().rstrip('/')}/"
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).parquet(root)
+    # the path comes as a URI; a plus sign in it stands for itself
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substring_index(path, base, -1) if base != "/" else F.regexp_replace(path, "^[^/]*//[^/]*/", "")
+    return rows.withColumn(folder, F.regexp_replace(below, "/?[^/]*$", ""))
+
+
+def folder_totals(rows: DataFrame, amount: str, folder: str = "folder") -> DataFrame:
+    """Rows and the sum of an amount per folder."""
+    return rows.groupBy(folder).agg(F.count(F.lit(1)).alias("row_count"), F.sum(amount).alias(amount))
 
 
 def file_counts(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -154,8 +172,9 @@ def sink_json_array(df: DataFrame, path: str, files: int) -> None:
 
 
 def _same_bag(a: DataFrame, b: DataFrame) -> bool:
-    """Equal as multisets of rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Equal as multisets of rows, by one grouped count over both."""
+    both = a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1)))
+    return both.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty()
 
 
 def _blank_strings(df: DataFrame) -> DataFrame:

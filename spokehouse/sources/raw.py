@@ -66,6 +66,14 @@ LIBRARY_SCHEMAS: dict[str, str] = {
     "loans": "loan_id bigint, book_id bigint, member_id bigint, loaned_at date, returned_at date",
 }
 
+# Exchange rates: units of the second currency for one of the first, per day.
+RATE_SCHEMAS: dict[str, str] = {
+    "currency_rates": (
+        "currency_rate_id bigint, rate_date date, from_currency_code string, to_currency_code string, rate decimal(12,6), "
+        "modified_date timestamp_ntz"
+    ),
+}
+
 # Primary keys of the sales source tables.
 SALES_KEYS: dict[str, tuple[str, ...]] = {
     "order_headers": ("sales_order_id",),
@@ -79,10 +87,7 @@ SALES_KEYS: dict[str, tuple[str, ...]] = {
     "sales_reps": ("business_entity_id",),
 }
 
-# Tables with the same rows at every data size; a join may broadcast them after a size check.
-REFERENCE_TABLES = ("products", "subcategories", "categories", "territories", "sales_reps")
-
-SCHEMAS = {**SALES_SCHEMAS, **LIBRARY_SCHEMAS}
+SCHEMAS = {**SALES_SCHEMAS, **LIBRARY_SCHEMAS, **RATE_SCHEMAS}
 
 
 def declared_columns(name: str) -> list[tuple[str, str]]:

@@ -17,12 +17,14 @@ operations go through Hadoop's FileSystem API rather than the local disk.
 
 from __future__ import annotations
 
+import json
 import os
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WAREHOUSE_FOLDER = "spokehouse-warehouse"
 
@@ -143,11 +145,15 @@ class Warehouse:
         path = self.current_path(name, layer)
         if path is None:
             raise FileNotFoundError(f"table {layer}.{name} has not been published")
-        return self.spark.read.parquet(path)
+        return self._read(path)
+
+    def _read(self, path: str) -> DataFrame:
+        """A version with the schema it was written with, which its files lack if it has no rows."""
+        return self.spark.read.schema(StructType.fromJson(json.loads(self._fs.read_text(f"{path}/_schema")))).parquet(path)
 
     def read_version(self, name: str, version: str, layer: str = "gold") -> DataFrame:
         """One version of the table, published or not."""
-        return self.spark.read.parquet(f"{self.table_dir(name, layer)}/{version}")
+        return self._read(f"{self.table_dir(name, layer)}/{version}")
 
     def stage(self, df: DataFrame, name: str, layer: str = "gold", partition_by: list[str] | None = None) -> str:
         """Write ``df`` to a new, unpublished version folder and return its name.
@@ -161,6 +167,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(name, layer)}/{version}")
+        self._fs.create_new(f"{self.table_dir(name, layer)}/{version}/_schema", df.schema.json())
         return version
 
     def publish(self, name: str, version: str, layer: str = "gold", after: int | None = None) -> bool:

@@ -12,6 +12,7 @@ from spokehouse.plans import loads, maintenance, marts
 from spokehouse.plans.loads import Check
 from spokehouse.plans.maintenance import Constraint
 from spokehouse.sources import files
+from spokehouse.sources.parts import PartedTable
 from spokehouse.sources.raw import Sources
 from spokehouse.streaming.upsert import order_lines_stream_upsert
 
@@ -133,6 +134,34 @@ def test_history_versions_have_no_gaps_and_one_current(spark, scratch):
     assert closed_before <= {(r.customer_id, r.valid_from) for r in hist if not r.is_current}
 
 
+def test_closed_versions_are_never_written_again(spark, scratch):
+    t = lambda d: dt.datetime(2024, 1, d)
+    rows = [(c, 1, t(1)) for c in range(20)] + [(c, 2, t(2)) for c in range(20)]
+    schema = "customer_id bigint, territory_id int, modified_date timestamp_ntz"
+    loads.customer_territory_history(spark, spark.createDataFrame(rows, schema), scratch)
+    table = PartedTable(scratch, "customer_territory_history", "kept_in", spark.createDataFrame([], loads.HISTORY_SCHEMA).schema)
+    before = table.parts()
+    accounts = spark.createDataFrame([*rows, (3, 7, t(5)), (99, 1, t(5))], schema)
+    hist = loads.customer_territory_history(spark, accounts, scratch)
+    assert _bag(hist) == _bag(loads.territory_versions(accounts))
+    after = table.parts()
+    assert {v: p for v, p in after.items() if v != "current"}.items() >= {v: p for v, p in before.items() if v != "current"}.items()
+    assert sorted(p.row_count for p in after.values()) == [1, 20, 21]
+    # nothing new, nothing written
+    loads.customer_territory_history(spark, accounts, scratch)
+    assert table.parts() == after
+
+
+def test_inserts_write_only_new_rows(spark, scratch):
+    table = maintenance.create_table(scratch, "t", "id int, kind string, active boolean")
+    defaults = {"kind": "plain", "active": True}
+    assert maintenance.insert_rows(table, spark.createDataFrame([(1,)], "id bigint"), defaults).collect() == [(1, "plain", True)]
+    first = table.parts()
+    got = maintenance.insert_rows(table, spark.createDataFrame([("x", 2), ("x", 2)], "kind string, id int"), defaults)
+    assert sorted(map(tuple, got.collect())) == [(1, "plain", True), (2, "x", True), (2, "x", True)]
+    assert first.items() <= table.parts().items()
+
+
 def test_bronze_refresh_is_idempotent_and_keeps_previous_copy_on_failure(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     first = _bag(loads.bronze_full_refresh(spark, folder, scratch))
@@ -223,6 +252,23 @@ def test_folder_of_extracts_with_differing_headers(spark):
     assert sorted(rows.columns) == ["city", "file_name", "id", "name", "zip"]
 
 
+def test_tree_of_folders_is_read_as_one_table(spark, src):
+    root = tempfile.mkdtemp(prefix="spokehouse-tree ü+%-")
+    table = src.territories
+    places = ["", "2022", "2023/01", "2023/02 a+b", "x=1/y/z"]
+    for i, place in enumerate(places):
+        table.where(F.col("territory_id") % len(places) == i).write.mode("append").parquet(f"{root}/{place}")
+    with open(f"{root}/2022/notes.txt", "w") as f:
+        f.write("not a table")
+    got = files.scan_tree(spark, root, table.schema)
+    assert _bag(got.drop("folder")) == _bag(table)
+    counts = {r.folder: r.row_count for r in files.folder_totals(got, "sales_ytd").collect()}
+    expected = {}
+    for r in table.collect():
+        expected[places[r.territory_id % len(places)]] = expected.get(places[r.territory_id % len(places)], 0) + 1
+    assert counts == expected
+
+
 def test_checks_pass_clean_and_catch_planted_faults(spark):
     clean = spark.createDataFrame([(1, "a", 2), (2, "b", 3)], "k int, s string, q int")
     dirty = spark.createDataFrame([(1, "a", 2), (1, " ", -1), (None, None, None)], "k int, s string, q int")
@@ -247,6 +293,12 @@ def test_quality_report_saves_failing_rows(spark, src, scratch):
     saved = scratch.read("check_failures", "quality").filter("check_name = 'terr_groups'")
     assert report["terr_groups"][1] == "fail" and saved.count() == report["terr_groups"][0]
     assert "group_name" in saved.first().failing_row
+    wrong = F.col("group_name").isNotNull() & ~F.col("group_name").isin("North America", "Europe", "Pacific")
+    assert _bag(loads.saved_failures(scratch, "terr_groups")) == _bag(src.territories.where(wrong))
+    assert loads.saved_failures(scratch, "people_key") is None
+    # a missing value is there as such
+    loads.quality_report(spark, tables, [Check("titles", "not_null", "people", ("title",))], scratch)
+    assert _bag(loads.saved_failures(scratch, "titles")) == _bag(src.people.where("title is null"))
 
 
 def test_freshness_status_by_age(spark):

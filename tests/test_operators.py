@@ -12,6 +12,7 @@ from spokehouse.operators.ranking import (
     exact_quantiles,
     rows_at_ranks,
     tile_by_cuts,
+    tile_ends,
     top_k,
     with_ntile,
     with_position,
@@ -181,11 +182,10 @@ def test_running_totals_share_ties(spark, skewed, partitions):
     assert (none.count(), n, whole) == (0, 0, 0)
 
 
-@pytest.mark.parametrize("n", [5, 13, 2000])
+@pytest.mark.parametrize("n", [3, 5, 13, 2000])
 def test_tiles_by_cuts_equal_sql(spark, skewed, n):
     df = skewed.where(f"id < {n}").withColumn("w", -F.col("id") % 11)
-    ranks = [-(-n * k // 5) if n % 5 == 0 else sum(n // 5 + (j < n % 5) for j in range(k)) for k in range(1, 5)]
-    cuts = rows_at_ranks(df, {"v": F.col("v"), "w": F.col("w")}, "id", ranks)
+    cuts = rows_at_ranks(df, {"v": F.col("v"), "w": F.col("w")}, "id", tile_ends(n, 5))
     for name in ("v", "w"):
         got = df.select("id", tile_by_cuts(F.col(name), F.col("id"), cuts[name]).alias("tile"))
         want = df.select("id", F.ntile(5).over(Window.orderBy(name, "id")).alias("tile"))

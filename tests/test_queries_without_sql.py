@@ -92,7 +92,9 @@ def test_currency_dimension_covers_every_rate(spark, folder, orders_pd):
     d = jobs.dim_currency(spark, folder).toPandas()
     used = set(orders_pd.currency_rate_id.dropna().astype(int))
     assert set(d.currency_rate_id.dropna().astype(int)) == used
-    assert (d.currency_code == "USD").all() and d.currency_key.is_unique
+    codes = Sources(spark, folder).currency_rates.toPandas().set_index("currency_rate_id").to_currency_code
+    expected = [codes.get(i, "USD") for i in d.currency_rate_id]
+    assert d.currency_code.tolist() == expected and len(set(expected)) > 5 and d.currency_key.is_unique
 
 
 def test_seed_load_keeps_every_row(spark, data_root, scratch):
