@@ -344,35 +344,43 @@ def with_running_total(df: DataFrame, value: str, tie_break: str, position: str,
     return out.select(*df.columns, (F.col("_n") + F.col("_local")).alias(position), upto.cast(kind).alias(total)), n, whole
 
 
-def rows_at_ranks(df: DataFrame, columns: dict[str, Column], tie_break: str, ranks: list[int]) -> dict[str, list[tuple]]:
+def _values_at(df: DataFrame, wanted: dict[tuple, tuple[Column, int, int]]) -> dict[tuple, tuple[Decimal, int, int]]:
+    """The value at a rank of each (numbers, their count without NULLs, rank), the rows below it and those that hold it.
+
+    A percentile sketch gives two values around the rank. Rows below them are counted, and only the distinct values
+    between them are put in order. Should a rank lie outside after all, it is looked for again with a wider reach.
+    """
+    found: dict[tuple, tuple[Decimal, int, int]] = {}
+    reach = 2 / _SKETCH_ACCURACY
+    while len(found) < len(wanted):
+        names = [name for name in wanted if name not in found]
+        values, sizes, ranks = zip(*(wanted[name] for name in names), strict=True)
+        around = [[max(0.0, r / n - reach), min(1.0, r / n + reach)] for n, r in zip(sizes, ranks, strict=True)]
+        probes = df.agg(*(F.percentile_approx(v, p, _SKETCH_ACCURACY).alias(f"p{i}") for i, (v, p) in enumerate(zip(values, around, strict=True)))).first()
+        below = df.agg(*(F.count_if(v < F.lit(low)).alias(f"n{i}") for i, (v, (low, _)) in enumerate(zip(values, probes, strict=True)))).first()
+        between = [F.when(v.between(low, high), F.struct(F.lit(i).alias("i"), v.alias("v"))) for i, (v, (low, high)) in enumerate(zip(values, probes, strict=True))]
+        held = df.select(F.explode(F.array_compact(F.array(*between))).alias("b")).groupBy("b.i", "b.v").agg(F.count(F.lit(1)).alias("n"))
+        before = F.coalesce(F.sum("n").over(Window.partitionBy("i").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        left = F.get(F.array(*(F.lit(r - n) for r, n in zip(ranks, below, strict=True))), F.col("i"))
+        for r in held.withColumn("before", before).where((F.col("before") < left) & (left <= F.col("before") + F.col("n"))).collect():
+            found[names[r["i"]]] = (r["v"], below[r["i"]] + r["before"], r["n"])
+        reach = min(1.0, 20 * reach)
+    return found
+
+
+def rows_at_ranks(df: DataFrame, columns: dict[str, Column], tie_break: str, ranks: list[int], n: int) -> dict[str, list[tuple]]:
     """For each named ordering, the rows at the given 1-based ranks, as (value, tie_break) in ascending order.
 
-    Nothing is sorted: the values at the ranks are found inside brackets from a percentile sketch, and so are, among
-    the rows that share such a value, the tie-breaks at the ranks left. ``columns`` are numbers without NULLs that a
-    decimal(38,4) can hold, ``tie_break`` a whole number, NULL before all others; ranks lie between 1 and the number of rows.
+    Nothing is sorted as a whole: first the values at the ranks are found, then, among the rows that share such a value,
+    the tie-breaks at the ranks left. ``columns`` are numbers without NULLs that a decimal(38,4) can hold, ``tie_break``
+    a whole number, NULL before all others. ``n`` is the number of rows; they are read six times, so checkpoint them.
     """
-    if not ranks:
-        return {name: [] for name in columns}
-    number = "decimal(38,4)"
-    each = F.array(*(F.struct(F.lit(name).alias("_of"), c.cast(number).alias("_value")) for name, c in columns.items()))
-    rows = df.select(_nulls_first(F.col(tie_break)).alias("_tie"), F.explode(each).alias("_o")).select("_o.*", "_tie").checkpoint()
-    n = df.sparkSession.createDataFrame([(q, r) for q, r in enumerate(ranks)], "_q int, _rank bigint")
-    total = rows.count() // len(columns)
-    names = df.sparkSession.createDataFrame([(name,) for name in columns], "_of string")
-
-    def at(values: DataFrame, value: str, groups: list[str], probabilities: list[float], targets: DataFrame) -> dict:
-        aimed = targets.select(*groups, "_q", F.col("_rank").alias("_lo_rank"), F.col("_rank").alias("_hi_rank"), F.lit(0.0).alias("_frac"))
-        found = _bracketed_values(values, value, groups, probabilities, aimed).where("_side = 'lo'")
-        return {tuple(r[g] for g in (*groups, "_q")): r["_v"] for r in found.collect()}
-
-    cuts = at(rows, "_value", ["_of"], [r / total for r in ranks], names.crossJoin(n))
-    table = df.sparkSession.createDataFrame([(of, q, ranks[q], v) for (of, q), v in cuts.items()], f"_of string, _cut int, _at bigint, _edge {number}")
-    sides = rows.join(F.broadcast(table), "_of").groupBy("_of", "_cut", "_at", "_edge")
-    left = sides.agg(F.count_if(F.col("_value") < F.col("_edge")).alias("_below")).select("_of", "_cut", "_edge", F.lit(0).alias("_q"), (F.col("_at") - F.col("_below")).alias("_rank"))
-    left = df.sparkSession.createDataFrame(left.collect(), left.schema)
-    tied = rows.join(F.broadcast(left), "_of").where(F.col("_value") == F.col("_edge")).select("_of", "_cut", "_tie")
-    ties = at(tied, "_tie", ["_of", "_cut"], [0.5], left)
-    return {name: [(cuts[name, q], ties[name, q, 0]) for q in range(len(ranks))] for name in columns}
+    values = {name: c.cast("decimal(38,4)") for name, c in columns.items()}
+    cuts = {(name, rank): (values[name], n, rank) for name in columns for rank in set(ranks)}
+    cuts = _values_at(df, cuts)
+    tied = {(name, rank): (F.when(values[name] == F.lit(v), _nulls_first(F.col(tie_break))), same, rank - below) for (name, rank), (v, below, same) in cuts.items()}
+    ties = _values_at(df, tied)
+    return {name: [(cuts[name, rank][0], ties[name, rank][0]) for rank in ranks] for name in columns}
 
 
 def _nulls_first(tie_break: Column) -> Column:

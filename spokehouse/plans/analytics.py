@@ -379,7 +379,7 @@ def rfm_segmentation(order_headers: DataFrame, as_of=None, segments=RFM_SEGMENTS
     size = per_c.agg(F.count(F.lit(1)).alias("n"), F.max("_last").alias("latest")).first()
     scored = per_c.withColumn("recency_days", F.datediff(F.lit(as_of or size["latest"]).cast("date"), "_last").cast("int"))
     orderings = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("_monetary")}
-    cuts = rows_at_ranks(scored, orderings, "customer_id", tile_ends(size["n"], 5))
+    cuts = rows_at_ranks(scored, orderings, "customer_id", tile_ends(size["n"], 5), size["n"])
     scored = scored.withColumns({name: tile_by_cuts(value, F.col("customer_id"), cuts[name]) for name, value in orderings.items()})
     rfm_total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     seg = None
@@ -406,7 +406,7 @@ def pareto_split(order_headers: DataFrame, fraction: float = 0.2) -> DataFrame:
     pct_top = int(round(fraction * 100))
     top_label, rest_label = f"Top {pct_top}%", f"Bottom {100 - pct_top}%"
     last = math.floor(Decimal(str(fraction)) * n)
-    cut = rows_at_ranks(per_c, {"rev": -F.col("_rev")}, "customer_id", [last])["rev"] if last else []
+    cut = rows_at_ranks(per_c, {"rev": -F.col("_rev")}, "customer_id", [last], n)["rev"] if last else []
     top = tile_by_cuts(-F.col("_rev"), F.col("customer_id"), cut) == 1 if last else F.lit(False)
     agg = per_c.groupBy(F.when(top, top_label).otherwise(rest_label).alias("segment")).agg(F.count(F.lit(1)).alias("customers"), F.sum("_rev").alias("_rev"))
     labels = per_c.sparkSession.createDataFrame([(top_label,), (rest_label,)], "segment string")
@@ -598,14 +598,21 @@ def revenue_heatmap(order_headers: DataFrame) -> DataFrame:
 def revenue_forecast(order_headers: DataFrame, months: int = 12) -> DataFrame:
     """Expected revenue of the coming months: a straight trend times what each calendar month usually brings.
 
-    Learned from all full months, two years of them at least for the seasons to count. Orders dated after the table's
-    last change are typing errors and don't take part. ``low`` and ``high`` enclose nine months out of ten if the coming
-    ones stray from the forecast as the past ones did. No rows without a full month.
+    Learned from all full months, two years of them at least for the seasons to count. Where no order is dated for more
+    than a year, only the side with more orders takes part: the others' dates are typing errors. ``low`` and ``high``
+    enclose nine months out of ten if the coming ones stray from the forecast as the past ones did. No rows without a
+    full month.
     """
-    changed = order_headers.agg(F.max("modified_date").cast("date").alias("_known"))
-    o = _orders(order_headers).crossJoin(F.broadcast(changed)).where(F.col("order_day") <= F.col("_known"))
     # from here on there is one row per month
-    monthly = o.groupBy(month_start("order_day").alias("month_start")).agg(F.sum("total_due").cast("double").alias("revenue"), F.max("order_day").alias("_day"))
+    monthly = _orders(order_headers).groupBy(month_start("order_day").alias("month_start")).agg(
+        F.sum("total_due").cast("double").alias("revenue"), F.max("order_day").alias("_day"), F.count(F.lit(1)).alias("_n")
+    )
+    in_order = Window.orderBy("month_start")
+    apart = F.months_between("month_start", F.lag("month_start").over(in_order)) > 13
+    monthly = monthly.withColumn("_gap", F.coalesce(apart.cast("int"), F.lit(0))).withColumn("_run", F.sum("_gap").over(in_order))
+    monthly = monthly.withColumn("_of_run", F.sum("_n").over(Window.partitionBy("_run"))).coalesce(1).checkpoint()
+    longest = monthly.agg(F.max_by("_run", F.struct("_of_run", "_run")).alias("_run"))
+    monthly = monthly.join(longest, "_run")
     ends = monthly.agg(F.min("month_start").alias("_from"), F.max("_day").alias("_to")).where("_from is not null")
     # a month is full once an order comes on its last day or after it
     end = F.trunc(F.date_add("_to", 1), "month")

@@ -185,7 +185,7 @@ def test_running_totals_share_ties(spark, skewed, partitions):
 @pytest.mark.parametrize("n", [3, 5, 13, 2000])
 def test_tiles_by_cuts_equal_sql(spark, skewed, n):
     df = skewed.where(f"id < {n}").withColumn("w", -F.col("id") % 11)
-    cuts = rows_at_ranks(df, {"v": F.col("v"), "w": F.col("w")}, "id", tile_ends(n, 5))
+    cuts = rows_at_ranks(df, {"v": F.col("v"), "w": F.col("w")}, "id", tile_ends(n, 5), n)
     for name in ("v", "w"):
         got = df.select("id", tile_by_cuts(F.col(name), F.col("id"), cuts[name]).alias("tile"))
         want = df.select("id", F.ntile(5).over(Window.orderBy(name, "id")).alias("tile"))

@@ -1,8 +1,10 @@
 """Queries whose output is not fixed by SQL, checked by invariants and brute force."""
 
+import datetime as dt
 import math
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,3 +214,27 @@ def test_deep_pages_equal_shallow_ones(spark, folder, monkeypatch):
     monkeypatch.setattr(relational, "_SHALLOW_PAGE_ROWS", 10)
     deep = relational.order_page(heads, 50, 100).collect()
     assert sorted(shallow) == sorted(deep) and sorted(r.position for r in deep) == list(range(101, 151))
+
+
+def _headers(spark, folder, rows):
+    """Made-up current headers from (customer, day, total)."""
+    like = Sources(spark, folder).order_headers.limit(1)
+    made = spark.createDataFrame(
+        [(i, c, dt.datetime.combine(day, dt.time()), Decimal(str(total))) for i, (c, day, total) in enumerate(rows)],
+        "sales_order_id bigint, customer_id bigint, order_date timestamp_ntz, total_due decimal(19,4)",
+    )
+    return made.crossJoin(like.drop(*made.columns)).select(*like.columns)
+
+
+def test_forecast_follows_trend_and_seasons(spark, folder):
+    expected = lambda k: round((1000 + 20 * k) * (1.5 if k % 12 == 11 else 0.9 if k % 12 < 3 else 1.0), 2)
+    month = lambda k, day: dt.date(2020 + k // 12, k % 12 + 1, day)
+    rows = [(1, month(k, d), expected(k) / 2) for k in range(48) for d in (3, 28)]
+    rows += [(1, dt.date(2024, 1, 5), 10), (2, dt.date(2077, 1, 31), 10**6)]  # a month just begun, and a typing error
+    got = analytics.revenue_forecast(_headers(spark, folder, rows)).orderBy("month_start").collect()
+    assert [r.month_start for r in got] == [month(k, 1) for k in range(48, 60)]
+    for k, r in enumerate(got, 48):
+        assert abs(float(r.revenue) / expected(k) - 1) < 0.05 and r.low <= r.revenue <= r.high
+    few = analytics.revenue_forecast(_headers(spark, folder, [(1, dt.date(2024, m, 28), 50) for m in (1, 2)]), 2).orderBy("month_start").collect()
+    assert [(r.month_start, float(r.revenue)) for r in few] == [(dt.date(2024, 2, 1), 50.0), (dt.date(2024, 3, 1), 50.0)]
+    assert analytics.revenue_forecast(_headers(spark, folder, [])).count() == 0
