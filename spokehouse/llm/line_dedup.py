@@ -2,6 +2,8 @@
 
 Every three consecutive lines with something on them are a window. A window found in several
 places stays in the first, by document id and line; all lines that later finds cover are removed.
+Windows are equal if two independent 64-bit hashes of them are, so that even among trillions no text
+goes for a chance match.
 """
 
 from __future__ import annotations
@@ -16,15 +18,16 @@ REMOVED = "removed_lines"
 
 
 def _windows(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows (row, key, window, start, end) with the lines from start to end, counted from 0."""
+    """Rows (row, key, window, check, start, end) with the lines from start to end, counted from 0."""
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("i"), F.trim(F.regexp_replace(line, r"[\t\x0B\f\r]", " ")).alias("line")))
-    shown = F.transform(F.filter(lines, lambda x: x.line != ""), lambda x: F.struct(x.i.alias("i"), F.xxhash64(x.line).alias("h")))
+    shown = F.transform(F.filter(lines, lambda x: x.line != ""), lambda x: F.struct(x.i.alias("i"), F.xxhash64(x.line).alias("h"), F.xxhash64(F.lit(1), x.line).alias("g")))
     held = docs.select(row_hash(F.col(key), F.col(text)).alias("row"), F.col(key).alias("key"), shown.alias("shown")).where(F.size("shown") >= WINDOW_LINES)
     starts = F.slice("shown", 1, F.size("shown") - (WINDOW_LINES - 1))
 
     def window(first, k):
         last = [F.get("shown", k + d) for d in range(1, WINDOW_LINES)]
-        return F.struct(F.xxhash64(first.h, *(x.h for x in last)).alias("window"), first.i.alias("start"), last[-1].i.alias("end"))
+        window, check = (F.xxhash64(first[h], *(x[h] for x in last)) for h in "hg")
+        return F.struct(window.alias("window"), check.alias("check"), first.i.alias("start"), last[-1].i.alias("end"))
 
     return held.select("row", "key", F.explode(F.transform(starts, window)).alias("w")).select("row", "key", "w.*")
 
@@ -33,14 +36,14 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     """The documents without repeated passages, and ``removed_lines``, how many lines each has lost.
 
     Lines are equal if they are so without white space at their ends; blank lines inside a removed passage go
-    with it. Texts of fewer than three visible lines, NULL and empty ones stay as they are. A document all of
+    with it. A passage that overlaps its own repeat counts as one, too: of five equal lines one is left. Texts of fewer than three visible lines, NULL and empty ones stay as they are. A document all of
     whose lines are removed keeps an empty text. Rows that repeat an id and its text count as one document and
     keep the same lines. All columns are returned; one that is named ``removed_lines`` is replaced.
     """
     windows = _windows(docs, key, text).checkpoint()
     place = F.struct("key", "row", "start")
-    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("window", "first")
-    later = join_fresh(windows, firsts, "window").where(place > F.col("first"))
+    firsts = windows.groupBy("window", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    later = join_fresh(windows, firsts.select("window", F.col("check").alias("same"), "first"), "window").where((F.col("check") == F.col("same")) & (place > F.col("first")))
     cuts = later.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
     doc = docs.select(F.struct("*").alias("doc"), row_hash(F.col(key), F.col(text)).alias("row"))

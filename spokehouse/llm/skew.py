@@ -22,5 +22,5 @@ def join_fresh(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
 
 
 def row_hash(*columns: Column) -> Column:
-    """An id of a row by its content, never NULL. Rows that are copies of each other share it."""
-    return F.xxhash64(*columns)
+    """A 128-bit id of a row by its content, as text, never NULL. Rows that are copies of each other share it."""
+    return F.concat(F.hex(F.xxhash64(*columns)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), *columns)))

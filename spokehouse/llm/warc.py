@@ -76,22 +76,25 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, key: str
 
 
 class _Member:
-    """Reads gzip members of a file from a given byte on."""
+    """Reads gzip members of a file one after the other, from a given byte on, and each byte once."""
 
     def __init__(self, file: pa.NativeFile, at: int):
         self.file, self.at = file, at
+        self.ahead, self.held = at, b""  # how far the file has been read, and what of that is left
 
     def read(self) -> Iterator[bytes]:
         """The contents of the member that starts here. Afterwards ``at`` is where the next one starts."""
         unpack = zlib.decompressobj(31)
-        start = self.at
         while not unpack.eof:
-            data = self.file.read_at(CHUNK, start)
-            if not data:
+            if not self.held:
+                self.held = self.file.read_at(CHUNK, self.ahead)
+                self.ahead += len(self.held)
+            if not self.held:
                 raise EOFError(f"a record that starts at byte {self.at} is cut off")
+            data, self.held = self.held, b""
             yield unpack.decompress(data)
-            start += len(data)
-        self.at = start - len(unpack.unused_data)
+        self.held = unpack.unused_data
+        self.at = self.ahead - len(self.held)
 
 
 def _opens_record(file: pa.NativeFile, at: int) -> bool:
@@ -149,14 +152,14 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
             for uri, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 store, path = file_system(uri)
                 with store.open_input_file(path) as file:
-                    at, rows, held = _first_record(file, start, end), [], 0
-                    while at is not None and at < end:
-                        member = _Member(file, at)
+                    end = min(end, file.size())
+                    first = _first_record(file, start, end)
+                    member, rows, held = _Member(file, end if first is None else first), [], 0
+                    while member.at < end:
                         row = _parse(b"".join(member.read()))
                         rows.append(row if with_payload else (*row[:-1], None))
                         held += row[3]
-                        at = member.at if member.at < file.size() else None
-                        if held > CHUNK * 16 or at is None or at >= end:
+                        if held > CHUNK * 16 or member.at >= end:
                             yield pa.record_batch([pa.array(list(c), f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
                             rows, held = [], 0
 

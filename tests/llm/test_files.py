@@ -1,5 +1,6 @@
 """Token ids, packed sequences and archives: what is written comes back."""
 
+import gzip
 import itertools
 import os
 import random
@@ -13,6 +14,7 @@ from spokehouse.llm.encoder import encoder
 from spokehouse.llm.packing import best_fit, cut_documents, empty_bins, pack
 from spokehouse.llm.shared_files import new_folder
 from spokehouse.llm.token_store import EliasFano, TokenFile, read_tokens, write_tokens
+from spokehouse.llm import warc
 from spokehouse.llm.warc import read_archives, write_archives
 
 TEXTS = [None, "", "  \n", "Don't 's 'sample ''s it'll've12's", "ÉÀ×÷ß naïve", "日本語 🙂", "x<|endoftext|>y", "a\x1cb\x85c", "word " * 5000, "ΣΑΣ ½ ²"]
@@ -115,3 +117,22 @@ def test_empty_tables(spark, make_docs, vocabulary):
     folder = new_folder(spark, "test")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert read_archives(spark, folder).count() == 0
+
+
+def test_archives_are_read_once():
+    class Counted:
+        def __init__(self, data):
+            self.data, self.read = data, 0
+
+        def read_at(self, size, at):
+            self.read += len(self.data[at : at + size])
+            return self.data[at : at + size]
+
+    rng = random.Random(2)
+    records = [rng.randbytes(rng.choice([0, 10, 3000, 2 * warc.CHUNK])) for _ in range(300)]
+    file = Counted(b"".join(gzip.compress(r) for r in records))
+    member = warc._Member(file, 0)
+    assert [b"".join(member.read()) for _ in records] == records
+    assert member.at == file.read == len(file.data)
+    with pytest.raises(EOFError):
+        b"".join(member.read())
