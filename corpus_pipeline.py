@@ -17,7 +17,8 @@ from spokehouse.llm.shared_files import new_folder
 from spokehouse.llm.simhash import near_duplicates
 from spokehouse.llm.skew import row_hash
 
-ROW = "_row"
+# A column for the time of a stage. Columns of this name that documents have themselves don't come to harm.
+ROW = "_row_of_stage"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,34 +30,42 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; documents of which nothing is left go."""
-    cut = remove_repeated_passages(docs).where((F.col(REMOVED) == 0) | (F.trim("text") != ""))
-    return cut.withColumn("n_chars", F.when(F.col(REMOVED) == 0, F.col("n_chars")).otherwise(F.length("text").cast("long"))).select(docs.columns)
+    """Cut passages that an earlier document has; documents of which nothing but white space is left go.
+
+    ``n_chars``, if there is such a column, follows the text.
+    """
+    cut = remove_repeated_passages(docs)
+    shorter = F.col(REMOVED) > 0
+    cut = cut.where(~shorter | (F.btrim("text", F.lit(" \t\n\v\f\r")) != ""))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(shorter, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def _marked(docs: DataFrame) -> DataFrame:
-    """Documents with an identity that is never NULL. Only rows with the same id and text share it."""
-    return docs.withColumn(ROW, row_hash(F.col("doc_id"), F.col("text")))
+    """Documents, whole in ``doc``, with an identity that is never NULL. Only rows with the same id and text share it."""
+    return docs.select(F.struct("*").alias("doc"), "doc_id", "text", row_hash(F.col("doc_id"), F.col("text")).alias(ROW))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep exactly one document of each group of near copies, the one with the smallest id.
 
     A document without an id stays if none of its near copies has one. Documents that share an id but aren't near
-    copies all stay; of repeated rows one stays.
+    copies all stay. Of rows that repeat id and text one stays, the smallest by its other columns.
     """
     marked = _marked(docs)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
     groups = near_duplicates(marked.select(place.alias("place"), "text"), key="place")
     firsts = groups.where(F.col("place")[ROW] == F.col("component_id")[ROW]).select(F.col("place")[ROW].alias(ROW))
-    return marked.dropDuplicates([ROW]).join(firsts, ROW, "left_semi").select(docs.columns)
+    order = F.struct(*(F.col(f"doc.{f.name}").cast("string") for f in docs.schema.fields if f.name != "text"))
+    return marked.join(firsts, ROW, "left_semi").groupBy(ROW).agg(F.min_by("doc", order).alias("doc")).select("doc.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item, whether or not they have an id of their own."""
     marked = _marked(docs)
     found = find_items(marked, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=ROW)
-    return marked.join(found.where("n_hit > 0").select(ROW), ROW, "left_anti").select(docs.columns)
+    return marked.join(found.where("n_hit > 0").select(ROW), ROW, "left_anti").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
