@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.codes import REGION_GROUPS
-from spokehouse.plans import analytics, gates, loads, maintenance, marts, relational, staging, star
+from spokehouse.plans import analytics, baskets, gates, loads, maintenance, marts, predictions, relational, staging, star
 from spokehouse.plans.maintenance import Constraint
 from spokehouse.sources import files
 from spokehouse.sources.raw import SALES_SCHEMAS, Sources
@@ -272,6 +272,25 @@ def revenue_forecast(spark, source_dir):
     return analytics.revenue_forecast(_src(spark, source_dir).order_headers, 12)
 
 
+def customer_churn(spark, source_dir):
+    """Who of the customers known at the start of July 2025 would stop ordering for 180 days."""
+    return predictions.customer_churn(_src(spark, source_dir).order_headers, dt.date(2025, 7, 1), 180)
+
+
+def customer_lifetime_value(spark, source_dir):
+    """What the customers known at the start of 2025 would bring in that year."""
+    return predictions.customer_lifetime_value(_src(spark, source_dir).order_headers, dt.date(2025, 1, 1))
+
+
+def product_bundles(spark, source_dir):
+    return baskets.product_bundles(_src(spark, source_dir).order_lines)
+
+
+def book_recommendations(spark, source_dir):
+    s = _src(spark, source_dir)
+    return baskets.book_recommendations(s.books, s.members, s.loans)
+
+
 def order_frequency(spark, source_dir):
     return analytics.order_frequency(_src(spark, source_dir).order_headers)
 

@@ -564,6 +564,19 @@ SELECT b.book_id, b.title, b.author, b.genre, b.published_year, CAST(coalesce(a.
 FROM books b LEFT JOIN a ON a.book_id = b.book_id
 """
 
+BOOK_RECOMMENDATIONS = """
+WITH b AS (SELECT DISTINCT member_id, book_id FROM loans WHERE book_id IN (SELECT book_id FROM books) AND member_id IN (SELECT member_id FROM members)),
+n AS (SELECT book_id, count(*) AS n FROM b GROUP BY 1),
+s AS (SELECT x.book_id, y.book_id AS other, CAST(round(count(*) / sqrt(any_value(nx.n) * any_value(ny.n)), 6) AS DECIMAL(38,6)) AS similarity
+      FROM b x JOIN b y ON x.member_id = y.member_id AND x.book_id <> y.book_id JOIN n nx ON nx.book_id = x.book_id JOIN n ny ON ny.book_id = y.book_id
+      GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY x.book_id ORDER BY similarity DESC, other) <= 50),
+c AS (SELECT b.member_id, s.other AS book_id, sum(s.similarity) AS score FROM b JOIN s ON s.book_id = b.book_id
+      WHERE NOT EXISTS (SELECT 1 FROM b h WHERE h.member_id = b.member_id AND h.book_id = s.other) GROUP BY 1, 2)
+SELECT member_id, CAST(row_number() OVER (PARTITION BY member_id ORDER BY score DESC, book_id) AS INTEGER) AS rank, book_id,
+       CAST(score AS DECIMAL(38,6)) AS score
+FROM c QUALIFY rank <= 10
+"""
+
 MEMBER_ACTIVITY = f"""
 WITH l AS (SELECT *, returned_at - loaned_at AS days, returned_at IS NULL AS is_open FROM {_LOANS}),
 a AS (SELECT member_id, count(*) AS n, count(*) FILTER (WHERE is_open) AS o, avg(days) FILTER (WHERE NOT is_open) AS m,
@@ -846,6 +859,7 @@ REFERENCE_SQL: dict[str, str] = {
     "rfm_segmentation": RFM_SEGMENTATION,
     "pareto_split": PARETO_SPLIT,
     "pareto_curve": PARETO_CURVE,
+    "book_recommendations": BOOK_RECOMMENDATIONS,
     "orders_in_euro": ORDERS_IN_EURO,
     "dim_currency": DIM_CURRENCY,
     "sales_by_currency": SALES_BY_CURRENCY,

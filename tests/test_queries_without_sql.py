@@ -3,15 +3,19 @@
 import datetime as dt
 import math
 import os
+import random
 import tempfile
+from collections import Counter
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse import jobs
 from spokehouse.operators.versions import current_headers
-from spokehouse.plans import analytics, relational
+from spokehouse.plans import analytics, predictions, relational
+from spokehouse.plans.baskets import product_bundles
 from spokehouse.plans.operations import fn_nested, scan_glob
 from spokehouse.sources import files
 from spokehouse.sources.raw import Sources
@@ -238,3 +242,55 @@ def test_forecast_follows_trend_and_seasons(spark, folder):
     few = analytics.revenue_forecast(_headers(spark, folder, [(1, dt.date(2024, m, 28), 50) for m in (1, 2)]), 2).orderBy("month_start").collect()
     assert [(r.month_start, float(r.revenue)) for r in few] == [(dt.date(2024, 2, 1), 50.0), (dt.date(2024, 3, 1), 50.0)]
     assert analytics.revenue_forecast(_headers(spark, folder, [])).count() == 0
+
+
+def test_bundles_equal_a_count_of_all_sets(spark, folder):
+    rng = random.Random(4)
+    baskets = [set(rng.choices([1, 2, 3, 4, 5, 6, 7], k=rng.randrange(1, 6))) | ({8, 9} if i % 100 == 0 else set()) for i in range(1000)]
+    baskets[5] |= {10, 11}  # once in a thousand is too rare
+    like = Sources(spark, folder).order_lines.limit(1)
+    lines = [(o, 100 * o + p, p) for o, b in enumerate(baskets) for p in b] + [(3, 100 * 3 + 99, min(baskets[3]))]
+    made = spark.createDataFrame(lines, "sales_order_id bigint, sales_order_detail_id bigint, product_id int").crossJoin(like.drop("sales_order_id", "sales_order_detail_id", "product_id"))
+    counts = Counter(s for b in baskets for k in range(1, len(b) + 1) for s in combinations(sorted(b), k))
+    got = {tuple(r.product_ids): r for r in product_bundles(made).collect()}
+    assert {s: r.order_count for s, r in got.items()} == {s: n for s, n in counts.items() if len(s) > 1 and n >= 2}
+    for s, r in got.items():
+        assert (r.bundle_size, r.support) == (len(s), counts[s] / 1000)
+        assert r.lift == pytest.approx(r.support / math.prod(counts[(p,)] / 1000 for p in s))
+
+
+def _without_later_orders(heads, cutoff):
+    return heads.where(F.col("order_date") < F.lit(cutoff))
+
+
+def test_churn_is_foreseen_better_than_by_the_true_share(spark, folder):
+    heads = Sources(spark, folder).order_headers
+    got = {r.customer_id: r for r in jobs.customer_churn(spark, folder).collect()}
+    days = {}
+    for r in current_headers(heads).select("customer_id", F.col("order_date").cast("date").alias("day")).collect():
+        days.setdefault(r.customer_id, []).append(r.day)
+    cutoff, end = dt.date(2025, 7, 1), dt.date(2025, 7, 1) + dt.timedelta(180)
+    expected = {c: not any(cutoff <= d < end for d in own) for c, own in days.items() if min(own) < cutoff}
+    assert {c: r.churned for c, r in got.items()} == expected
+    share = sum(expected.values()) / len(expected)
+    assert sum((r.churn_probability - r.churned) ** 2 for r in got.values()) / len(got) < share * (1 - share)
+    blind = predictions.customer_churn(_without_later_orders(heads, cutoff), cutoff)
+    assert {r.customer_id: r.churn_probability for r in blind.collect()} == pytest.approx({c: r.churn_probability for c, r in got.items()})
+    few = _headers(spark, folder, [(1, dt.date(2025, 1, 1), 5), (2, dt.date(2026, 1, 1), 5)])
+    assert [tuple(r) for r in predictions.customer_churn(few, cutoff).collect()] == [(1, True, 0.5)]
+
+
+def test_lifetime_value_is_foreseen_better_than_by_last_year(spark, folder):
+    heads = Sources(spark, folder).order_headers
+    got = {r.customer_id: r for r in jobs.customer_lifetime_value(spark, folder).collect()}
+    came, before = {}, {}
+    for r in current_headers(heads).collect():
+        for found, year in ((came, 2025), (before, 2024)):
+            found[r.customer_id] = found.get(r.customer_id, 0) + (r.total_due if r.order_date.year == year else 0)
+    assert {c: r.actual_revenue for c, r in got.items()} == {c: came[c] for c in got} and len(got) > 1000
+    missed = sum(abs(r.predicted_revenue - float(came[c])) for c, r in got.items())
+    assert missed < sum(float(abs(before[c] - came[c])) for c in got)
+    assert 0.75 < sum(r.predicted_revenue for r in got.values()) / float(sum(came[c] for c in got)) < 1.25
+    blind = predictions.customer_lifetime_value(_without_later_orders(heads, dt.date(2025, 1, 1)), dt.date(2025, 1, 1))
+    assert {r.customer_id: r.predicted_revenue for r in blind.collect()} == pytest.approx({c: r.predicted_revenue for c, r in got.items()})
+    assert predictions.customer_lifetime_value(_headers(spark, folder, []), dt.date(2025, 1, 1)).count() == 0
