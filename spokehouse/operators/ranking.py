@@ -76,7 +76,7 @@ def _running_count(positioned: DataFrame) -> DataFrame:
     block_offsets = per_block.select("_block", F.coalesce(F.sum("_block_n").over(before), F.lit(0)).alias("_block_offset"))
     within = Window.partitionBy("_block").orderBy("_value_pos").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocks.join(F.broadcast(block_offsets), "_block")
+        blocks.join(block_offsets, "_block")
         .withColumn("_first", F.col("_block_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0)) + 1)
         .drop("_block", "_block_offset")
     )
@@ -177,7 +177,7 @@ def _bracketed_values(df: DataFrame, value: str, groups: list[str], probabilitie
     # one row per group and quantile, holding every bracket level
     bounds = sketch.select(*groups, F.explode(F.array(*per_q)).alias("_b")).select(*groups, "_b.*")
     rows = df.select(*groups, value)
-    j = rows.join(F.broadcast(bounds), groups) if groups else rows.crossJoin(F.broadcast(bounds))
+    j = rows.join(bounds, groups) if groups else rows.crossJoin(F.broadcast(bounds))
     v = F.col(value)
     counts = j.groupBy(*groups, "_q").agg(
         F.first("_levels").alias("_levels"),
@@ -193,7 +193,7 @@ def _bracketed_values(df: DataFrame, value: str, groups: list[str], probabilitie
     brackets = chosen.select(*groups, "_q", "_frac", "_lo_rank", "_hi_rank", pick.alias("_pick")).select(
         *groups, "_q", "_frac", "_lo_rank", "_hi_rank", "_pick.*"
     )
-    inside = (rows.join(F.broadcast(brackets), groups) if groups else rows.crossJoin(F.broadcast(brackets))).filter(
+    inside = (rows.join(brackets, groups) if groups else rows.crossJoin(F.broadcast(brackets))).filter(
         (v >= F.col("_lo")) & (v <= F.col("_hi"))
     )
     distinct = inside.groupBy(*groups, "_q", "_frac", "_lo_rank", "_hi_rank", "_below", value).agg(F.count(F.lit(1)).alias("_c"))

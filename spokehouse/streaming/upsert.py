@@ -3,8 +3,8 @@
 Files arriving in the input folder are read as a stream. Each micro-batch is
 reduced to the newest version per sales_order_detail_id and merged into the
 table: a batch row replaces the stored row of the same line only when it is
-newer. The merged table is written as a new version and published before the
-batch is acknowledged, and the stream's progress lives in its checkpoint, so a
+newer. The table is kept in buckets by line, and only buckets that get something
+newer are written and published, before the batch is acknowledged, and the stream's progress lives in its checkpoint, so a
 stop and restart neither loses nor duplicates rows. Replaying a batch after a
 failure gives the same table, because keeping the newest version is idempotent;
 a batch with nothing newer than the table writes nothing.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.versions import latest_rows
+from spokehouse.sources.parts import PartedTable
 from spokehouse.sources.raw import SALES_SCHEMAS
 from spokehouse.sources.warehouse import Warehouse
 
@@ -29,22 +30,24 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_rows(rows, [KEY], [F.col(VERSION).desc()])
 
 
-def has_newer(current: DataFrame, batch: DataFrame) -> bool:
-    """Whether the batch holds a line the table lacks or a later version of a stored line."""
+BUCKET = "_bucket"
+
+
+def _newer(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Lines of the batch that the table lacks or has in an earlier version."""
     stored = current.select(KEY, F.col(VERSION).alias("_stored"))
-    newest = batch.groupBy(KEY).agg(F.max(VERSION).alias(VERSION))
-    candidates = newest.join(stored, KEY, "left")
-    return not candidates.filter(F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored"))).isEmpty()
+    newest = batch.groupBy(KEY, BUCKET).agg(F.max(VERSION).alias(VERSION))
+    return newest.join(stored, KEY, "left").where(F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored")))
 
 
-def _upsert_batch(warehouse: Warehouse, name: str, layer: str):
+def _upsert_batch(table: PartedTable, buckets: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = warehouse.read(name, layer) if warehouse.exists(name, layer) else None
-        if current is not None and not has_newer(current, batch):
-            # replays and stale late rows change nothing, so no new version is written
-            return
-        merged = merge_latest(current, batch)
-        warehouse.write(merged, name, layer)
+        batch = batch.withColumn(BUCKET, F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int"))
+        met = {str(r[0]) for r in batch.select(BUCKET).distinct().collect()}
+        changed = {str(r[0]) for r in _newer(table.read(met.__contains__), batch).select(BUCKET).distinct().collect()}
+        if changed:  # replays and stale late rows change nothing
+            rows = batch.where(F.col(BUCKET).isin(*map(int, changed))).select(*table.schema.names)
+            table.replace(merge_latest(table.read(changed.__contains__), rows), changed)
 
     return apply
 
@@ -58,26 +61,28 @@ def order_lines_stream_upsert(
     name: str = "order_lines_latest",
     layer: str = "silver",
     files_per_batch: int = 1,
+    buckets: int = 64,
 ) -> DataFrame:
     """Process every file now in ``input_folder`` matching ``pattern`` in micro-batches, then stop.
 
     What matches may also be a folder of files, as large tables are stored.
     Returns the table.
 
-    Running it again later picks up only files that arrived since, from the same checkpoint.
+    Running it again later picks up only files that arrived since, from the same checkpoint. ``buckets`` must stay as it
+    was when the table was made; give large tables thousands.
     """
+    schema = spark.createDataFrame([], f"{SALES_SCHEMAS['order_lines']}, {BUCKET} int").schema
+    table = PartedTable(warehouse, name, BUCKET, schema, layer)
     stream = (
         spark.readStream.schema(SALES_SCHEMAS["order_lines"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{input_folder}/{pattern}")
     )
     query = (
-        stream.writeStream.foreachBatch(_upsert_batch(warehouse, name, layer))
+        stream.writeStream.foreachBatch(_upsert_batch(table, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not warehouse.exists(name, layer):
-        return spark.createDataFrame([], SALES_SCHEMAS["order_lines"])
-    return warehouse.read(name, layer)
+    return table.read().drop(BUCKET)

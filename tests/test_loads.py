@@ -220,6 +220,9 @@ def test_stream_upsert_survives_restart(spark, scratch):
     final = order_lines_stream_upsert(spark, folder, "order_lines-*", ckpt, scratch)
     expected = [(1, 3, t(5)), (2, 1, t(1)), (3, 1, t(2))]
     assert sorted((r.sales_order_detail_id, r.order_qty, r.modified_date) for r in final.collect()) == expected
+    # only the buckets of lines 1 and 3 were written after the first file
+    parts = [n for _, folders, _ in os.walk(f"{scratch.table_dir('order_lines_latest', 'silver')}/parts") for n in folders if n.startswith("_bucket=")]
+    assert len(parts) == 4
     # a late file holding only stale versions changes nothing and publishes no new version
     versions = scratch.current_path("order_lines_latest", "silver")
     arrive([row(1, 9, 2), row(2, 1, 1)], 3)
