@@ -37,7 +37,7 @@ def test_incremental_load_equals_full_build_over_growing_inputs(spark, src, scra
     arrived = F.pmod(F.xxhash64("modified_date", "sales_order_id"), F.lit(3))
     for batch in range(2):
         some = lines.where(arrived <= batch), heads.where(arrived <= batch)
-        target = loads.incremental_fact_load(*some, scratch)
+        target = loads.incremental_fact_load(spark, *some, scratch)
         assert _bag(target) == _full_fact(*some, ("source_modified_at",))
 
     # a run stopped after writing its rows but before publishing them leaves the target as it was
@@ -50,14 +50,14 @@ def test_incremental_load_equals_full_build_over_growing_inputs(spark, src, scra
     before, publish = scratch.sequence("fact_sales_incremental"), scratch.publish
     scratch.publish = stop
     with pytest.raises(Stopped):
-        loads.incremental_fact_load(lines, heads, scratch)
+        loads.incremental_fact_load(spark, lines, heads, scratch)
     scratch.publish = publish
     assert scratch.sequence("fact_sales_incremental") == before
     # started again, it converges
-    target = loads.incremental_fact_load(lines, heads, scratch)
+    target = loads.incremental_fact_load(spark, lines, heads, scratch)
     assert _bag(target) == _full_fact(lines, heads, ("source_modified_at",))
     before = scratch.sequence("fact_sales_incremental")
-    assert _bag(loads.incremental_fact_load(lines, heads, scratch)) == _bag(target)
+    assert _bag(loads.incremental_fact_load(spark, lines, heads, scratch)) == _bag(target)
     assert scratch.sequence("fact_sales_incremental") == before
 
 

@@ -49,7 +49,7 @@ def test_a_line_moved_to_another_order_stays_in_the_fact(spark, data_root, scrat
     loads.incremental_fact_load(spark, lines, heads, scratch)
     heads = heads.union(a_head(1, 2, 3))
     target = loads.incremental_fact_load(spark, lines, heads, scratch)
-    full = marts.fact_sales_from_current(current_lines(lines), current_headers(heads), with_modified=True).select(*target.columns)
+    full = marts.fact_sales_from_current(current_lines(lines), current_headers(heads), extra=("source_modified_at",)).select(*target.columns)
     assert sorted(r.sales_order_detail_id for r in target.collect()) == [100, 101]
     assert target.exceptAll(full).isEmpty() and full.exceptAll(target).isEmpty()
 
