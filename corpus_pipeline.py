@@ -25,7 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as poor, learning from all labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     statistics = quality_classifier.describe(F.col("text"))
-    model = quality_classifier.fit(docs.select("doc_id", statistics.alias("statistics")).join(labels, "doc_id"))
+    model = quality_classifier.fit(docs.select("doc_id", "text").join(labels, "doc_id").select("doc_id", "label", statistics.alias("statistics")))
     return docs.where(quality_classifier.score(model, statistics) >= GOOD)
 
 
