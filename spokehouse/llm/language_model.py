@@ -1,34 +1,37 @@
 """Perplexity under an interpolated modified Kneser-Ney model of word pairs.
 
 The corpus is counted in Spark: distinct words first, whose sorted hashes give each word an
-id, then distinct word pairs. Every bucket of words or pairs becomes a file of sorted keys with
-its counts in the shared folder, and the scoring tasks memory-map these files. Nothing passes
-through the driver but one summary row per bucket.
+id, then distinct word pairs. Words and pairs are merged bucket by bucket into files of sorted keys
+with their counts in the shared folder, and the scoring tasks memory-map these files. A larger
+corpus makes longer files, not more of them, so what a text costs to score doesn't grow with it.
+Nothing passes through the driver but one summary row per file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.shared_files import mounted, new_folder, save_array
+from spokehouse.llm.shared_files import mounted, new_array, new_folder
 from spokehouse.llm.words import WordBuffer, buffers, pack, pack_sorted, sum_by_key, unpack, unpack_sorted
 
-# Tokens counted per bucket of word pairs; a bucket is merged in one task.
+# Tokens counted per bucket of word pairs; a bucket is merged in memory.
 BUCKET_TOKENS = 1 << 20
 # Distinct keys a counting task holds before it sends them on.
 HELD_KEYS = 1 << 20
 
-# Figures of 2**16 words make a file.
+# Figures of 2**16 words are summed up at a time.
 FIGURE_BITS = 16
 
-# Model files that a scoring task keeps mapped.
-OPEN_FILES = 256
+# Files, at most, for each of the words, the pairs and the figures of words.
+FILE_BITS = 7
 
 _FIGURES = pa.schema({"part": pa.int64(), "ids": pa.binary(), "figures": pa.binary()})
 _SPECTRA = pa.schema({"part": pa.int64(), "spectrum": pa.list_(pa.int64())})
@@ -87,14 +90,28 @@ def _blobs(bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Recor
     )
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum a bucket's counts batch by batch, so that only its distinct keys are held."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        more = [unpack_sorted(x) for x in batch.column("keys").to_pylist()]
-        added = [unpack(x, np.uint32).astype(np.int64) for x in batch.column("counts").to_pylist()]
-        keys, counts = sum_by_key(np.concatenate([keys, *more]), np.concatenate([counts, *added]))
-    return keys, counts
+def _merged(counted: Iterator[tuple[int, bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum a bucket's counts now and then, so that little more than its distinct keys is held."""
+    held, size, room = [], 0, HELD_KEYS
+    for _, keys, counts in counted:
+        held.append((unpack_sorted(keys), unpack(counts, np.uint32).astype(np.int64)))
+        size += len(held[-1][0])
+        if size > room:
+            held = [sum_by_key(*map(np.concatenate, zip(*held, strict=True)))]
+            size = len(held[0][0])
+            room = 2 * size + HELD_KEYS
+    return sum_by_key(*map(np.concatenate, zip(*held, strict=True)))
+
+
+def _in_order(rows: DataFrame, column: str, per_file: int) -> DataFrame:
+    """Bring the rows of each file into one task, in the order of a column that tells their places in the files."""
+    return rows.repartition(F.floor(F.col(column) / per_file)).sortWithinPartitions(column)
+
+
+def _by_file(batches: Iterator[pa.RecordBatch], per_file: int) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """The rows of each file; the first column tells the file."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    return groupby(rows, lambda row: row[0] // per_file)
 
 
 def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -124,13 +141,13 @@ class PairModel:
     """A counted corpus: where its files are, and the few figures that hold for all of it."""
 
     folder: str
-    word_bits: int  # words are cut into 2**word_bits ranges of their hashes
-    offsets: np.ndarray  # id of the first word of each range, and the number of words
+    word_bits: int  # words are cut into 2**word_bits files by their hashes
+    offsets: np.ndarray  # id of the first word of each file, and the number of words
     train_tokens: int
     pair_buckets: int = 1
+    file_pairs: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))  # pairs in each file
     pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
-    pair_types: int = 0
     unseen_share: float = 1.0  # of the single-word probabilities, what the discounts leave to all words alike
 
     def __post_init__(self) -> None:
@@ -142,22 +159,43 @@ class PairModel:
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state | {"_open": {}}
 
-    def _map(self, name: str) -> np.ndarray:
+    def _map(self, name: str, dtype: np.dtype | type) -> np.ndarray:
         if name not in self._open:
-            if len(self._open) >= OPEN_FILES:
-                self._open.clear()
-            self._open[name] = np.load(f"{self.folder}/{name}.npy", mmap_mode="r")
+            self._open[name] = np.memmap(f"{self.folder}/{name}", dtype, "r")
         return self._open[name]
 
     @property
     def n_words(self) -> int:
         return int(self.offsets[-1])
 
+    @property
+    def pair_types(self) -> int:
+        return int(self.file_pairs.sum())
+
+    @property
+    def count_type(self) -> np.dtype:
+        """Holds any count of the corpus."""
+        return np.dtype(np.uint32 if self.train_tokens < 1 << 32 else np.int64)
+
+    @property
+    def buckets_per_file(self) -> int:
+        return ((self.pair_buckets - 1) >> FILE_BITS) + 1
+
+    @property
+    def figures_per_file(self) -> int:
+        """Runs of 2**FIGURE_BITS words whose figures share a file."""
+        return (self.n_words >> FIGURE_BITS >> FILE_BITS) + 1
+
     @property
     def width(self) -> int:
         """Range of the second word's part in a pair's key."""
         return (self.n_words + 1) // self.pair_buckets + 1
 
+    @property
+    def span(self) -> int:
+        """Range of the keys of a bucket of pairs."""
+        return (self.n_words + 1) * self.width
+
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of words; -1 for words that the corpus doesn't have."""
         distinct, back = np.unique(hashes, return_inverse=True)
@@ -165,7 +203,7 @@ class PairModel:
         cut = np.searchsorted(distinct >> np.uint64(64 - self.word_bits), np.arange((1 << self.word_bits) + 1, dtype=np.uint64))
         for k in np.flatnonzero(cut[1:] > cut[:-1]):
             if self.offsets[k + 1] > self.offsets[k]:
-                known, asked = self._map(f"words-{k}"), distinct[cut[k] : cut[k + 1]]
+                known, asked = self._map(f"words-{k}", np.uint64), distinct[cut[k] : cut[k + 1]]
                 at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
                 ids[cut[k] : cut[k + 1]] = np.where(known[at] == asked, at + self.offsets[k], -1)
         return ids[back]
@@ -175,38 +213,37 @@ class PairModel:
         out = np.zeros(len(ids), np.int64)
         for k, mine in _by_part(np.searchsorted(self.offsets, ids, side="right") - 1):
             if k >= 0:
-                out[mine] = self._map(f"word_counts-{k}")[ids[mine] - self.offsets[k]]
+                out[mine] = self._map(f"word_counts-{k}", np.int64)[ids[mine] - self.offsets[k]]
         return out
 
     def figures(self, ids: np.ndarray) -> np.ndarray:
         """Per word: pairs it begins (all, and kinds seen once, twice, more often) and kinds of pairs it ends."""
         out = np.zeros((len(ids), 5), np.int64)
         if self.pair_types:
-            for k, mine in _by_part(ids >> FIGURE_BITS):
+            size = self.figures_per_file << FIGURE_BITS
+            for k, mine in _by_part(ids // size):
                 if k >= 0:
-                    out[mine] = self._map(f"figures-{k}")[ids[mine] - (k << FIGURE_BITS)]
+                    out[mine] = self._map(f"figures-{k}", self.count_type).reshape(-1, 5)[ids[mine] - k * size]
         return out
 
-    def pair_keys(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bucket and key of word pairs. Both words deal the pairs out, so a frequent word fills no bucket alone."""
+    def pair_keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Keys of word pairs, in the order of their buckets. Both words tell the bucket, so a frequent word fills none alone."""
         b = np.int64(self.pair_buckets)
-        return (left + right) % b, (left * np.int64(self.width) + right // b).astype(np.uint64)
+        return ((left + right) % b).astype(np.uint64) * np.uint64(self.span) + (left * np.int64(self.width) + right // b).astype(np.uint64)
 
     def pair_counts(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How often the corpus has each pair; zero where a word is unknown."""
         out = np.zeros(len(left), np.int64)
         known = np.flatnonzero((left >= 0) & (right >= 0))
-        if not len(known) or not self.pair_types:
-            return out
-        bucket, keys = self.pair_keys(left[known], right[known])
-        order = np.lexsort((keys, bucket))
-        bucket, keys, known = bucket[order], keys[order], known[order]
-        cut = np.searchsorted(bucket, np.arange(self.pair_buckets + 1))
-        for k in np.flatnonzero(cut[1:] > cut[:-1]):
-            asked, stored = keys[cut[k] : cut[k + 1]], self._map(f"pairs-{k}")
-            if len(stored):
-                at = np.minimum(np.searchsorted(stored, asked), len(stored) - 1)
-                out[known[cut[k] : cut[k + 1]]] = np.where(stored[at] == asked, self._map(f"pair_counts-{k}")[at], 0)
+        keys = self.pair_keys(left[known], right[known])
+        order = np.argsort(keys)
+        keys, known = keys[order], known[order]
+        starts = np.arange(len(self.file_pairs), dtype=np.uint64) * np.uint64(self.buckets_per_file * self.span)
+        cut = np.append(np.searchsorted(keys, starts), len(keys))
+        for k in np.flatnonzero((cut[1:] > cut[:-1]) & (self.file_pairs > 0)):
+            asked, stored = keys[cut[k] : cut[k + 1]], self._map(f"pairs-{k}", np.uint64)
+            at = np.minimum(np.searchsorted(stored, asked), len(stored) - 1)
+            out[known[cut[k] : cut[k + 1]]] = np.where(stored[at] == asked, self._map(f"pair_counts-{k}", self.count_type)[at], 0)
         return out
 
     def score(self, texts: list[bytes | None]) -> dict[str, np.ndarray]:
@@ -237,61 +274,60 @@ class PairModel:
         }
 
 
-def _count_words(corpus: DataFrame, text: str, folder: str, word_bits: int) -> PairModel:
+def _count_words(corpus: DataFrame, text: str, folder: str, bucket_bits: int) -> PairModel:
+    word_bits = min(FILE_BITS, bucket_bits)
+    per_file = 1 << (bucket_bits - word_bits)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _held(np.unique(_tokens(t)[0], return_counts=True) for t in _texts(batches)):
-            yield _blobs((keys >> np.uint64(64 - word_bits)).astype(np.int64), keys, counts)
-
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = key[0].as_py()
-        keys, counts = _merged(batches)
-        save_array(f"{folder}/words-{bucket}.npy", keys)
-        save_array(f"{folder}/word_counts-{bucket}.npy", counts.astype(np.min_scalar_type(counts.max())))
-        yield pa.record_batch({"bucket": [bucket], "words": [len(keys)], "tokens": [int(counts.sum())]})
+            yield _blobs((keys >> np.uint64(64 - bucket_bits)).astype(np.int64), keys, counts)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for k, rows in _by_file(batches, per_file):
+            words = tokens = 0
+            with new_array(f"{folder}/words-{k}") as key_file, new_array(f"{folder}/word_counts-{k}") as count_file:
+                for _, same in groupby(rows, itemgetter(0)):
+                    keys, counts = _merged(same)
+                    key_file.write(keys)
+                    count_file.write(counts)
+                    words, tokens = words + len(keys), tokens + int(counts.sum())
+            yield pa.record_batch({"file": [k], "words": [words], "tokens": [tokens]})
 
     parts = corpus.select(text).mapInArrow(count, "bucket long, keys binary, counts binary")
     sizes = np.zeros((1 << word_bits, 2), np.int64)
-    for row in parts.groupBy("bucket").applyInArrow(merge, "bucket long, words long, tokens long").collect():
-        sizes[row.bucket] = row.words, row.tokens
+    for row in _in_order(parts, "bucket", per_file).mapInArrow(merge, "file long, words long, tokens long").collect():
+        sizes[row.file] = row.words, row.tokens
     return PairModel(folder, word_bits, np.concatenate([[0], np.cumsum(sizes[:, 0])]), int(sizes[:, 1].sum()))
 
 
-def _count_pairs(corpus: DataFrame, text: str, model: PairModel) -> None:
-    model.pair_buckets = model.train_tokens // BUCKET_TOKENS + 1
+def _count_pairs(corpus: DataFrame, text: str, model: PairModel, bucket_tokens: int) -> None:
+    model.pair_buckets = model.train_tokens // bucket_tokens + 1
+    span = np.uint64(model.span)
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for texts in _texts(batches):
-            tokens, ends = _tokens(texts)
-            ids = model.word_ids(tokens)
-            left = np.concatenate([[model.n_words], ids[:-1]])
-            left[ends[:-1]] = model.n_words
-            bucket, keys = model.pair_keys(left, ids)
-            order = np.lexsort((keys, bucket))
-            yield bucket[order], keys[order]
+    def pairs_of(texts: list[bytes | None]) -> np.ndarray:
+        tokens, ends = _tokens(texts)
+        ids = model.word_ids(tokens)
+        left = np.concatenate([[model.n_words], ids[:-1]])
+        left[ends[:-1]] = model.n_words
+        return model.pair_keys(left, ids)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for pairs in count_texts(batches):
-            held.append(pairs)
-            if sum(len(x) for x, _ in held) >= HELD_KEYS:
+        held: list[np.ndarray] = []
+        for texts in _texts(batches):
+            held.append(pairs_of(texts))
+            if sum(map(len, held)) >= HELD_KEYS:
                 yield summed(held)
                 held = []
         if held:
             yield summed(held)
 
-    def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        bucket, keys = map(np.concatenate, zip(*held, strict=True))
-        order = np.lexsort((keys, bucket))
-        bucket, keys = bucket[order], keys[order]
-        start = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (bucket[1:] != bucket[:-1])]))
-        return _blobs(bucket[start], keys[start], np.diff(start, append=len(keys)))
-
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = key[0].as_py()
-        keys, counts = _merged(batches)
-        save_array(f"{model.folder}/pairs-{bucket}.npy", keys)
-        save_array(f"{model.folder}/pair_counts-{bucket}.npy", counts.astype(np.min_scalar_type(counts.max())))
-        left, right = np.divmod(keys.astype(np.int64), model.width)
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        return _blobs((keys // span).astype(np.int64), keys, counts)
+
+    def figures_of(keys: np.ndarray, counts: np.ndarray, bucket: int) -> Iterator[tuple[int, bytes, bytes]]:
+        """What a bucket's pairs add to the figures of their words, in runs of words."""
+        left, right = np.divmod((keys - np.uint64(bucket) * span).astype(np.int64), model.width)
         right = right * model.pair_buckets + (bucket - left) % model.pair_buckets
         ids, at = np.unique(np.concatenate([left, right]), return_inverse=True)
         own = np.zeros((len(ids), 5), np.uint32)
@@ -302,44 +338,64 @@ def _count_pairs(corpus: DataFrame, text: str, model: PairModel) -> None:
         own[:, 4] = np.bincount(at[len(left) :], minlength=len(ids))
         part = ids >> FIGURE_BITS
         cut = [*np.flatnonzero(np.diff(part, prepend=-1)), len(ids)]
-        rows = [(int(part[i]), pack_sorted(ids[i:j].astype(np.uint64)), pack(own[i:j].ravel())) for i, j in zip(cut[:-1], cut[1:], strict=True)]
-        rows.append((-1, b"", pack(np.array(_spectrum(counts) + [len(keys)], np.int64))))
-        yield pa.record_batch(dict(zip(("part", "ids", "figures"), map(list, zip(*rows, strict=True)), strict=True)), schema=_FIGURES)
-
-    def gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = key[0].as_py()
-        rows = ((ids.as_py(), figures.as_py()) for b in batches for ids, figures in zip(b.column("ids"), b.column("figures"), strict=True))
-        if part < 0:
-            spectrum = sum(unpack(x, np.int64) for _, x in rows)
-        else:
-            own = np.zeros((min(1 << FIGURE_BITS, model.n_words + 1 - (part << FIGURE_BITS)), 5), np.int64)
-            for ids, figures in rows:
-                own[unpack_sorted(ids).astype(np.int64) - (part << FIGURE_BITS)] += unpack(figures, np.uint32).reshape(-1, 5)
-            save_array(f"{model.folder}/figures-{part}.npy", own.astype(np.min_scalar_type(own.max())))
-            spectrum = np.array(_spectrum(own[:, 4]))
-        yield pa.record_batch({"part": [part], "spectrum": [spectrum.tolist()]}, schema=_SPECTRA)
-
-    pairs = corpus.select(text).mapInArrow(count, "bucket long, keys binary, counts binary")
-    figures = pairs.groupBy("bucket").applyInArrow(merge, "part long, ids binary, figures binary")
-    words = np.zeros(4)
-    for row in figures.groupBy("part").applyInArrow(gather, "part long, spectrum array<long>").collect():
+        for i, j in zip(cut[:-1], cut[1:], strict=True):
+            yield int(part[i]), pack_sorted(ids[i:j].astype(np.uint64)), pack(own[i:j].ravel())
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for k, rows in _by_file(batches, model.buckets_per_file):
+            spectrum = np.zeros(4, np.int64)
+            pairs = 0
+            with new_array(f"{model.folder}/pairs-{k}") as key_file, new_array(f"{model.folder}/pair_counts-{k}") as count_file:
+                for bucket, same in groupby(rows, itemgetter(0)):
+                    keys, counts = _merged(same)
+                    key_file.write(keys)
+                    count_file.write(counts.astype(model.count_type))
+                    spectrum += _spectrum(counts)
+                    pairs += len(keys)
+                    yield pa.record_batch(list(map(list, zip(*figures_of(keys, counts, bucket), strict=True))), schema=_FIGURES)
+            yield pa.record_batch([[-1], [b""], [pack(np.array([*spectrum, k, pairs]))]], schema=_FIGURES)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for k, rows in _by_file(batches, model.figures_per_file):
+            if k < 0:
+                found = [unpack(figures, np.int64).tolist() for _, _, figures in rows]
+                yield pa.record_batch([[-1] * len(found), found], schema=_SPECTRA)
+                continue
+            spectrum = np.zeros(4, np.int64)
+            with new_array(f"{model.folder}/figures-{k}") as file:
+                for part, same in groupby(rows, itemgetter(0)):
+                    own = np.zeros((min(1 << FIGURE_BITS, model.n_words + 1 - (part << FIGURE_BITS)), 5), np.int64)
+                    for _, ids, figures in same:
+                        own[unpack_sorted(ids).astype(np.int64) - (part << FIGURE_BITS)] += unpack(figures, np.uint32).reshape(-1, 5)
+                    file.write(own.astype(model.count_type))
+                    spectrum += _spectrum(own[:, 4])
+            yield pa.record_batch([[k], [spectrum.tolist()]], schema=_SPECTRA)
+
+    parts = corpus.select(text).mapInArrow(count, "bucket long, keys binary, counts binary")
+    figures = _in_order(parts, "bucket", model.buckets_per_file).mapInArrow(merge, "part long, ids binary, figures binary")
+    pairs, words = np.zeros(4), np.zeros(4)
+    model.file_pairs = np.zeros((model.pair_buckets - 1) // model.buckets_per_file + 1, np.int64)
+    for row in _in_order(figures, "part", model.figures_per_file).mapInArrow(gather, "part long, spectrum array<long>").collect():
         if row.part < 0:
-            model.pair_types = row.spectrum[4]
-            model.pair_discounts = _discounts(np.array(row.spectrum[:4]))
+            *spectrum, k, model.file_pairs[k] = row.spectrum
+            pairs += spectrum
         else:
             words += row.spectrum
-    model.word_discounts = _discounts(words)
+    model.pair_discounts, model.word_discounts = _discounts(pairs), _discounts(words)
     more = model.n_words - words[0] - words[1]  # words that end three kinds of pairs or more
     taken = np.array([words[0], words[1], more]) @ model.word_discounts[1:]
-    model.unseen_share = float(taken / model.pair_types) if model.pair_types else 1.0
+    model.unseen_share = float(taken / model.pair_types)
+
 
+def fit(corpus: DataFrame, text: str = "text", bucket_tokens: int = BUCKET_TOKENS) -> PairModel:
+    """Count a corpus. A NULL text counts as an empty one; without any text the model knows no word.
 
-def fit(corpus: DataFrame, text: str = "text") -> PairModel:
-    """Count a corpus. A NULL text counts as an empty one; without any text the model knows no word."""
+    ``bucket_tokens`` are merged in memory at a time; it doesn't change any score.
+    """
     tasks = max(1, corpus.select(text).rdd.getNumPartitions())
     model = _count_words(corpus, text, mounted(new_folder(corpus.sparkSession, "language-model")), min(12, (tasks - 1).bit_length() + 2))
     if model.train_tokens:
-        _count_pairs(corpus, text, model)
+        _count_pairs(corpus, text, model, bucket_tokens)
     return model
 
 

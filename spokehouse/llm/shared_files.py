@@ -7,9 +7,9 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import unquote, urlparse
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -30,12 +30,13 @@ def mounted(uri: str) -> str:
     return unquote(parts.path)
 
 
-def save_array(path: str, values: np.ndarray) -> None:
-    """Write an array file at once or not at all, so that a repeated task leaves the same file."""
+@contextmanager
+def new_array(path: str) -> Iterator[BinaryIO]:
+    """A file to write arrays to, one after another. It appears at once or not at all, so a repeated task leaves the same file."""
     os.makedirs(os.path.dirname(path), exist_ok=True)
     part = f"{path}.{uuid.uuid4().hex}"
     with open(part, "wb") as f:
-        np.save(f, values)
+        yield f
     os.replace(part, path)
 
 

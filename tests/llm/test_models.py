@@ -1,6 +1,8 @@
 """Learned operators on held-out rows, and the quality rules against plain counts."""
 
 import collections
+import itertools
+import math
 import random
 import re
 
@@ -54,6 +56,44 @@ def _begins(model, word):
     return np.log10(max(seen - model.pair_discounts[min(seen, 3)], 0) / first[0] + first[1:4] @ model.pair_discounts[1:] / first[0] * alone)
 
 
+def _plain_scores(corpus, texts):
+    """Interpolated modified Kneser-Ney over word pairs, straight from the formula."""
+    pairs_of = lambda text: list(itertools.pairwise(["<start>", *(text or "").lower().split(), "<end>"]))
+    pairs = collections.Counter(p for text in corpus for p in pairs_of(text))
+    before, kinds = collections.defaultdict(list), collections.Counter(w for _, w in pairs)
+    for (v, _), n in pairs.items():
+        before[v].append(n)
+
+    def discounts(counts):
+        n = [max(sum(c == k for c in counts), 0.5) for k in range(1, 5)]
+        return [0, *(min(max(k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3))]
+
+    of_pairs, of_words = discounts(pairs.values()), discounts(kinds.values())
+    left_over = sum(of_words[min(n, 3)] for n in kinds.values()) / len(pairs)
+
+    def probability(v, w):
+        alone = max(kinds[w] - of_words[min(kinds[w], 3)], 0) / len(pairs) + left_over / (len(kinds) + 1)
+        if not before[v]:
+            return alone
+        taken = sum(of_pairs[min(n, 3)] for n in before[v])
+        return (max(pairs[v, w] - of_pairs[min(pairs[v, w], 3)], 0) + taken * alone) / sum(before[v])
+
+    return [sum(math.log10(probability(v, w)) for v, w in pairs_of(text)) for text in texts]
+
+
+@pytest.mark.parametrize("bucket_tokens", [8, 1 << 20])
+def test_scores_follow_the_formula_in_few_and_in_many_buckets(make_docs, bucket_tokens):
+    rng = random.Random(9)
+    words = [f"w{k}" for k in range(300)]
+    draw = lambda: " ".join(rng.choices(words, [1 / (k + 1) for k in range(300)], k=rng.randint(0, 60)))
+    corpus = [draw() for _ in range(120)] + [None, "", "W1 w2 w1 w2", "same same " * 300]
+    asked = [*(draw() for _ in range(30)), *corpus[-4:], "never seen w1", "w1"]
+    model = language_model.fit(make_docs(list(enumerate(corpus))), bucket_tokens=bucket_tokens)
+    assert (model.buckets_per_file > 1) == (bucket_tokens == 8)
+    scored = make_docs(list(enumerate(asked))).select("doc_id", language_model.score(model, F.col("text")).score.alias("s")).collect()
+    assert [r.s for r in sorted(scored)] == pytest.approx(_plain_scores(corpus, asked))
+
+
 def test_languages_and_spans_of_mixed_texts(spark, make_docs):
     rng = random.Random(2)
     rows = [(_text(rng, lang, 40), lang) for lang in WORDS for _ in range(20)] + [(None, "en"), ("the", None)]
