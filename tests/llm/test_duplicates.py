@@ -97,6 +97,25 @@ def test_repeated_passages_stay_once(make_docs):
     assert got.count() == len(rows)
 
 
+def test_removed_lines_equal_a_plain_scan(make_docs):
+    rng = random.Random(12)
+    line = lambda: rng.choice(["a", "b", "c ", "\td", "e", "", " ", "é"])
+    rows = [(i, "\n".join(line() for _ in range(rng.randint(0, 25)))) for i in range(40)]
+    seen, want = set(), {}
+    for i, text in rows:
+        lines = text.split("\n")
+        shown = [k for k, x in enumerate(lines) if x.strip()]
+        gone = set()
+        for at in zip(shown, shown[1:], shown[2:]):
+            window = tuple(lines[k].strip() for k in at)
+            if window in seen:
+                gone |= set(range(at[0], at[2] + 1))
+            seen.add(window)
+        want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    assert {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_passages(make_docs(rows)).collect()} == want
+    assert any(n for _, n in want.values())
+
+
 def test_benchmark_passages_equal_a_window_scan(spark, make_docs):
     rng = random.Random(1)
     word = lambda: rng.choice(["the", "of", "an", "to", "be", "Or", "x1", "é"])

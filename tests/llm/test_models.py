@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.llm import language_id, language_model, quality_classifier
+from spokehouse.llm import language_id, language_model, quality_classifier, quality_rules
 from spokehouse.llm.quality_rules import judge
 
 WORDS = {"en": "the of and house river walking is that they speak", "fr": "le la et maison rivière être qui nous parlons aujourd", "ru": "и в дом река мы говорим сегодня что они это"}
@@ -105,6 +105,16 @@ def test_languages_and_spans_of_mixed_texts(spark, make_docs):
     assert got[10].lang == "fr" and [s.lang for s in got[10].spans] == ["en", "fr"] and abs(got[10].spans[0]["last"] - 29) <= 2
 
 
+@pytest.mark.parametrize("switch", [0.0, 1.5, 50.0])
+def test_no_other_path_of_languages_scores_more(switch):
+    rng = np.random.default_rng(8)
+    for n in range(1, 7):
+        scores = rng.normal(scale=2, size=(n, 3))
+        worth = lambda path: sum(row[k] for row, k in zip(scores, path, strict=True)) - switch * sum(a != b for a, b in itertools.pairwise(path))
+        best = max(map(worth, itertools.product(range(3), repeat=n)))
+        assert worth(language_id._path(scores, switch).tolist()) == pytest.approx(best)
+
+
 def test_quality_scores_of_held_out_texts(make_docs):
     rng = random.Random(3)
     good = lambda: _text(rng, "en", rng.randint(30, 90)).capitalize() + "."
@@ -119,6 +129,29 @@ def test_quality_scores_of_held_out_texts(make_docs):
     assert quality_classifier.fit(described.where("false").withColumn("label", F.lit(1))).score(np.zeros((2, quality_classifier.STATISTICS))).tolist() == [1, 1]
 
 
+def test_quality_weights_solve_ridge_regression_over_all_rows(make_docs):
+    rng = random.Random(5)
+    rows = [(i, _text(rng, rng.choice(list(WORDS)), rng.randint(0, 40)) + "!" * (i % 7)) for i in range(150)] + [(150, None), (151, "")]
+    described = make_docs(rows).select(quality_classifier.describe(F.col("text")).alias("statistics"), (F.col("doc_id") % 7 < 3).cast("int").alias("label")).checkpoint()
+    model = quality_classifier.fit(described)
+    found = described.collect()
+    x, y = np.array([r.statistics for r in found]), np.array([r.label for r in found])
+    assert model.mean == pytest.approx(x.mean(axis=0)) and model.scale == pytest.approx(x.std(axis=0) + 1e-3)
+    z = model.features(x)
+    penalty = np.sqrt(quality_classifier.RIDGE * len(x) + 1e-6) * np.eye(z.shape[1])
+    direct = np.linalg.lstsq(np.vstack([z, penalty]), np.concatenate([y, np.zeros(z.shape[1])]), rcond=None)[0]
+    assert model.weights == pytest.approx(direct, abs=1e-6)
+
+
+def test_calibration_is_the_nearest_ascending_sequence():
+    rng = np.random.default_rng(6)
+    for n in (1, 2, 9, 30):
+        values, weights = rng.integers(0, 5, n) / 4, rng.integers(1, 6, n)
+        mean = lambda a, b: np.average(values[a : b + 1], weights=weights[a : b + 1])
+        plain = [max(min(mean(a, b) for b in range(i, n)) for a in range(i + 1)) for i in range(n)]
+        assert quality_classifier.ascending_fit(values, weights) == pytest.approx(plain)
+
+
 def test_calibration_never_descends():
     assert quality_classifier.ascending_fit(np.array([0.0, 1.0, 0.0, 1.0]), np.array([1, 1, 3, 1])).tolist() == [0, 0.25, 0.25, 1]
 
@@ -135,3 +168,38 @@ def test_quality_rules_count_as_python_does(make_docs):
         r = got[key, len(words)]
         assert (r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(twice))
         assert r.base_failed == (len(words) < 50 or 2 * len(twice) > len(words)) and not (r.base_failed and r.kept)
+
+
+def _histograms(text, lang):
+    """Shares of character classes and of the language's common words, counted character by character."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    kinds = [str.isupper, str.isdecimal, lambda c: c in "\t\n\v\f\r ", lambda c: c in quality_rules.MARKS, lambda c: c in quality_rules.SYMBOLS]
+    classes = [sum(map(kind, text)) for kind in kinds]
+    common = [sum(w.lower() == c for w in words) for c in quality_rules.COMMON_WORDS.get(lang, [])]
+    whole = lambda counts, n: np.array([*counts, n - sum(counts)]) / max(n, 1)
+    return whole(classes, len(text)), whole(common, len(words)), len(text), len(words)
+
+
+def _js_distance(p, q):
+    middle = (p + q) / 2
+    entropy = lambda x: -sum(v * math.log2(v) for v in x if v > 0)
+    return math.sqrt(max(0, entropy(middle) - (entropy(p) + entropy(q)) / 2))
+
+
+def test_distances_and_verdicts_follow_the_histograms(spark):
+    rng = random.Random(11)
+    usual = lambda lang: " ".join(rng.choice([*quality_rules.COMMON_WORDS[lang], *(f"w{rng.randint(0, 999)}" for _ in range(12))]) for _ in range(rng.randint(40, 160)))
+    rows = [(f"{lang}{i}", usual(lang).capitalize() + ".", lang) for lang in ("en", "de") for i in range(12)]
+    rows += [("loud", usual("en").upper(), "en"), ("rare", " ".join(f"q{i}" for i in range(150)), "en"), ("else", usual("fr"), "ru"), ("none", usual("es"), None)]
+    rows += [("short", "too short", "en"), ("null", None, "de"), ("symbols", " ".join(f"#{i}|" for i in range(130)), "de")]
+    got = {r.doc_id: r for r in judge(spark.createDataFrame(rows, "doc_id string, text string, lang string")).collect()}
+    own = {key: (_histograms(text or "", lang), lang if lang in quality_rules.COMMON_WORDS else "other") for key, text, lang in rows}
+    passed = [own[key] for key in own if not got[key].base_failed]
+    for key, ((classes, common, chars, words), group) in own.items():
+        mean = lambda k: np.mean([h[k] for h, g in passed if g == group], axis=0)
+        by_class = _js_distance(classes, mean(0)) if chars >= quality_rules.MIN_CLASS_CHARS else None
+        by_word = _js_distance(common, mean(1)) if words >= quality_rules.MIN_COMPARED_WORDS and group != "other" else None
+        assert got[key].class_distance == pytest.approx(by_class, abs=1e-6) and got[key].word_distance == pytest.approx(by_word, abs=1e-6)
+        far = (by_class or 0) > quality_rules.MAX_CLASS_DISTANCE or (by_word or 0) > quality_rules.MAX_WORD_DISTANCE
+        assert got[key].kept == (not got[key].base_failed and not far)
+    assert not got["loud"].kept and not got["rare"].kept and not got["symbols"].kept and got["else"].kept
