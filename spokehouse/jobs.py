@@ -94,6 +94,10 @@ def dim_date(spark, source_dir):
     return _gold(spark, source_dir, "dim_date", marts.dim_date(spark))
 
 
+def order_calendar(spark, source_dir):
+    return marts.order_calendar(_src(spark, source_dir).order_headers)
+
+
 def dim_customer(spark, source_dir):
     s = _src(spark, source_dir)
     return _gold(spark, source_dir, "dim_customer", marts.dim_customer(s.customer_accounts, s.people))

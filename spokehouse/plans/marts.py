@@ -39,8 +39,25 @@ def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    return _calendar(date_spine(spark, start, end))
+
+
+def order_calendar(order_headers: DataFrame) -> DataFrame:
+    """``dim_date`` for whole years, from the first to the last date on which any order was placed, due or shipped.
+
+    Every order finds its days in it, also those outside the fixed calendar. Without any date it is empty.
+    """
+    dates = F.array(*(F.col(c).cast("date") for c in ("order_date", "due_date", "ship_date")))
+    ends = order_headers.agg(F.min(F.array_min(dates)).alias("first"), F.max(F.array_max(dates)).alias("last"))
+    new_year, new_years_eve = F.trunc("first", "year"), F.make_date(F.year("last"), F.lit(12), F.lit(31))
+    first, last = ends.select(F.unix_date(new_year), F.unix_date(new_years_eve)).first()
+    days = order_headers.sparkSession.range(first or 0, 0 if last is None else last + 1)
+    return _calendar(days.select(F.date_from_unix_date(F.col("id").cast("int")).alias("date_day")))
+
+
+def _calendar(days: DataFrame) -> DataFrame:
     d = F.col("date_day")
-    return date_spine(spark, start, end).select(
+    return days.select(
         surrogate_key(d).alias("date_key"),
         d.alias("date_actual"),
         F.year(d).alias("year"),

@@ -105,3 +105,15 @@ def test_truncated_and_dropped_tables(spark, table, scratch, monkeypatch, tmp_pa
     monkeypatch.setattr(jobs, "warehouse_for", lambda *_: scratch)
     for _ in range(2):
         assert [tuple(r) for r in jobs.truncate_drop(spark, str(tmp_path)).collect()] == [("created", 2, True), ("truncated", 0, True), ("dropped", 0, False)]
+
+
+def test_calendar_covers_all_years_with_an_order(table):
+    at = lambda *day: dt.datetime(*day, 23, 59)
+    orders = table("order_headers", dict(order_date=at(2023, 12, 31), due_date=at(2024, 1, 9)), dict(order_date=at(2024, 2, 29), ship_date=at(2025, 1, 1)), {})
+    days = marts.order_calendar(orders).orderBy("date_actual").collect()
+    assert [d.date_actual for d in days] == [dt.date(2023, 1, 1) + dt.timedelta(k) for k in range(365 + 366 + 365)]
+    leap = next(d for d in days if d.date_actual == dt.date(2024, 2, 29))
+    assert (leap.year, leap.quarter, leap.month, leap.month_name.strip(), leap.day_of_month, leap.day_of_week, leap.iso_week) == (2024, 1, 2, "February", 29, 4, 9)
+    assert leap.is_month_end and not leap.is_weekend and not leap.is_quarter_start
+    assert len({d.date_key for d in days}) == len(days)
+    assert marts.order_calendar(table("order_headers", {})).count() == 0 == marts.order_calendar(table("order_headers")).count()
