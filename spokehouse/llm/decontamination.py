@@ -111,9 +111,11 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
                     hit = flags[_slot(hashes)]
                     at, hashes = at[hit], hashes[hit]
                     doc = np.searchsorted(buffer.first, at, side="right") - 1
+                    # A window of fewer words than SHINGLE is the shingle itself and needs no words around it.
+                    around = window - size if size == SHINGLE else 0
                     for d, a, h in zip(doc.tolist(), at.tolist(), hashes.tolist(), strict=True):
                         first, last = int(buffer.first[d]), int(buffer.first[d + 1])
-                        low, high = max(first, a - window + size), min(last, a + window)
+                        low, high = max(first, a - around), min(last, a + size + around)
                         near = [buffer.data[buffer.begin[w] : buffer.end[w]].tobytes().lower().decode("utf-8", "replace") for w in range(low, high)]
                         found[d].append({"shingle": h, "at": a - first, "low": low - first, "near": near})
                 yield pa.record_batch([batch.column(0).slice(i, j - i), pa.array(buffer.counts[: j - i], pa.int64()), pa.array(found, _FOUND)], names=["key", "n_words", "found"])
