@@ -60,24 +60,26 @@ def order_lines_stream_upsert(
     warehouse: Warehouse,
     name: str = "order_lines_latest",
     layer: str = "silver",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     buckets: int = 64,
 ) -> DataFrame:
-    """Process every file now in ``input_folder`` matching ``pattern`` in micro-batches, then stop.
+    """Process every file now in ``input_folder`` matching ``pattern``, then stop.
 
     What matches may also be a folder of files, as large tables are stored.
     Returns the table.
 
+    All files that wait are merged into the table together. Each merge rewrites the buckets it touches, so merging file by
+    file would write a large table again for every file; set ``files_per_batch`` only to have progress kept in between.
+
     Running it again later picks up only files that arrived since, from the same checkpoint. ``buckets`` must stay as it
     was when the table was made; give large tables thousands.
     """
     schema = spark.createDataFrame([], f"{SALES_SCHEMAS['order_lines']}, {BUCKET} int").schema
     table = PartedTable(warehouse, name, BUCKET, schema, layer)
-    stream = (
-        spark.readStream.schema(SALES_SCHEMAS["order_lines"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{input_folder}/{pattern}")
-    )
+    reader = spark.readStream.schema(SALES_SCHEMAS["order_lines"])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(f"{input_folder}/{pattern}")
     query = (
         stream.writeStream.foreachBatch(_upsert_batch(table, buckets))
         .option("checkpointLocation", checkpoint)

@@ -231,6 +231,15 @@ def test_stream_upsert_survives_restart(spark, scratch):
     assert sorted((r.sales_order_detail_id, r.order_qty, r.modified_date) for r in again.collect()) == expected
 
 
+def test_files_that_wait_are_merged_together(spark, src, scratch):
+    lines = src.order_lines
+    folder = tempfile.mkdtemp(prefix="spokehouse-stream-in-")
+    lines.repartition(5).write.parquet(f"{folder}/order_lines.parquet")
+    table = order_lines_stream_upsert(spark, folder, "order_lines*.parquet", f"{folder}/stream", scratch)
+    assert scratch.sequence("order_lines_latest", "silver") == 1
+    assert table.count() == lines.select("sales_order_detail_id").distinct().count()
+
+
 def test_export_round_trip_with_awkward_text(spark):
     # made-up rows: delimiters, quotes, line breaks, empty and missing text
     rows = [(1, 'a,"b"', Decimal("1.5000"), dt.datetime(2024, 1, 1, 12, 30)), (2, "line\nbreak", None, None), (3, "", Decimal("0"), None), (4, None, Decimal("2"), None), (4, None, Decimal("2"), None)]
