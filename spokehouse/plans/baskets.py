@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numeric import dec
+from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.ranking import top_k_per_group
 from spokehouse.operators.versions import current_lines
 
@@ -34,20 +34,36 @@ def book_recommendations(books: DataFrame, members: DataFrame, loans: DataFrame,
     return top_k_per_group(new, ["member_id"], [F.col("score").desc(), F.col("book_id").asc()], k).select("member_id", "rank", "book_id", "score")
 
 
+def _one_more(sets: DataFrame) -> DataFrame:
+    """Each set with each of the products in ``rest`` added, which leaves those after it."""
+    added = sets.select("product_ids", "rest", F.posexplode("rest").alias("_at", "_next"))
+    return added.select(F.array_append("product_ids", F.col("_next")).alias("product_ids"), F.expr("slice(rest, _at + 2, size(rest))").alias("rest"))
+
+
 def product_bundles(order_lines: DataFrame, per_thousand: int = 2) -> DataFrame:
-    """Every set of two or more products that at least ``per_thousand`` of 1,000 orders hold, by frequent-pattern growth.
+    """Every set of two or more products that at least ``per_thousand`` of 1,000 orders hold.
 
+    Sets grow by one product at a time, in ascending order, and only those that are held often enough grow on: a larger
+    set is never held more often than the sets in it. Each order is followed by itself, so only counts are shuffled.
     ``lift`` is how many times more often the set is bought than if its products had nothing to do with each other.
     """
     baskets = current_lines(order_lines).groupBy("sales_order_id").agg(F.collect_set("product_id").alias("items")).select("items").checkpoint()
     n = baskets.count()
-    # a little less than wanted, as the limit is a binary fraction; the exact one follows
-    found = FPGrowth(minSupport=per_thousand / 1000 * (1 - 1e-9)).fit(baskets).freqItemsets.where(F.col("freq") * 1000 >= per_thousand * n).checkpoint()
+    often = F.col("order_count") * 1000 >= per_thousand * n
     # a product that so many orders hold is one of a few hundred: there are at most 1000 / per_thousand per product in a mean order
-    single = found.where(F.size("items") == 1).agg(F.map_from_entries(F.collect_list(F.struct(F.col("items")[0], F.col("freq") / n))).alias("alone"))
+    alone = dict(baskets.select(F.explode("items")).groupBy("col").agg(F.count(F.lit(1)).alias("order_count")).where(often).collect())
+    items = F.array_sort(F.filter("items", lambda p: p.isin(*alone)))
+    # the products of a set, and those of the order that may still join it
+    grown = _one_more(baskets.select(F.array().cast("array<int>").alias("product_ids"), items.alias("rest")).where(F.size("rest") > 1))
+    found = baskets.sparkSession.createDataFrame([], "product_ids array<int>, order_count bigint")
+    while True:
+        grown = _one_more(grown)
+        sets = grown.groupBy("product_ids").agg(F.count(F.lit(1)).alias("order_count")).where(often).checkpoint()
+        if sets.isEmpty():
+            break
+        found = found.unionByName(sets)
+        grown = grown.where(F.size("rest") > 0).join(broadcast_if_small(sets.select("product_ids")), "product_ids", "left_semi")
     support = F.col("order_count") / F.lit(n)
-    sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("product_ids"), F.col("freq").alias("order_count"))
-    by_chance = F.aggregate("product_ids", F.lit(1.0), lambda all_, p: all_ * F.col("alone")[p])
-    return sets.crossJoin(F.broadcast(single)).select(
-        "product_ids", F.size("product_ids").alias("bundle_size"), "order_count", support.alias("support"), (support / by_chance).alias("lift")
-    )
+    shares = F.create_map(*(F.lit(x) for p, count in alone.items() for x in (p, count / n))).cast("map<int, double>")
+    by_chance = F.aggregate("product_ids", F.lit(1.0), lambda all_, p: all_ * shares[p])
+    return found.select("product_ids", F.size("product_ids").alias("bundle_size"), "order_count", support.alias("support"), (support / by_chance).alias("lift"))
