@@ -26,7 +26,7 @@ class Relation:
     """Tables that are published together.
 
     ``build`` gets the tables built so far, by name, and returns its own. The relation is built only if all those it
-    ``needs`` were published.
+    ``needs`` were published. Without ``spread``, its rows come already spread by the columns of ``partition_by``.
     """
 
     name: str
@@ -35,6 +35,7 @@ class Relation:
     needs: tuple[str, ...] = ()
     layer: str = "gold"
     partition_by: dict[str, list[str]] = field(default_factory=dict)
+    spread: bool = True
 
 
 def publish_tested(warehouse: Warehouse, relations: list[Relation], sources: dict[str, DataFrame], parallelism: int = 6) -> DataFrame:
@@ -48,7 +49,7 @@ def publish_tested(warehouse: Warehouse, relations: list[Relation], sources: dic
 
     def build(relation: Relation) -> dict[str, str]:
         made = relation.build(tables)
-        return {name: warehouse.stage(df, name, relation.layer, relation.partition_by.get(name)) for name, df in made.items()}
+        return {name: warehouse.stage(df, name, relation.layer, relation.partition_by.get(name), relation.spread) for name, df in made.items()}
 
     def test(relation: Relation) -> int:
         return sum(failures for _, failures, _ in run_checks(warehouse, tables, list(relation.checks), f"{relation.name}_failing_rows"))
@@ -102,7 +103,7 @@ STAR_TESTS: dict[str, tuple[Check, ...]] = {
 def gated_star_publish(source: Sources, warehouse: Warehouse, tests: dict[str, tuple[Check, ...]] = STAR_TESTS) -> DataFrame:
     """The six gold tables, each published if it passes, and the dashboard, refreshed if all of them were."""
     relations = [
-        Relation(name, lambda _, name=name, build=build: {name: build()}, tests.get(name, ()), partition_by=PARTITIONED_BY)
+        Relation(name, lambda _, name=name, build=build: {name: build()}, tests.get(name, ()), partition_by=PARTITIONED_BY, spread=False)
         for name, build in gold_tables(source).items()
     ]
 

@@ -237,14 +237,17 @@ GOLD_DEPENDS_ON = {"fact_sales": ["dim_date", "dim_customer", "dim_product", "di
 
 
 def gold_tables(src: Sources) -> dict[str, Callable[[], DataFrame]]:
-    """How each gold table is made from the sources. None needs another: their keys are hashes."""
+    """How each gold table is made from the sources. None needs another: their keys are hashes.
+
+    Rows of tables that are ``PARTITIONED_BY`` columns come spread by them.
+    """
     return {
         "dim_date": lambda: marts.dim_date(src.spark),
         "dim_customer": lambda: marts.dim_customer(src.customer_accounts, src.people),
         "dim_product": lambda: marts.dim_product(src.products, src.subcategories, src.categories),
         "dim_sales_territory": lambda: marts.dim_sales_territory(src.territories),
         "dim_sales_person": lambda: marts.dim_sales_person(src.sales_reps, src.people),
-        "fact_sales": lambda: marts.fact_sales(src.order_lines, src.order_headers, ("order_month",)),
+        "fact_sales": lambda: marts.fact_sales(src.order_lines, src.order_headers, ("order_month",), by_month=True),
     }
 
 
@@ -272,7 +275,7 @@ def warehouse_build(
     gold = gold_tables(src)
 
     def build_one(name: str) -> tuple[str, str, DataFrame, int]:
-        version = warehouse.stage(gold[name](), name, "gold", PARTITIONED_BY.get(name))
+        version = warehouse.stage(gold[name](), name, "gold", PARTITIONED_BY.get(name), spread=False)
         table = warehouse.read_version(name, version, "gold")
         return name, version, table, table.count()
 

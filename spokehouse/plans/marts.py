@@ -180,7 +180,7 @@ FACT_SALES_COLUMNS = [
 
 
 def _header_keys(headers: DataFrame) -> DataFrame:
-    """Order-level columns of the facts: hashed keys, status name and online flag."""
+    """Columns of the order-grain fact: hashed keys, status name and online flag."""
     return headers.select(
         "sales_order_id",
         surrogate_key(F.col("order_date").cast("date")).alias("date_key"),
@@ -190,9 +190,6 @@ def _header_keys(headers: DataFrame) -> DataFrame:
         "sales_order_number",
         status_name("status").alias("order_status"),
         F.col("online_order_flag").alias("is_online"),
-        F.trunc("order_date", "month").alias("order_month"),
-        F.col("revision_number").alias("header_revision"),
-        F.col("modified_date").alias("_header_modified_at"),
         "sub_total",
         "tax_amt",
         "freight",
@@ -200,14 +197,35 @@ def _header_keys(headers: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales_from_current(lines: DataFrame, headers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+# What the fact takes from order lines.
+FACT_LINE_COLUMNS = ["sales_order_id", "sales_order_detail_id", "order_qty", "product_id", "unit_price", "unit_price_discount", "line_total", "modified_date"]
+
+
+def fact_sales_from_current(lines: DataFrame, headers: DataFrame, extra: tuple[str, ...] = (), by_month: bool = False) -> DataFrame:
     """Line-grain fact from current lines and current headers (inner join on the order).
 
     ``extra`` adds columns that aren't part of the fact itself: ``order_month`` (first day), ``source_modified_at``
     (when line or header last changed), ``line_version`` and ``header_revision`` (which versions the row is made of).
+
+    ``by_month`` spreads and sorts the rows by ``order_month``, ready to be stored so. This comes before keys are hashed,
+    as hashes make rows several times as large and don't compress.
     """
-    h = _header_keys(headers)
+    h = headers.select(
+        "sales_order_id",
+        "order_date",
+        "customer_id",
+        "territory_id",
+        "sales_person_id",
+        "sales_order_number",
+        "status",
+        "online_order_flag",
+        F.trunc("order_date", "month").alias("order_month"),
+        F.col("revision_number").alias("header_revision"),
+        F.col("modified_date").alias("_header_modified_at"),
+    )
     joined = lines.join(h, "sales_order_id", "inner")
+    if by_month:
+        joined = joined.select(*h.columns, *(c for c in FACT_LINE_COLUMNS if c != "sales_order_id")).hint("rebalance", F.col("order_month")).sortWithinPartitions("order_month")
     gross = F.col("unit_price") * F.col("order_qty")
     more = {
         "order_month": F.col("order_month"),
@@ -216,16 +234,16 @@ def fact_sales_from_current(lines: DataFrame, headers: DataFrame, extra: tuple[s
         "header_revision": F.col("header_revision"),
     }
     return joined.select(
-        "date_key",
-        "customer_key",
+        surrogate_key(F.col("order_date").cast("date")).alias("date_key"),
+        surrogate_key("customer_id").alias("customer_key"),
         surrogate_key("product_id").alias("product_key"),
-        "territory_key",
-        "sales_person_key",
+        surrogate_key("territory_id").alias("territory_key"),
+        surrogate_key("sales_person_id").alias("sales_person_key"),
         "sales_order_id",
         "sales_order_detail_id",
         "sales_order_number",
-        "order_status",
-        "is_online",
+        status_name("status").alias("order_status"),
+        F.col("online_order_flag").alias("is_online"),
         "order_qty",
         "unit_price",
         "unit_price_discount",
@@ -238,9 +256,9 @@ def fact_sales_from_current(lines: DataFrame, headers: DataFrame, extra: tuple[s
     )
 
 
-def fact_sales(order_lines: DataFrame, order_headers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def fact_sales(order_lines: DataFrame, order_headers: DataFrame, extra: tuple[str, ...] = (), by_month: bool = False) -> DataFrame:
     """One row per current line whose order has a current header; orphan lines drop."""
-    return fact_sales_from_current(current_lines(order_lines), current_headers(order_headers), extra)
+    return fact_sales_from_current(current_lines(order_lines), current_headers(order_headers), extra, by_month)
 
 
 def fact_orders(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -67,16 +67,19 @@ class PartedTable:
         typed = StructType([*self.schema.fields, StructField(VERSION, StringType())])
         return spark.read.schema(typed).option("basePath", self.folder).parquet(*folders).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, values: Iterable[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, values: Iterable[str] | None = None, spread: bool = True) -> None:
         """Put ``rows`` in place of the parts of the given values, or of the whole table.
 
         Rows of other values must not be among them. A part for which there are no rows goes. If another writer
         publishes meanwhile, the index is made anew from theirs, so changes to different parts are all kept.
+        Without ``spread``, rows are written from where they are, which suits those already spread by part.
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         # rebalancing gives a part about as many files as its size asks for, however many tasks made its rows
-        spread = rows.select(*self.schema.names).hint("rebalance", F.col(self.column))
-        spread.write.partitionBy(self.column).parquet(f"{self.folder}/{VERSION}={version}")
+        rows = rows.select(*self.schema.names)
+        if spread:
+            rows = rows.hint("rebalance", F.col(self.column))
+        rows.write.partitionBy(self.column).parquet(f"{self.folder}/{VERSION}={version}")
         self._publish(version, None if values is None else set(values))
 
     def add(self, rows: DataFrame) -> None:

@@ -155,13 +155,14 @@ class Warehouse:
         """One version of the table, published or not."""
         return self._read(f"{self.table_dir(name, layer)}/{version}")
 
-    def stage(self, df: DataFrame, name: str, layer: str = "gold", partition_by: list[str] | None = None) -> str:
+    def stage(self, df: DataFrame, name: str, layer: str = "gold", partition_by: list[str] | None = None, spread: bool = True) -> str:
         """Write ``df`` to a new, unpublished version folder and return its name.
 
-        With ``partition_by``, each partition gets about as many files as its size asks for.
+        With ``partition_by``, each partition gets about as many files as its size asks for. Without ``spread``, rows are
+        written from where they are, which suits those already spread by these columns.
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        if partition_by:
+        if partition_by and spread:
             df = df.hint("rebalance", *map(F.col, partition_by))
         writer = df.write.mode("errorifexists")
         if partition_by:
