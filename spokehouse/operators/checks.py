@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.numeric import dec
 from spokehouse.functions.text import is_blank
+from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.versions import current_headers, current_lines
 
 
@@ -37,16 +38,16 @@ def check_accepted_values(df: DataFrame, col: str, values: list) -> DataFrame:
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: str, where: Column | None = None) -> DataFrame:
     """Child rows whose non-NULL key matches no parent row (optionally only child rows meeting ``where``).
 
-    Orphans are looked for among the distinct keys, and only then are their rows fetched: adaptive execution
-    broadcasts the orphans unless they are very many, and then whole rows don't move.
+    Orphans are first found among the distinct keys. Then their rows are fetched, without moving any others unless there
+    are too many orphans to broadcast.
     """
     rows = child.filter(F.col(col).isNotNull())
     if where is not None:
         rows = rows.filter(where)
     used = rows.select(F.col(col).alias("_orphan")).distinct()
     known = parent.select(F.col(field).alias("_parent_key"))
-    orphans = used.join(known, F.col("_orphan") == F.col("_parent_key"), "left_anti")
-    return rows.join(orphans, F.col(col) == F.col("_orphan"), "left_semi")
+    orphans = used.join(known, F.col("_orphan") == F.col("_parent_key"), "left_anti").checkpoint()
+    return rows.join(broadcast_if_small(orphans), F.col(col) == F.col("_orphan"), "left_semi")
 
 
 def check_expression(df: DataFrame, predicate: Column | str) -> DataFrame:

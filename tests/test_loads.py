@@ -294,6 +294,28 @@ def test_checks_pass_clean_and_catch_planted_faults(spark):
     assert checks.check_relationships(clean, "k", parent, "k").count() == 0 and checks.check_relationships(orphans, "k", parent, "k").count() == 1
 
 
+def test_looking_for_orphans_moves_no_rows(spark):
+    orphans = checks.check_relationships(spark.range(1000), "id", spark.range(10, 2000), "id")
+    assert "hashpartitioning" not in orphans._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in orphans.collect()) == list(range(10))
+
+
+def test_fact_spread_by_month_before_hashing(spark, src):
+    fact = marts.fact_sales(src.order_lines, src.order_headers, ("order_month",), by_month=True)
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("md5") < plan.index("RebalancePartitions") and "md5" not in plan[plan.index("RebalancePartitions"):]
+    assert _bag(fact) == _full_fact(src.order_lines, src.order_headers, ("order_month",))
+
+
+def test_rows_are_compared_where_they_are(spark, src):
+    table = spark.createDataFrame([(1, None, "a"), (1, "a", None), (2, "b", "c")], "id int, x string, y string")
+    bag = files._bag(table)
+    assert bag == files._bag(table.repartition(3))
+    assert bag != files._bag(table.unionByName(table.limit(1)))
+    swapped = table.where("id = 1").select("id", F.lit(None).cast("string").alias("x"), F.coalesce("x", "y").alias("y"))
+    assert files._bag(table.where("id = 1")) != files._bag(swapped)
+
+
 def test_quality_report_saves_failing_rows(spark, src, scratch):
     tables = {"people": src.people, "territories": src.territories}
     listed = [
