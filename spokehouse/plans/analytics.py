@@ -475,19 +475,19 @@ def basket_quantiles_approx(order_headers: DataFrame, probabilities=(0.25, 0.5,
 def product_affinity(order_lines: DataFrame, products: DataFrame, min_count: int = 50, k: int = 15) -> DataFrame:
     """Name pairs bought in one order, scored n_a x n_b per order and summed.
 
-    Lines collapse to (order, name, count) first, so the self-join pairs distinct
-    names of an order only once and keeps the multiplicity as a product.
+    Each order becomes one row with its distinct products and how many lines have each, and is paired with itself there:
+    no join, and repeated lines stay a number. Products are known by their ids until their pairs have been counted, so
+    tasks hold neither names nor more pairs than there are products to pair.
     """
-    names = broadcast_if_small(products.select("product_id", F.col("name").alias("_name")))
-    # One hash partitioning by order serves both the per-(order, name) count and
-    # the self-join on the order, so the counts are never shuffled again. Orders
-    # are small baskets, so no order concentrates in one task.
-    lines = current_lines(order_lines).select("sales_order_id", "product_id").repartition("sales_order_id")
-    per_order = lines.join(names, "product_id").groupBy("sales_order_id", "_name").agg(F.count(F.lit(1)).alias("_n"))
-    a = per_order.select("sales_order_id", F.col("_name").alias("product_1"), F.col("_n").alias("_n1"))
-    b = per_order.select("sales_order_id", F.col("_name").alias("product_2"), F.col("_n").alias("_n2"))
-    pairs = a.join(b, "sales_order_id").filter(F.col("product_1") < F.col("product_2"))
-    scored = pairs.groupBy("product_1", "product_2").agg(F.sum(F.col("_n1") * F.col("_n2")).alias("bought_together"))
+    lines = current_lines(order_lines).select("sales_order_id", "product_id").where("sales_order_id is not null").repartition("sales_order_id")
+    counted = lines.groupBy("sales_order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    baskets = counted.groupBy("sales_order_id").agg(F.collect_list(F.struct("product_id", "n")).alias("_all"))
+    pairs = baskets.select("_all", F.explode("_all").alias("a")).select("a", F.explode("_all").alias("b")).where("a.product_id < b.product_id")
+    by_id = pairs.groupBy(F.col("a.product_id").alias("_id1"), F.col("b.product_id").alias("_id2")).agg(F.sum(F.col("a.n") * F.col("b.n")).alias("_n"))
+    names = broadcast_if_small(products.select("product_id", "name"))
+    named = by_id.join(names.select(F.col("product_id").alias("_id1"), F.col("name").alias("_name1")), "_id1")
+    named = named.join(names.select(F.col("product_id").alias("_id2"), F.col("name").alias("_name2")), "_id2").where("_name1 <> _name2")
+    scored = named.groupBy(F.least("_name1", "_name2").alias("product_1"), F.greatest("_name1", "_name2").alias("product_2")).agg(F.sum("_n").alias("bought_together"))
     kept = scored.filter(F.col("bought_together") > min_count)
     ranked = top_k(kept, [F.col("bought_together").desc(), F.col("product_1").asc(), F.col("product_2").asc()], k)
     return ranked.select("rank", "product_1", "product_2", F.col("bought_together").cast("long").alias("bought_together"))

@@ -259,6 +259,17 @@ def test_bundles_equal_a_count_of_all_sets(spark, folder):
         assert r.lift == pytest.approx(r.support / math.prod(counts[(p,)] / 1000 for p in s))
 
 
+def test_orders_are_paired_with_themselves_without_a_join(spark, folder):
+    like = Sources(spark, folder).order_lines.limit(1)
+    bought = [(1, 1, 1), (1, 2, 1), (1, 3, 2), (1, 4, 3), (2, 5, 1), (2, 6, 3)]
+    lines = spark.createDataFrame(bought, "sales_order_id bigint, sales_order_detail_id bigint, product_id int").crossJoin(like.drop("sales_order_id", "sales_order_detail_id", "product_id"))
+    products = spark.createDataFrame([(1, "b"), (2, "a"), (3, "a")], "product_id int, name string")
+    pairs = analytics.product_affinity(lines, products, min_count=0)
+    # one for the current lines, one for the rank
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Window [row_number()") == 2
+    assert [tuple(r) for r in pairs.collect()] == [(1, "a", "b", 5)]
+
+
 def _without_later_orders(heads, cutoff):
     return heads.where(F.col("order_date") < F.lit(cutoff))
 
