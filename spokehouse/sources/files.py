@@ -7,10 +7,12 @@ from urllib.parse import urlparse
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from spokehouse.functions.keys import ROW_HASHES, row_hashes
+
 # Text timestamps keep all six fractional digits; Spark's default text format stops at milliseconds.
 TIMESTAMP_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -171,10 +173,9 @@ def sink_json_array(df: DataFrame, path: str, files: int) -> None:
     rows.mapInPandas(one_array, "value string").write.mode("errorifexists").text(path)
 
 
-def _same_bag(a: DataFrame, b: DataFrame) -> bool:
-    """Equal as multisets of rows, by one grouped count over both."""
-    both = a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1)))
-    return both.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty()
+def _bag(df: DataFrame) -> Row:
+    """What equals that of another table of the same types if both are equal as multisets of rows."""
+    return df.select(*row_hashes(df, df.columns)).agg(F.count(F.lit(1)), *map(F.sum, ROW_HASHES)).first()
 
 
 def _blank_strings(df: DataFrame) -> DataFrame:
@@ -195,11 +196,12 @@ def export_and_verify(spark: SparkSession, df: DataFrame, folder: str) -> DataFr
     folder = folder.rstrip("/")
     sink_csv(df, f"{folder}/csv")
     back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(f"{folder}/csv")
-    report.append(("csv", written, back.count(), _same_bag(_blank_strings(df), _blank_strings(back))))
+    report.append(("csv", written, back.count(), _bag(_blank_strings(df)) == _bag(_blank_strings(back))))
     sink_parquet(df, f"{folder}/parquet")
     back = spark.read.schema(schema).parquet(f"{folder}/parquet")
-    report.append(("parquet", written, back.count(), _same_bag(df, back)))
+    bag = _bag(df)
+    report.append(("parquet", written, back.count(), bag == _bag(back)))
     sink_json(df, f"{folder}/json")
     back = spark.read.options(**TIMESTAMP_OPTIONS).schema(schema).json(f"{folder}/json")
-    report.append(("json", written, back.count(), _same_bag(df, back)))
+    report.append(("json", written, back.count(), bag == _bag(back)))
     return spark.createDataFrame(report, "format string, rows_written bigint, rows_read_back bigint, same_rows boolean")
