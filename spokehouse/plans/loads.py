@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.codes import REGION_GROUPS
+from spokehouse.functions.keys import ROW_HASHES, row_hashes
 from spokehouse.operators.checks import ROW_KINDS, failing_rows, row_failure
 from spokehouse.operators.ranking import with_neighbors
 from spokehouse.operators.versions import current_headers, current_lines
@@ -340,6 +341,7 @@ class MonthlyFact:
 
     def __init__(self, warehouse: Warehouse, name: str, order_lines: DataFrame, order_headers: DataFrame, extra: tuple[str, ...] = ()):
         self.columns = [*marts.FACT_SALES_COLUMNS, *extra]
+        self._keys = [c for c in marts.FACT_SALES_COLUMNS if c.endswith("_key")]
         self._extra = (*extra, *_MADE_OF, "order_month")
         schema = marts.fact_sales(order_lines, order_headers, self._extra).schema
         self.table = PartedTable(warehouse, name, "order_month", schema)
@@ -347,6 +349,10 @@ class MonthlyFact:
     def read(self) -> DataFrame:
         return self.table.read().select(*self.columns)
 
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their hashed keys as bytes, half as long as their text, for moving them."""
+        return rows.withColumns({k: F.unhex(k) for k in self._keys})
+
     def _changed(self, order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
         """Lines whose stored row is missing, or made of other versions than the current ones, or to go."""
         lines = current_lines(order_lines).select("sales_order_id", "sales_order_detail_id", F.col("modified_date").alias("line_version"))
@@ -364,22 +370,25 @@ class MonthlyFact:
         in it differs afterwards. A run stopped midway leaves the table as it was.
         """
         if not self.table.exists():
-            self.table.replace(marts.fact_sales(order_lines, order_headers, self._extra))
+            self.table.replace(marts.fact_sales(order_lines, order_headers, self._extra, by_month=True), spread=False)
             return
         changed = self._changed(order_lines, order_headers)
-        lines = current_lines(order_lines.join(changed, "sales_order_detail_id", "left_semi"))
+        lines = current_lines(order_lines.select(*marts.FACT_LINE_COLUMNS).join(changed, "sales_order_detail_id", "left_semi")).checkpoint()
         heads = current_headers(order_headers.join(lines.select("sales_order_id").distinct(), "sales_order_id", "left_semi"))
         fresh = marts.fact_sales_from_current(lines, heads, self._extra).checkpoint()
         touched = {part_value(r[0]) for r in changed.where("stored_month is not null").select("stored_month").distinct().collect()}
-        old = self.table.read(touched.__contains__).join(changed, "sales_order_detail_id", "left_semi")
-        watched = [*self.columns, "order_month"]
-        both = old.select(*watched, F.lit(1).alias("_n")).unionByName(fresh.select(*watched, F.lit(-1).alias("_n")))
-        differing = both.groupBy(*watched).agg(F.sum("_n").alias("_n")).where("_n <> 0").select("order_month").distinct()
+        stored = self.table.read(touched.__contains__)
+        old = stored.select("sales_order_detail_id", "order_month", *row_hashes(stored, self.columns)).join(changed, "sales_order_detail_id", "left_semi")
+        new = fresh.select("order_month", *row_hashes(fresh, self.columns))
+        both = old.select("order_month", *ROW_HASHES, F.lit(1).alias("_n")).unionByName(new.withColumn("_n", F.lit(-1)))
+        sums = both.groupBy("order_month").agg(F.sum("_n").alias("_n"), *(F.sum(F.col(h) * F.col("_n")).alias(h) for h in ROW_HASHES))
+        differing = sums.where(" or ".join(f"{c} <> 0" for c in ("_n", *ROW_HASHES)))
         months = {part_value(r[0]) for r in differing.collect()}
         if months:
-            kept = self.table.read(months.__contains__).join(changed, "sales_order_detail_id", "left_anti")
+            kept = self._packed(self.table.read(months.__contains__)).join(changed, "sales_order_detail_id", "left_anti")
             own = F.coalesce(F.col("order_month").cast("string"), F.lit(part_value(None))).isin(*months)
-            self.table.replace(kept.unionByName(fresh.where(own)), months)
+            rows = kept.unionByName(self._packed(fresh.where(own))).hint("rebalance", F.col("order_month")).sortWithinPartitions("order_month")
+            self.table.replace(rows.withColumns({k: F.lower(F.hex(k)) for k in self._keys}), months, spread=False)
 
 
 def incremental_fact_load(spark: SparkSession, order_lines: DataFrame, order_headers: DataFrame, warehouse: Warehouse, name: str = "fact_sales_incremental") -> DataFrame:
