@@ -11,6 +11,12 @@ from spokehouse.operators.ranking import top_k_per_group
 from spokehouse.operators.versions import current_lines
 
 
+MILLION = 1_000_000
+
+# How many neighbours of borrowed books one task adds up, in about half a gigabyte of memory.
+PAIRS_PER_TASK = 2 * MILLION
+
+
 def book_recommendations(books: DataFrame, members: DataFrame, loans: DataFrame, neighbours: int = 50, k: int = 10) -> DataFrame:
     """For each member the ``k`` books that are most like those they have borrowed and that they haven't.
 
@@ -25,13 +31,23 @@ def book_recommendations(books: DataFrame, members: DataFrame, loans: DataFrame,
     # each pair is counted once and then read both ways
     pairs = borrowed.join(other, "member_id").where("book_id < other_id").groupBy("book_id", "other_id").agg(F.count(F.lit(1)).alias("both"))
     counted = pairs.join(readers, "book_id").join(readers.select(F.col("book_id").alias("other_id"), F.col("readers").alias("other_readers")), "other_id")
-    alike = (F.col("both") / F.sqrt(F.col("readers") * F.col("other_readers"))).cast(dec(38, 6))
+    # in millionths, as whole numbers: wide decimals take about twice the room in every table of pairs from here on
+    alike = ((F.col("both") / F.sqrt(F.col("readers") * F.col("other_readers"))).cast(dec(18, 6)) * MILLION).cast("long")
     one_way = counted.select("book_id", "other_id", alike.alias("similarity")).checkpoint()
     both_ways = one_way.unionByName(one_way.select(F.col("other_id").alias("book_id"), F.col("book_id").alias("other_id"), "similarity"))
     near = top_k_per_group(both_ways, ["book_id"], [F.col("similarity").desc(), F.col("other_id").asc()], neighbours)
-    scores = borrowed.join(near, "book_id").groupBy("member_id", F.col("other_id").alias("book_id")).agg(F.sum("similarity").cast(dec(38, 6)).alias("score"))
-    new = scores.join(borrowed, ["member_id", "book_id"], "left_anti")
-    return top_k_per_group(new, ["member_id"], [F.col("score").desc(), F.col("book_id").asc()], k).select("member_id", "rank", "book_id", "score")
+    # a book's list ends with the book itself, without a likeness, which tells members that they have had it
+    itself = F.struct(F.col("book_id").alias("other_id"), F.lit(None).cast("long").alias("similarity"))
+    lists = near.groupBy("book_id").agg(F.collect_list(F.struct("other_id", "similarity")).alias("near")).select("book_id", F.array_append("near", itself).alias("near"))
+    # Whole lists go to the members and are opened there: all later steps need no more than a member's own rows.
+    # Opened lists are many times as long, so their number decides how many tasks there are.
+    tasks = 1 + borrowed.count() * neighbours // PAIRS_PER_TASK
+    offered = borrowed.join(lists, "book_id").select("member_id", "near").repartition(tasks, "member_id").select("member_id", F.inline("near"))
+    scores = offered.groupBy("member_id", F.col("other_id").alias("book_id")).agg(F.sum("similarity").alias("score"), F.count_if(F.col("similarity").isNull()).alias("_had"))
+    new = scores.where("_had = 0")
+    return top_k_per_group(new, ["member_id"], [F.col("score").desc(), F.col("book_id").asc()], k).select(
+        "member_id", "rank", "book_id", (F.col("score").cast(dec(20, 0)) / MILLION).cast(dec(38, 6)).alias("score")
+    )
 
 
 def _one_more(sets: DataFrame) -> DataFrame:

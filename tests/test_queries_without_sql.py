@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import jobs
 from spokehouse.operators.versions import current_headers
-from spokehouse.plans import analytics, predictions, relational
+from spokehouse.plans import analytics, baskets, predictions, relational
 from spokehouse.plans.baskets import product_bundles
 from spokehouse.plans.operations import fn_nested, scan_glob
 from spokehouse.sources import files
@@ -270,6 +270,14 @@ def test_orders_are_paired_with_themselves_without_a_join(spark, folder):
     assert [tuple(r) for r in pairs.collect()] == [(1, "a", "b", 5)]
 
 
+def test_recommendations_are_the_same_over_many_tasks(spark, folder, monkeypatch):
+    in_one = sorted(map(tuple, jobs.book_recommendations(spark, folder).collect()))
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 20_000)
+    in_many = jobs.book_recommendations(spark, folder)
+    assert sorted(map(tuple, in_many.collect())) == in_one and in_one
+    assert "REPARTITION_BY_NUM" in in_many._jdf.queryExecution().executedPlan().toString()
+
+
 def _without_later_orders(heads, cutoff):
     return heads.where(F.col("order_date") < F.lit(cutoff))
 
