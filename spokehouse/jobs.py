@@ -119,8 +119,8 @@ def dim_sales_person(spark, source_dir):
 
 def fact_sales(spark, source_dir):
     s = _src(spark, source_dir)
-    fact = marts.fact_sales(s.order_lines, s.order_headers, ("order_month",))
-    return warehouse_for(spark, source_dir).write(fact, "fact_sales", "gold", loads.PARTITIONED_BY["fact_sales"]).select(*marts.FACT_SALES_COLUMNS)
+    fact = marts.fact_sales(s.order_lines, s.order_headers, ("order_month",), by_month=True)
+    return warehouse_for(spark, source_dir).write(fact, "fact_sales", "gold", loads.PARTITIONED_BY["fact_sales"], spread=False).select(*marts.FACT_SALES_COLUMNS)
 
 
 def fact_orders(spark, source_dir):

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from spokehouse.functions.numeric import dec
 from spokehouse.functions.text import is_blank
 from spokehouse.operators.joins import broadcast_if_small
-from spokehouse.operators.versions import current_headers, current_lines
+from spokehouse.operators.versions import current_headers, current_lines, repeated_numbers
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -21,6 +22,8 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Each non-NULL value found in two or more rows, with the number of rows holding it."""
+    if isinstance(df.select(col).schema[0].dataType, IntegralType):
+        return repeated_numbers(df, col)
     counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.filter("n_rows > 1")
 

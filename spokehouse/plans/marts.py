@@ -258,7 +258,7 @@ def fact_sales_from_current(lines: DataFrame, headers: DataFrame, extra: tuple[s
 
 def fact_sales(order_lines: DataFrame, order_headers: DataFrame, extra: tuple[str, ...] = (), by_month: bool = False) -> DataFrame:
     """One row per current line whose order has a current header; orphan lines drop."""
-    return fact_sales_from_current(current_lines(order_lines), current_headers(order_headers), extra, by_month)
+    return fact_sales_from_current(current_lines(order_lines, in_place=by_month), current_headers(order_headers), extra, by_month)
 
 
 def fact_orders(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spokehouse.sources.warehouse import Warehouse
+from spokehouse.sources.warehouse import COMPRESSION, Warehouse
 
 VERSION = "_version"
 # What Spark calls the folder of a NULL value.
@@ -79,7 +79,7 @@ class PartedTable:
         rows = rows.select(*self.schema.names)
         if spread:
             rows = rows.hint("rebalance", F.col(self.column))
-        rows.write.partitionBy(self.column).parquet(f"{self.folder}/{VERSION}={version}")
+        rows.write.option("compression", COMPRESSION).partitionBy(self.column).parquet(f"{self.folder}/{VERSION}={version}")
         self._publish(version, None if values is None else set(values))
 
     def add(self, rows: DataFrame) -> None:

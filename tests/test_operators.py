@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spokehouse.operators import versions
+from spokehouse.operators.checks import check_unique
 from spokehouse.operators.joins import asof_join
 from spokehouse.operators.ranking import (
     carry_forward,
@@ -19,7 +21,7 @@ from spokehouse.operators.ranking import (
     with_rank,
     with_running_total,
 )
-from spokehouse.operators.versions import latest_rows
+from spokehouse.operators.versions import latest_rows, latest_rows_in_place
 from spokehouse.plans.relational import walk_tree
 
 
@@ -78,6 +80,43 @@ def test_latest_rows_keeps_one_of_copies(spark):
     assert sorted((r.k, r.rev, r.val) for r in got) == [(1, 2, "y"), (2, 1, "z")]
 
 
+@pytest.mark.parametrize("most", [versions.BROADCAST_MAX_KEYS, 1])
+def test_latest_rows_in_place_picks_the_same_rows(spark, monkeypatch, most):
+    monkeypatch.setattr(versions, "BROADCAST_MAX_KEYS", most)
+    rows = [("x", 1, 1), ("y", 1, 2), ("y", 1, 2), ("z", 2, 1), ("z", 2, 1), ("w", 3, None), ("u", None, 1), ("v", None, 2), ("t", 4, None), ("s", 4, 1)]
+    df = spark.createDataFrame(rows, "val string, k bigint, rev int").repartition(3)
+    got = latest_rows_in_place(df, "k", [F.col("rev").desc()])
+    assert got.columns == df.columns
+    assert sorted(r.val for r in got.collect()) == sorted(r.val for r in latest_rows(df, ["k"], [F.col("rev").desc()]).collect()) == ["s", "v", "w", "y", "z"]
+
+
+@pytest.mark.parametrize("kind", ["smallint", "int", "bigint"])
+def test_repeated_numbers(spark, kind):
+    numbers = [*range(-200, 200), -1, -64, -64, 63, 64, 127, 32767, 32767, -32768, None, None]
+    df = spark.createDataFrame([(n,) for n in numbers], "k bigint").select(F.col("k").cast(kind)).repartition(5)
+    got = check_unique(df, "k")
+    assert dict(got.dtypes) == {"value": kind, "n_rows": "bigint"}
+    assert {r.value: r.n_rows for r in got.collect()} == {-1: 2, -64: 3, 63: 2, 64: 2, 127: 2, 32767: 2}
+
+
+def test_closely_numbered_ids_are_counted_in_blocks(spark, monkeypatch):
+    counted = []
+    group = type(spark.range(1)).groupBy
+    monkeypatch.setattr(type(spark.range(1)), "groupBy", lambda df, *by: counted.append(df.select(*by).distinct().count()) or group(df, *by))
+    assert check_unique(spark.range(64_000), "id").isEmpty()
+    assert counted == [1000, 0]
+
+
+def test_only_lines_with_several_versions_move(spark):
+    day = dt.datetime(2024, 1, 1)
+    line = "sales_order_id bigint, sales_order_detail_id bigint, order_qty smallint, product_id int, modified_date timestamp_ntz"
+    lines = spark.createDataFrame([(i // 3, i, 1, 7, day) for i in range(300)] + [(0, 0, 2, 7, day + dt.timedelta(1))], line).repartition(4)
+    placed = lines.withColumn("_at", F.spark_partition_id()).localCheckpoint()
+    current = versions.current_lines(placed, in_place=True)
+    moved = current.where("sales_order_detail_id = 0 or _at <> spark_partition_id()").collect()
+    assert [(r.sales_order_detail_id, r.order_qty) for r in moved] == [(0, 2)] and current.count() == 300
+
+
 def test_asof_join_picks_latest_version_at_or_before(spark):
     t = lambda d, h=0: dt.datetime(2024, 1, d, h)
     left = spark.createDataFrame(
